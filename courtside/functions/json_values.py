@@ -92,7 +92,7 @@ def as_text(value: Column) -> Column:
 def as_date(value: Column) -> Column:
     """A JSON string naming a real date as YYYY-MM-DD, as DATE."""
     text = as_text(value)
-    return F.when(text.rlike(_DATE_TEXT), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(_DATE_TEXT), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def as_instant(value: Column) -> Column:

@@ -23,7 +23,7 @@ def date_from_key(key: Column) -> Column:
     on the stored ``game_date`` can still be pushed to the Parquet scan.
     """
     return F.when(key.between(10000101, 99991231),
-                  F.try_to_date(key.cast("string"), F.lit("yyyyMMdd")))
+                  F.try_to_date(key.cast("string"), "yyyyMMdd"))
 
 
 def report_line(rank: Column, team_name: Column, team_id: Column, points: Column,

@@ -175,6 +175,18 @@ SELECT CAST(row_number() OVER (ORDER BY points DESC, score_differential DESC NUL
        team_id, team_name, wins, losses, points, score_differential
 FROM stats"""
 
+
+
+def power_ranking_sql(teams: str = "teams", games: str = "games", prefix: str = "") -> str:
+    """The power ranking SQL over other team and game relations.
+
+    ``prefix`` holds extra CTE definitions (ending with a comma) that define them.
+    """
+    body = POWER_RANKING_SQL.replace("FROM games", f"FROM {games}").replace(
+        "FROM teams t", f"FROM {teams} t")
+    return body.replace("WITH ", f"WITH {prefix}", 1)
+
+
 RANKING_TOP_TEN_SQL = f"""SELECT * FROM ({POWER_RANKING_SQL}) WHERE rank <= 10 ORDER BY rank"""
 
 RANKING_AS_OF_SQL = POWER_RANKING_SQL.replace(
