@@ -21,7 +21,7 @@ from courtside.operators.ranking import power_ranking
 from courtside.operators.records import project_game_columns
 from courtside.operators.upsert import latest_by_key, upsert
 from courtside.plans.quality import stored_tables
-from courtside.plans.standings import report
+from courtside.plans.standings import POWER_RANKING_SQL, report
 from courtside.schemas import GAMES, GAMES_SPEC, TEAMS_SPEC
 from courtside.sources import pages as pg
 from courtside.sources.store import TableStore
@@ -180,3 +180,66 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     store.write("cursors", cursors.where(F.col("endpoint") != "games").unionByName(
         spark.createDataFrame([("games", cursor)], cursors.schema)))
     return store.read("games")
+
+
+RANKING_REFRESH_SQL = f"""
+WITH fresh AS ({POWER_RANKING_SQL})
+SELECT * FROM fresh
+UNION ALL
+SELECT * FROM ranking_snapshot WHERE rank NOT IN (SELECT rank FROM fresh)"""
+
+INCREMENTAL_INGEST_SQL = """
+WITH taken AS (
+    SELECT * FROM game_feed
+    WHERE timestamp IS NULL
+       OR timestamp >= coalesce((SELECT max(last_timestamp) FROM cursors
+                                 WHERE endpoint = 'games'), timestamp)
+),
+usable AS (
+    SELECT * FROM taken
+    WHERE id IS NOT NULL
+      AND (home_team_id IS NULL OR home_team_id IN (SELECT id FROM teams))
+      AND (away_team_id IS NULL OR away_team_id IN (SELECT id FROM teams))
+),
+latest AS (
+    SELECT id, game_date, home_team_id, away_team_id, home_team_score, away_team_score
+    FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq DESC) AS k FROM usable)
+    WHERE k = 1
+)
+SELECT * FROM games WHERE id NOT IN (SELECT id FROM latest)
+UNION ALL SELECT * FROM latest"""
+
+_PAGE_COUNTS_SQL = """
+pages AS (SELECT DISTINCT fetch_id, endpoint, page, body FROM feed_pages),
+counted AS (
+    SELECT fetch_id, endpoint, page,
+           CASE WHEN json_valid(body) AND json_type(body) = 'ARRAY'
+                THEN CAST(json_array_length(body) AS INTEGER) END AS n
+    FROM pages
+),
+ends AS (
+    SELECT fetch_id, min(page) FILTER (WHERE n < 100) AS end_page FROM counted GROUP BY fetch_id
+),
+flagged AS (
+    SELECT c.*, e.end_page, (e.end_page IS NULL OR c.page <= e.end_page) AS kept
+    FROM counted c JOIN ends e USING (fetch_id)
+),
+fetches AS (
+    SELECT fetch_id, max(endpoint) AS endpoint, CAST(count(*) AS INTEGER) AS pages_landed,
+           max(end_page) AS end_page,
+           CAST(count(*) FILTER (WHERE NOT kept) AS INTEGER) AS pages_dropped,
+           bool_or(kept AND n IS NULL) AS failed,
+           CASE WHEN NOT bool_or(kept AND n IS NULL)
+                THEN CAST(sum(n) FILTER (WHERE kept) AS BIGINT) END AS records
+    FROM flagged GROUP BY fetch_id
+)"""
+
+DECODE_JSON_PAGES_SQL = f"""WITH {_PAGE_COUNTS_SQL}
+SELECT fetch_id, page, endpoint, n IS NOT NULL AS ok, n AS n_records FROM counted"""
+
+CONCAT_PAGES_SQL = f"""WITH {_PAGE_COUNTS_SQL}
+SELECT fetch_id, endpoint, pages_landed, end_page, pages_dropped, failed, records FROM fetches"""
+
+INGEST_ROW_COUNT_SQL = f"""WITH {_PAGE_COUNTS_SQL}
+SELECT endpoint, count(*) AS fetches, CAST(coalesce(sum(records), 0) AS BIGINT) AS records
+FROM fetches GROUP BY endpoint"""

@@ -100,3 +100,51 @@ def check_post(endpoint, body):
         values[name] = value
         valid = valid and value is not None
     return valid, values
+
+
+INSTANT_TEXT = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}"
+                          r"(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)$")
+
+
+def as_instant(v):
+    if not isinstance(v, str) or not INSTANT_TEXT.match(v):
+        return None
+    try:
+        t = dt.datetime.fromisoformat(v.replace("Z", "+00:00"))
+    except ValueError:
+        return None
+    return t.astimezone(dt.timezone.utc).replace(tzinfo=None)
+
+
+def load_rules(endpoint, element, team_ids):
+    """Typed row when a fetched record passes the load rules, else None."""
+    if not isinstance(element, dict):
+        return None
+    if endpoint == "teams":
+        names = ["id", "name", "city", "primary_color"]
+    else:
+        names = ["id", "game_date", "home_team_id", "away_team_id", "home_team_score",
+                 "away_team_score"]
+    if any(n not in element for n in names):
+        return None
+    e = element
+    if endpoint == "teams":
+        row = (as_int(e["id"]), as_text(e["name"]), as_text(e["city"]),
+               None if e["primary_color"] is None else as_text(e["primary_color"]))
+        ok = (row[0] is not None and row[1] is not None and len(row[1]) <= 100
+              and row[2] is not None and len(row[2]) <= 100
+              and (e["primary_color"] is None or (row[3] is not None and len(row[3]) <= 50)))
+        return row if ok else None
+    vals = [as_int(e["id"]), as_date(e["game_date"])]
+    for n, bits in (("home_team_id", 64), ("away_team_id", 64), ("home_team_score", 32),
+                    ("away_team_score", 32)):
+        raw = e[n]
+        v = None if raw is None else as_int(raw, bits)
+        if raw is not None and v is None:
+            return None
+        vals.append(v)
+    if vals[0] is None or vals[1] is None:
+        return None
+    if any(t is not None and t not in team_ids for t in (vals[2], vals[3])):
+        return None
+    return tuple(vals)
