@@ -80,6 +80,15 @@ class TableStore:
             reader = reader.schema(self.schemas[name])
         return reader.parquet(path)
 
+    def read_version(self, name: str, version: int) -> DataFrame:
+        """One committed version of a table."""
+        if not self.has_version(name, version):
+            raise FileNotFoundError(f"table {name!r} has no committed version {version}")
+        reader = self.spark.read
+        if name in self.schemas:
+            reader = reader.schema(self.schemas[name])
+        return reader.parquet(self.path_of(name, version))
+
     def write(self, name: str, df: DataFrame, version: int | None = None) -> int:
         """Write ``df`` as a new version and return its number.
 
