@@ -18,15 +18,22 @@ RECORD_ORDER = ("fetched_at", "fetch_id", "page", "position")
 REJECT_COLUMNS = ["fetch_id", "page", "position", "record", "reasons"]
 
 
+def _carried(records: DataFrame) -> tuple[str, ...]:
+    """Columns a check carries along: fetch order, the text, and the record
+    time when it has been read."""
+    extra = ("record_time",) if "record_time" in records.columns else ()
+    return (*RECORD_ORDER, "record", *extra)
+
+
 def check_team_records(records: DataFrame) -> DataFrame:
     """Team records with typed fields, reasons and valid."""
-    return check_records(records, "record", TEAM_LOAD, keep=(*RECORD_ORDER, "record"))
+    return check_records(records, "record", TEAM_LOAD, keep=_carried(records))
 
 
 def check_game_records(records: DataFrame, teams: DataFrame) -> DataFrame:
     """Game records with typed fields, reasons and valid; non-null team ids
     must name stored teams."""
-    checked = check_records(records, "record", GAME_LOAD, keep=(*RECORD_ORDER, "record"))
+    checked = check_records(records, "record", GAME_LOAD, keep=_carried(records))
     ids = teams.select("id").distinct()
 
     def flag(col: str) -> DataFrame:
@@ -52,13 +59,20 @@ def latest_accepted(checked: DataFrame, columns: list[str]) -> DataFrame:
 def load_teams(records: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(teams after the load, rejected records)."""
     checked = check_team_records(records)
-    loaded = upsert(stored, latest_accepted(checked, TEAMS.fieldNames()), "id")
-    return loaded, checked.where(~F.col("valid")).select(*REJECT_COLUMNS)
+    return upsert_checked(checked, stored, TEAMS.fieldNames()), rejected(checked)
 
 
 def load_games(records: DataFrame, stored: DataFrame, teams: DataFrame
                ) -> tuple[DataFrame, DataFrame]:
     """(games after the load, rejected records)."""
     checked = check_game_records(records, teams)
-    loaded = upsert(stored, latest_accepted(checked, GAMES.fieldNames()), "id")
-    return loaded, checked.where(~F.col("valid")).select(*REJECT_COLUMNS)
+    return upsert_checked(checked, stored, GAMES.fieldNames()), rejected(checked)
+
+
+def upsert_checked(checked: DataFrame, stored: DataFrame, columns: list[str]) -> DataFrame:
+    """Stored rows with the latest accepted record per id applied."""
+    return upsert(stored, latest_accepted(checked, columns), "id")
+
+
+def rejected(checked: DataFrame) -> DataFrame:
+    return checked.where(~F.col("valid")).select(*REJECT_COLUMNS)

@@ -15,14 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.operators import feeds
-from courtside.operators.loading import load_games, load_teams
+from courtside.operators.loading import (
+    check_game_records, check_team_records, upsert_checked,
+)
 from courtside.operators.quality import constraint_violations, orphans, team_references
 from courtside.operators.ranking import power_ranking
 from courtside.operators.records import project_game_columns
 from courtside.operators.upsert import latest_by_key, upsert
 from courtside.plans.quality import stored_tables
 from courtside.plans.standings import POWER_RANKING_SQL, report
-from courtside.schemas import GAMES, GAMES_SPEC, TEAMS_SPEC
+from courtside.schemas import GAMES, GAMES_SPEC, TEAMS, TEAMS_SPEC
 from courtside.sources import pages as pg
 from courtside.sources.store import TableStore
 from courtside.sources.tables import read_table
@@ -65,50 +67,72 @@ def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return project_game_columns(records)
 
 
-def _advance_cursor(store: TableStore, records: DataFrame, endpoint: str) -> None:
-    """Store the endpoint's next cursor; other endpoints keep theirs."""
+def _store_cursor(store: TableStore, endpoint: str, newest) -> None:
+    """Move one endpoint's cursor forward to ``newest``; others keep theirs."""
     stored = store.read("cursors")
-    mine = pg.next_cursor(records.where(F.col("endpoint") == endpoint),
-                          stored.where(F.col("endpoint") == endpoint))
-    others = stored.where(F.col("endpoint") != endpoint)
-    store.write("cursors", others.unionByName(mine.where(F.col("endpoint") == endpoint)))
-
-
-def _log_fetched(pages: DataFrame, endpoint: str) -> None:
-    counts = pg.ingest_row_count(pages.where(F.col("endpoint") == endpoint)).collect()
-    for row in counts:
-        log.info("fetched %d %s records in %d fetches", row["records"], row["endpoint"],
-                 row["fetches"])
+    mine = stored.where(F.col("endpoint") == endpoint).agg(
+        F.max("last_timestamp").alias("c")).first()["c"]
+    value = mine if newest is None else (newest if mine is None else max(mine, newest))
+    spark = store.spark
+    store.write("cursors", stored.where(F.col("endpoint") != endpoint).unionByName(
+        spark.createDataFrame([(endpoint, value)], stored.schema)))
+
+
+def _quarantine(checked: DataFrame, pages: DataFrame) -> DataFrame:
+    """Rejected records and pages that load nothing, each with its reasons."""
+    records = checked.where(~F.col("valid")).select(
+        "fetch_id", "page", "position", "record", "reasons")
+    bad_pages = pg.quarantined_pages(pages).select(
+        "fetch_id", "page", F.lit(None).cast("int").alias("position"),
+        F.lit(None).cast("string").alias("record"), F.array("reason").alias("reasons"))
+    return records.unionByName(bad_pages)
+
+
+def _load_endpoint(store: TableStore, pages: DataFrame, endpoint: str, check,
+                   columns: list[str], checks) -> DataFrame:
+    """Shared load steps for one endpoint.
+
+    Records are parsed and checked once, and the checked records are
+    checkpointed; the table write, the quarantine, the cursor and the log
+    all read that one result.
+    """
+    mine = pages.where(F.col("endpoint") == endpoint)
+    records = pg.record_times(pg.read_paged_json(mine))
+    checked = check(records).checkpoint(eager=True)
+    store.write(endpoint, upsert_checked(checked, store.read(endpoint), columns))
+    table = store.read(endpoint)
+    store.write(f"{endpoint}_quarantine", _quarantine(checked, mine))
+    store.write(f"{endpoint}_checks", checks(table))
+    summary = checked.agg(F.count(F.lit(1)).alias("n"), F.max("record_time").alias("t"),
+                          F.count_distinct("fetch_id").alias("f")).first()
+    _store_cursor(store, endpoint, summary["t"])
+    log.info("fetched %d %s records from %d fetches", summary["n"], endpoint, summary["f"])
+    return table
+
+
+def _team_checks(table: DataFrame) -> DataFrame:
+    return constraint_violations(table, TEAMS_SPEC).withColumn(
+        "team_id", F.lit(None).cast("long"))
 
 
 def load_team_pages(store: TableStore, pages: DataFrame) -> DataFrame:
     """Load the team records of ``pages`` into the store's teams table."""
-    records = pg.read_paged_json(pages.where(F.col("endpoint") == "teams"))
-    loaded, rejects = load_teams(records, store.read("teams"))
-    store.write("teams", loaded)
-    teams = store.read("teams")
-    store.write("teams_rejects", rejects)
-    store.write("teams_bad_pages", pg.quarantined_pages(pages.where(F.col("endpoint") == "teams")))
-    store.write("teams_violations", constraint_violations(teams, TEAMS_SPEC))
-    _advance_cursor(store, records, "teams")
-    _log_fetched(pages, "teams")
-    return teams
+    return _load_endpoint(store, pages, "teams", check_team_records, TEAMS.fieldNames(),
+                          _team_checks)
 
 
 def load_game_pages(store: TableStore, pages: DataFrame) -> DataFrame:
     """Load the game records of ``pages`` into the store's games table."""
-    records = pg.read_paged_json(pages.where(F.col("endpoint") == "games"))
     teams = store.read("teams")
-    loaded, rejects = load_games(records, store.read("games"), teams)
-    store.write("games", loaded)
-    games = store.read("games")
-    store.write("games_rejects", rejects)
-    store.write("games_bad_pages", pg.quarantined_pages(pages.where(F.col("endpoint") == "games")))
-    store.write("games_orphans", orphans(team_references(games), teams, "games"))
-    store.write("games_violations", constraint_violations(games, GAMES_SPEC))
-    _advance_cursor(store, records, "games")
-    _log_fetched(pages, "games")
-    return games
+
+    def checks(table: DataFrame) -> DataFrame:
+        found = orphans(team_references(table), teams, "games").withColumn(
+            "rule", F.lit("orphan"))
+        return constraint_violations(table, GAMES_SPEC).withColumn(
+            "team_id", F.lit(None).cast("long")).unionByName(found)
+
+    return _load_endpoint(store, pages, "games", lambda r: check_game_records(r, teams),
+                          GAMES.fieldNames(), checks)
 
 
 def refresh_ranking(store: TableStore) -> DataFrame:
@@ -173,8 +197,9 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     taken = feeds.rows_since(read_table(spark, data_dir, "game_feed"), since)
     quarantined = apply_game_feed(store, taken)
     store.write("game_feed_quarantine", quarantined)
-    newest = taken.agg(F.max("timestamp").alias("t")).first()["t"]
-    log.info("took %d game feed rows", taken.count())
+    summary = taken.agg(F.max("timestamp").alias("t"), F.count(F.lit(1)).alias("n")).first()
+    newest = summary["t"]
+    log.info("took %d game feed rows", summary["n"])
     cursor = since if newest is None else (newest if since is None else max(newest, since))
     cursors = store.read("cursors")
     store.write("cursors", cursors.where(F.col("endpoint") != "games").unionByName(
