@@ -1,8 +1,10 @@
 """Team rating models: Elo replay, Massey least squares, and a home-win model.
 
-Massey and the home-win model are fitted with Spark MLlib on games reduced
-to one row per ordered (home, away) pair with a weight, so the optimiser's
-distributed passes read at most one row per pairing. A game enters a model
+Massey ratings solve the least-squares normal equations, a graph Laplacian
+system, by conjugate gradients over DataFrames. The home-win model is fitted
+with Spark MLlib on games reduced to one row per ordered (home, away) pair
+with a weight, so the optimiser's distributed passes read at most one row
+per pairing. A game enters a model
 as the sparse vector e_home - e_away over team indexes; team strengths are
 read back by scoring unit vectors with the fitted model, which MLlib ships to
 the executors, so no coefficient table is assembled on the driver.
@@ -18,13 +20,13 @@ from __future__ import annotations
 
 import pandas as pd
 from pyspark.ml.linalg import SparseVector, VectorUDT
-from pyspark.ml.regression import LinearRegression
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtside.operators.graph import components
+from courtside.operators.laplacian import solve_laplacian
 from courtside.operators.ordinal import ordinal
 from courtside.session import checkpoint_root
 
@@ -78,27 +80,29 @@ def _team_values(model, index: DataFrame, size: int, column: str) -> DataFrame:
 
 
 def massey_ratings(teams: DataFrame, games: DataFrame) -> DataFrame:
-    """Least-squares ratings, centred on zero within each connected league."""
+    """Least-squares ratings, centred on zero within each connected league.
+
+    The normal equations of sum (r_home - r_away - margin)^2 are L r = b with
+    L the Laplacian of the games graph (weights: games per pair) and b each
+    team's summed margin; they are solved by conjugate gradients.
+    """
     used = rated_games(teams, games)
-    index = team_index(teams)
-    size = index.count()
+    home, away = F.col("home_team_id"), F.col("away_team_id")
     margin = F.col("home_team_score").cast("double") - F.col("away_team_score").cast("double")
-    pairs = (_indexed_pairs(used, index).groupBy("hi", "ai")
-             .agg(F.count(F.lit(1)).cast("double").alias("w"), F.avg(margin).alias("label")))
-    if size == 0 or pairs.limit(1).count() == 0:
-        return index.select("team_id", F.lit(0.0).alias("rating"))
-    data = pairs.withColumn("features", _difference_vector(size)(F.col("hi"), F.col("ai")))
-    model = LinearRegression(fitIntercept=False, regParam=0.0, standardization=False,
-                             solver="l-bfgs", maxIter=2000, tol=1e-15, weightCol="w").fit(data)
-    raw = _team_values(model, index, size, "prediction")
-    edges = used.select(F.col("home_team_id").alias("a"), F.col("away_team_id").alias("b"))
-    played = edges.select(F.col("a").alias("node")).union(edges.select(F.col("b"))).distinct()
-    labels = components(played, edges)
-    with_label = raw.join(labels.withColumnRenamed("node", "team_id"), "team_id")
-    means = with_label.groupBy("label").agg(F.avg("prediction").alias("_mean"))
-    centred = with_label.join(means, "label").withColumn(
-        "rating", F.col("prediction") - F.col("_mean"))
-    return (index.select("team_id").join(centred.select("team_id", "rating"), "team_id", "left")
+    edges = (used.groupBy(F.least(home, away).alias("a"), F.greatest(home, away).alias("b"))
+             .agg(F.count(F.lit(1)).cast("double").alias("w")))
+    rhs = (used.select(F.inline(F.array(
+        F.struct(home.alias("node"), margin.alias("m")),
+        F.struct(away.alias("node"), (-margin).alias("m")))))
+        .groupBy("node").agg(F.sum("m").alias("b")))
+    solved = solve_laplacian(edges, rhs)
+    labels = components(solved.select("node"), edges.select("a", "b"))
+    with_label = solved.join(labels, "node")
+    means = with_label.groupBy("label").agg(F.avg("x").alias("_mean"))
+    centred = with_label.join(means, "label").select(
+        F.col("node").alias("team_id"), (F.col("x") - F.col("_mean")).alias("rating"))
+    return (teams.select(F.col("id").alias("team_id")).distinct()
+            .join(centred, "team_id", "left")
             .select("team_id", F.coalesce("rating", F.lit(0.0)).alias("rating")))
 
 

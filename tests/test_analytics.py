@@ -119,7 +119,7 @@ def test_massey_matches_least_squares(spark, folder):
     got = {r.team_id: r.rating for r in analytics.massey_ratings(spark, data_dir).collect()}
     for t in teams:
         want = x[idx[t]]
-        assert abs(got[t] - want) <= max(1e-6 * abs(want), 1e-6) * 100, (t, got[t], want)
+        assert abs(got[t] - want) <= max(1e-6 * abs(want), 1e-6), (t, got[t], want)
 
 
 def _fit_home_win(teams, games):
