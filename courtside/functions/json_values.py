@@ -58,13 +58,14 @@ def is_json_null(value: Column) -> Column:
     return F.coalesce(F.is_variant_null(value), F.lit(False))
 
 
-def as_integer(value: Column) -> Column:
+def as_integer(value: Column, t: Column | None = None) -> Column:
     """A JSON integer, whole-number float or integer string as BIGINT.
 
     NULL for JSON null, fractions, other types, text that is not an optionally
-    signed decimal integer, and values outside the 64-bit range.
+    signed decimal integer, and values outside the 64-bit range. ``t`` is the
+    value's ``kind`` when already computed.
     """
-    t = kind(value)
+    t = kind(value) if t is None else t
     text = F.try_variant_get(value, "$", "string")
     dec = F.try_variant_get(value, "$", "decimal(38,18)")
     dbl = F.try_variant_get(value, "$", "double")
@@ -78,26 +79,27 @@ def as_integer(value: Column) -> Column:
     )
 
 
-def as_int32(value: Column) -> Column:
+def as_int32(value: Column, t: Column | None = None) -> Column:
     """``as_integer`` restricted to the 32-bit range, as INT."""
-    n = as_integer(value)
+    n = as_integer(value, t)
     return F.when(n.between(INT32_MIN, INT32_MAX), n.cast("int"))
 
 
-def as_text(value: Column) -> Column:
+def as_text(value: Column, t: Column | None = None) -> Column:
     """A JSON string's text, kept exactly; NULL for any other JSON type."""
-    return F.when(kind(value) == "STRING", F.try_variant_get(value, "$", "string"))
+    t = kind(value) if t is None else t
+    return F.when(t == "STRING", F.try_variant_get(value, "$", "string"))
 
 
-def as_date(value: Column) -> Column:
+def as_date(value: Column, t: Column | None = None) -> Column:
     """A JSON string naming a real date as YYYY-MM-DD, as DATE."""
-    text = as_text(value)
+    text = as_text(value, t)
     return F.when(text.rlike(_DATE_TEXT), F.try_to_date(text, "yyyy-MM-dd"))
 
 
-def as_instant(value: Column) -> Column:
+def as_instant(value: Column, t: Column | None = None) -> Column:
     """A JSON string holding an ISO-8601 date-time with a UTC offset, as TIMESTAMP."""
-    text = as_text(value)
+    text = as_text(value, t)
     return F.when(text.rlike(_INSTANT_TEXT), text.try_cast("timestamp"))
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtside.operators.records import GAME_LOAD, TEAM_LOAD, check_records
+from courtside.operators.records import GAME_LOAD, TEAM_LOAD, check_records, non_null_array
 from courtside.operators.upsert import latest_by_key, upsert
 from courtside.schemas import GAMES, TEAMS
 
@@ -18,22 +18,23 @@ RECORD_ORDER = ("fetched_at", "fetch_id", "page", "position")
 REJECT_COLUMNS = ["fetch_id", "page", "position", "record", "reasons"]
 
 
-def _carried(records: DataFrame) -> tuple[str, ...]:
-    """Columns a check carries along: fetch order, the text, and the record
-    time when it has been read."""
-    extra = ("record_time",) if "record_time" in records.columns else ()
-    return (*RECORD_ORDER, "record", *extra)
+def _check(records: DataFrame, rules) -> DataFrame:
+    """Check records against ``rules``, reusing their parsed form when present
+    and reading each record's change time from the same parse."""
+    variant = "_element" if "_element" in records.columns else None
+    return check_records(records, "record", rules, keep=(*RECORD_ORDER, "record"),
+                         variant_col=variant, time_field="timestamp")
 
 
 def check_team_records(records: DataFrame) -> DataFrame:
     """Team records with typed fields, reasons and valid."""
-    return check_records(records, "record", TEAM_LOAD, keep=_carried(records))
+    return _check(records, TEAM_LOAD)
 
 
 def check_game_records(records: DataFrame, teams: DataFrame) -> DataFrame:
     """Game records with typed fields, reasons and valid; non-null team ids
     must name stored teams."""
-    checked = check_records(records, "record", GAME_LOAD, keep=_carried(records))
+    checked = _check(records, GAME_LOAD)
     ids = teams.select("id").distinct()
 
     def flag(col: str) -> DataFrame:
@@ -44,7 +45,7 @@ def check_game_records(records: DataFrame, teams: DataFrame) -> DataFrame:
     unknown = [
         F.when(F.col(c).isNotNull() & F.col(f"_{c}_known").isNull(), F.lit(f"{c}: unknown team"))
         for c in ("home_team_id", "away_team_id")]
-    reasons = F.concat(F.col("reasons"), F.filter(F.array(*unknown), lambda r: r.isNotNull()))
+    reasons = F.concat(F.col("reasons"), non_null_array(unknown))
     return (joined.withColumn("reasons", reasons)
             .withColumn("valid", F.size("reasons") == 0)
             .drop("_home_team_id_known", "_away_team_id_known"))

@@ -58,13 +58,14 @@ def ingest_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each endpoint's next cursor: the newest record time, never moving back."""
-    return pg.next_cursor(read_paged_json(spark, data_dir), read_table(spark, data_dir, "cursors"))
+    records = pg.read_paged_json(_pages(spark, data_dir), with_variant=True)
+    return pg.next_cursor(records, read_table(spark, data_dir, "cursors"))
 
 
 def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetched game records mapped onto the games columns by name."""
-    records = read_paged_json(spark, data_dir).where(F.col("endpoint") == "games")
-    return project_game_columns(records)
+    pages = _pages(spark, data_dir).where(F.col("endpoint") == "games")
+    return project_game_columns(pg.read_paged_json(pages, with_variant=True))
 
 
 def _store_cursor(store: TableStore, endpoint: str, newest) -> None:
@@ -97,7 +98,7 @@ def _load_endpoint(store: TableStore, pages: DataFrame, endpoint: str, check,
     all read that one result.
     """
     mine = pages.where(F.col("endpoint") == endpoint)
-    records = pg.record_times(pg.read_paged_json(mine))
+    records = pg.read_paged_json(mine, with_variant=True)
     checked = check(records).checkpoint(eager=True)
     store.write(endpoint, upsert_checked(checked, store.read(endpoint), columns))
     table = store.read(endpoint)

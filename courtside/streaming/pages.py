@@ -53,7 +53,7 @@ def apply_pages_batch(store: TableStore, batch: DataFrame, batch_id: int,
     store.write("pending_pages", pages.join(done, "fetch_id", "left_anti"), batch_id + 1)
     store.write("loaded_fetches", loaded.unionByName(done), batch_id + 1)
     store.write("bad_pages", pg.quarantined_pages(ready), batch_id + 1)
-    records = pg.read_paged_json(ready)
+    records = pg.read_paged_json(ready, with_variant=True)
     checked = check_game_records(records, teams).withColumn(ORDER, F.struct(*RECORD_ORDER))
     store.write("rejects", checked.where(~F.col("valid")).select(
         "fetch_id", "page", "position", "record", "reasons"), batch_id + 1)
