@@ -158,22 +158,28 @@ def game_outcome_forecast(teams: DataFrame, games: DataFrame) -> DataFrame:
         *cols, vector_to_array(F.col("probability"))[1].alias("p_home"))
 
 
-def _replay_chunk(games: pd.DataFrame, start: pd.DataFrame) -> pd.DataFrame:
-    """Replay one chunk of games in order from the given starting ratings."""
-    rating = dict(zip(start["team_id"], start["rating"]))
-    played = dict(zip(start["team_id"], start["games"]))
-    games = games.sort_values("_n")
-    for home, away, hs, aw in zip(games["home_team_id"], games["away_team_id"],
-                                  games["home_team_score"], games["away_team_score"]):
-        h, a = rating[home], rating[away]
-        expected = 1.0 / (1.0 + 10.0 ** ((a - h) / ELO_SCALE))
-        result = 1.0 if hs > aw else (0.5 if hs == aw else 0.0)
-        delta = ELO_K * (result - expected)
-        rating[home], rating[away] = h + delta, a - delta
-        played[home] += 1
-        played[away] += 1
-    return pd.DataFrame({"team_id": list(rating), "rating": list(rating.values()),
-                         "games": [played[t] for t in rating]})
+def _chunk_replayer(start_rating: float = ELO_START, k: float = ELO_K,
+                    scale: float = ELO_SCALE):
+    """The per-chunk replay, as a closure so it ships to executors by value."""
+
+    def replay(games: pd.DataFrame, start: pd.DataFrame) -> pd.DataFrame:
+        rating = dict(zip(start["team_id"], start["rating"]))
+        played = dict(zip(start["team_id"], start["games"]))
+        games = games.sort_values("_n")
+        for home, away, hs, aw in zip(games["home_team_id"], games["away_team_id"],
+                                      games["home_team_score"], games["away_team_score"]):
+            h = rating.get(home, start_rating)
+            a = rating.get(away, start_rating)
+            expected = 1.0 / (1.0 + 10.0 ** ((a - h) / scale))
+            result = 1.0 if hs > aw else (0.5 if hs == aw else 0.0)
+            delta = k * (result - expected)
+            rating[home], rating[away] = h + delta, a - delta
+            played[home] = played.get(home, 0) + 1
+            played[away] = played.get(away, 0) + 1
+        return pd.DataFrame({"team_id": list(rating), "rating": list(rating.values()),
+                             "games": [played[t] for t in rating]})
+
+    return replay
 
 
 def elo_ratings(teams: DataFrame, games: DataFrame, chunk: int = ELO_CHUNK) -> DataFrame:
@@ -187,13 +193,14 @@ def elo_ratings(teams: DataFrame, games: DataFrame, chunk: int = ELO_CHUNK) -> D
              .select("team_id", F.lit(ELO_START).alias("rating"), F.lit(0).cast("long")
                      .alias("games")).checkpoint(eager=True))
     chunks = numbered.agg(F.max("_chunk").alias("m")).first()["m"]
+    replay = _chunk_replayer()
     for k in range(0 if chunks is None else int(chunks) + 1):
         part = numbered.where(F.col("_chunk") == k)
         involved = (part.select(F.col("home_team_id").alias("team_id"))
                     .union(part.select("away_team_id")).distinct())
         start = state.join(involved, "team_id", "left_semi").withColumn("_chunk", F.lit(k))
         updated = (part.groupBy("_chunk").cogroup(start.groupBy("_chunk"))
-                   .applyInPandas(_replay_chunk, "team_id long, rating double, games long"))
+                   .applyInPandas(replay, "team_id long, rating double, games long"))
         state = (state.join(updated.select("team_id"), "team_id", "left_anti")
                  .unionByName(updated).checkpoint(eager=True))
     return state
