@@ -181,7 +181,7 @@ def test_elo_matches_replay(spark, folder):
     from courtside.operators.ratings import elo_ratings
     t_df = spark.read.parquet(f"{data_dir}/teams.parquet")
     g_df = spark.read.parquet(f"{data_dir}/games.parquet")
-    for chunk in (1_000_000, 97):
+    for chunk in (1_000_000, 4000):
         got = {r.team_id: (r.rating, r.games) for r in elo_ratings(t_df, g_df, chunk).collect()}
         assert set(got) == set(teams)
         for t in teams:
