@@ -31,11 +31,17 @@ def read_feed_stream(spark: SparkSession, source: str, schema, files_per_batch:
             .parquet(source))
 
 
-def init_state(store: TableStore, name: str, stored: DataFrame, order: str = SEQ,
-               order_type: str = "long") -> None:
-    """Version 0 of a keyed state table: the stored rows with no feed position."""
-    if store.current_version(name) is None:
-        store.write(name, stored.withColumn(order, F.lit(None).cast(order_type)), 0)
+def state_at(store: TableStore, name: str, version: int, base: DataFrame) -> DataFrame:
+    """Version ``version`` of a state table; version 0 is ``base`` itself
+    unless a version 0 was written, so starting a stream copies nothing."""
+    if version == 0 and not store.has_version(name, 0):
+        return base
+    return store.read_version(name, version)
+
+
+def initial_state(stored: DataFrame, order: str = SEQ, order_type: str = "long") -> DataFrame:
+    """A keyed state table before any batch: the stored rows, no feed position."""
+    return stored.withColumn(order, F.lit(None).cast(order_type))
 
 
 def merge_newer(state: DataFrame, batch: DataFrame, key: str, columns: list[str],
@@ -52,8 +58,8 @@ def merge_newer(state: DataFrame, batch: DataFrame, key: str, columns: list[str]
 
 
 def apply_feed_batch(store: TableStore, name: str, batch: DataFrame, batch_id: int,
-                     columns: list[str], usable: Callable[[DataFrame], DataFrame] | None = None
-                     ) -> None:
+                     columns: list[str], base: DataFrame,
+                     usable: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Apply one micro-batch of feed rows to state table ``name``.
 
     Batch ``b`` reads version ``b`` and writes ``b + 1`` together with its
@@ -65,7 +71,7 @@ def apply_feed_batch(store: TableStore, name: str, batch: DataFrame, batch_id: i
     keep = rows.where(F.col("id").isNotNull())
     if usable is not None:
         keep = usable(keep)
-    state = store.read_version(name, batch_id)
+    state = state_at(store, name, batch_id, base)
     set_aside = rows.join(keep.select(SEQ).distinct(), SEQ, "left_anti")
     store.write(f"{name}_set_aside", set_aside, batch_id + 1)
     store.write(f"{name}_progress", keep.agg(
@@ -100,7 +106,10 @@ def run_stream(stream: DataFrame, on_batch, checkpoint: str, once: bool = True):
     return query
 
 
-def current_table(store: TableStore, name: str) -> DataFrame:
+def current_table(store: TableStore, name: str, base: DataFrame) -> DataFrame:
+    """The state table after the last committed batch, without its positions."""
+    if store.current_version(name) is None:
+        return base.drop(SEQ)
     return store.read(name).drop(SEQ)
 
 
@@ -108,13 +117,13 @@ def stream_feed_into(store: TableStore, name: str, stream: DataFrame, stored: Da
                      columns: list[str], checkpoint: str,
                      usable: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Apply a whole feed stream to ``name`` and return the table after it."""
-    init_state(store, name, stored)
+    base = initial_state(stored)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_feed_batch(store, name, batch, batch_id, columns, usable)
+        apply_feed_batch(store, name, batch, batch_id, columns, base, usable)
 
     run_stream(stream, on_batch, checkpoint)
-    return current_table(store, name)
+    return current_table(store, name, base)
 
 
 def _source(data_dir: str, table: str) -> str:
@@ -147,18 +156,18 @@ def stream_game_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ranking_into(store: TableStore, stream: DataFrame, teams: DataFrame,
                         games: DataFrame, checkpoint: str) -> DataFrame:
     """Per batch: upsert the feed into games, then rank over all games so far."""
-    init_state(store, "games", games)
+    base = initial_state(games)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         if store.has_version("ranking", batch_id + 1):
             return
-        apply_feed_batch(store, "games", batch, batch_id, GAMES.fieldNames())
+        apply_feed_batch(store, "games", batch, batch_id, GAMES.fieldNames(), base)
         ranking = rk.power_ranking(teams, store.read_version("games", batch_id + 1).drop(SEQ))
         store.write("ranking", ranking, batch_id + 1)
 
     run_stream(stream, on_batch, checkpoint)
     if store.current_version("ranking") is None:
-        store.write("ranking", rk.power_ranking(teams, current_table(store, "games")), 0)
+        store.write("ranking", rk.power_ranking(teams, current_table(store, "games", base)), 0)
     return store.read("ranking")
 
 

@@ -20,7 +20,7 @@ from courtside.session import scratch_path
 from courtside.sources import pages as pg
 from courtside.sources.store import TableStore
 from courtside.sources.tables import read_table
-from courtside.streaming.feeds import init_state, merge_newer, run_stream
+from courtside.streaming.feeds import initial_state, merge_newer, run_stream, state_at
 
 ORDER = "_order"
 ORDER_TYPE = "struct<fetched_at:timestamp,fetch_id:bigint,page:int,position:int>"
@@ -40,27 +40,37 @@ def complete_fetches(pages: DataFrame, per_page: int = pg.PER_PAGE) -> DataFrame
 
 
 def apply_pages_batch(store: TableStore, batch: DataFrame, batch_id: int,
-                      teams: DataFrame) -> None:
-    """Hold new pages, load the fetches they complete, keep the rest pending."""
+                      teams: DataFrame, base: dict[str, DataFrame]) -> None:
+    """Hold new pages, load the fetches they complete, keep the rest pending.
+
+    The batch's candidate pages and its checked records are each
+    checkpointed once and reused by every write of the batch; the games
+    table is written last and marks the batch as committed.
+    """
     if store.has_version("games", batch_id + 1):
         return
-    loaded = store.read_version("loaded_fetches", batch_id)
+    loaded = state_at(store, "loaded_fetches", batch_id, base["loaded_fetches"])
     landed = (batch.where(F.col("endpoint") == "games").select(*PAGE_COLUMNS)
-              .unionByName(store.read_version("pending_pages", batch_id)))
-    pages = pg.distinct_pages(landed).join(loaded, "fetch_id", "left_anti")
-    done = complete_fetches(pages)
+              .unionByName(state_at(store, "pending_pages", batch_id, base["pending_pages"])))
+    pages = (pg.distinct_pages(landed).join(loaded, "fetch_id", "left_anti")
+             .checkpoint(eager=True))
+    done = complete_fetches(pages).checkpoint(eager=True)
     ready = pages.join(done, "fetch_id", "left_semi")
+    records = pg.read_paged_json(ready, with_variant=True)
+    checked = (check_game_records(records, teams).withColumn(ORDER, F.struct(*RECORD_ORDER))
+               .checkpoint(eager=True))
     store.write("pending_pages", pages.join(done, "fetch_id", "left_anti"), batch_id + 1)
     store.write("loaded_fetches", loaded.unionByName(done), batch_id + 1)
-    store.write("bad_pages", pg.quarantined_pages(ready), batch_id + 1)
-    records = pg.read_paged_json(ready, with_variant=True)
-    checked = check_game_records(records, teams).withColumn(ORDER, F.struct(*RECORD_ORDER))
-    store.write("rejects", checked.where(~F.col("valid")).select(
-        "fetch_id", "page", "position", "record", "reasons"), batch_id + 1)
-    state = store.read_version("games", batch_id)
-    store.write("progress", records.agg(
+    quarantine = checked.where(~F.col("valid")).select(
+        "fetch_id", "page", "position", "record", "reasons").unionByName(
+        pg.quarantined_pages(ready).select(
+            "fetch_id", "page", F.lit(None).cast("int").alias("position"),
+            F.lit(None).cast("string").alias("record"), F.array("reason").alias("reasons")))
+    store.write("quarantine", quarantine, batch_id + 1)
+    store.write("progress", checked.agg(
         F.lit(batch_id).alias("batch_id"), F.count(F.lit(1)).alias("records"),
-        F.max("fetched_at").alias("newest_page")), batch_id + 1)
+        F.max("record_time").alias("newest_change")), batch_id + 1)
+    state = state_at(store, "games", batch_id, base["games"])
     store.write("games", merge_newer(state, checked.where("valid"), "id", GAMES.fieldNames(),
                                      ORDER), batch_id + 1)
 
@@ -68,15 +78,16 @@ def apply_pages_batch(store: TableStore, batch: DataFrame, batch_id: int,
 def stream_pages_into(store: TableStore, stream: DataFrame, games: DataFrame,
                       teams: DataFrame, checkpoint: str) -> DataFrame:
     spark = games.sparkSession
-    init_state(store, "games", games, ORDER, ORDER_TYPE)
-    if store.current_version("pending_pages") is None:
-        store.write("pending_pages", spark.createDataFrame([], FEED_PAGES), 0)
-        store.write("loaded_fetches", spark.createDataFrame([], "fetch_id bigint"), 0)
+    base = {"games": initial_state(games, ORDER, ORDER_TYPE),
+            "pending_pages": spark.createDataFrame([], FEED_PAGES),
+            "loaded_fetches": spark.createDataFrame([], "fetch_id bigint")}
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_pages_batch(store, batch, batch_id, teams)
+        apply_pages_batch(store, batch, batch_id, teams, base)
 
     run_stream(stream, on_batch, checkpoint)
+    if store.current_version("games") is None:
+        return games
     return store.read("games").drop(ORDER)
 
 

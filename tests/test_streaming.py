@@ -78,10 +78,11 @@ def test_team_feed_stream_restart_and_replay(spark, tmp_path):
     assert store.current_version("teams") > first_version
     # A replay of an already committed batch writes nothing.
     batch = spark.read.schema(TEAM_FEED).parquet(f"{DATA}/team_feed.parquet")
-    sf.apply_feed_batch(store, "teams", batch.limit(5), 0, TEAMS.fieldNames())
+    sf.apply_feed_batch(store, "teams", batch.limit(5), 0, TEAMS.fieldNames(),
+                        sf.initial_state(stored))
     feed = spark.read.schema(TEAM_FEED).parquet(f"{DATA}/team_feed.parquet")
     want = upsert(stored, latest_by_key(feed, "id", TEAMS.fieldNames(), "seq"), "id")
-    assert rows(got) == rows(want) == rows(sf.current_table(store, "teams"))
+    assert rows(got) == rows(want) == rows(sf.current_table(store, "teams", stored))
 
 
 def test_ranking_stream_equals_batch(spark, tmp_path):
