@@ -37,7 +37,9 @@ def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     checkpoint_root(nodes.sparkSession)
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"),
                                                             F.col("a").alias("b")))
-    both = both.checkpoint(eager=True)
+    # Partitioned by the receiving node, so the per-round aggregate needs no
+    # shuffle of the edges.
+    both = both.repartition("b").checkpoint(eager=True)
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
     for _ in range(MAX_ROUNDS):
         offered = (both.join(labels.withColumnRenamed("node", "a"), "a")
