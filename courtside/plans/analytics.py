@@ -105,3 +105,13 @@ labels AS (SELECT node, min(root) AS component_id FROM reach GROUP BY node)
 SELECT node AS team_id, component_id,
        count(*) OVER (PARTITION BY component_id) AS size
 FROM labels"""
+
+APPROX_HOT_TEAMS_SQL = """
+WITH named AS (
+    SELECT home_team_id AS team_id FROM game_feed WHERE home_team_id IS NOT NULL
+    UNION ALL
+    SELECT away_team_id FROM game_feed
+    WHERE away_team_id IS NOT NULL AND away_team_id IS DISTINCT FROM home_team_id
+)
+SELECT team_id, CAST(count(*) AS DOUBLE) AS estimate FROM named GROUP BY team_id
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM game_feed)"""

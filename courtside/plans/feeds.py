@@ -106,3 +106,23 @@ UPSERT_GAMES_SQL = f"WITH {_LATEST_GAMES} SELECT * FROM merged_games"
 
 RANKING_FROM_FEEDS_SQL = power_ranking_sql(
     "merged_teams", "merged_games", prefix=f"{_LATEST_TEAMS}, {_LATEST_GAMES},")
+
+# Streamed feeds end in the same tables as their batch upserts.
+STREAM_TEAM_FEED_SQL = UPSERT_TEAMS_SQL
+
+STREAM_GAME_FEED_SQL = """
+WITH usable AS (
+    SELECT * FROM game_feed
+    WHERE id IS NOT NULL
+      AND (home_team_id IS NULL OR home_team_id IN (SELECT id FROM teams))
+      AND (away_team_id IS NULL OR away_team_id IN (SELECT id FROM teams))
+),
+latest AS (
+    SELECT id, game_date, home_team_id, away_team_id, home_team_score, away_team_score
+    FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq DESC) AS k FROM usable)
+    WHERE k = 1
+)
+SELECT * FROM games WHERE id NOT IN (SELECT id FROM latest)
+UNION ALL SELECT * FROM latest"""
+
+STREAM_RANKING_REFRESH_SQL = power_ranking_sql("teams", "merged_games", prefix=f"{_LATEST_GAMES},")

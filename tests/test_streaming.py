@@ -112,3 +112,18 @@ def test_page_stream_equals_batch_load(spark, tmp_path, parts, shuffle):
         "cursors": f"{DATA}/cursors.parquet"})
     want = ingest.load_game_pages(batch_store, pages.join(complete, "fetch_id", "left_semi"))
     assert rows(got) == rows(want)
+
+
+@pytest.mark.parametrize("name", ["STREAM_TEAM_FEED", "STREAM_GAME_FEED", "STREAM_RANKING_REFRESH"])
+def test_stream_jobs_match_sql(spark, name):
+    from courtside.plans import feeds
+    from tests.compare import assert_same, duck_over
+    job = getattr(sf, name.lower())
+    assert_same(job(spark, DATA), duck_over(DATA), getattr(feeds, f"{name}_SQL"))
+
+
+def test_hot_teams_match_sql(spark):
+    from courtside.plans import analytics
+    from tests.compare import assert_same, duck_over
+    assert_same(analytics.approx_hot_teams(spark, DATA), duck_over(DATA),
+                analytics.APPROX_HOT_TEAMS_SQL)
