@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from courtside.functions.scoring import report_line
 from courtside.operators import ranking as rk
+from courtside.operators import seasons
 from courtside.sources.tables import read_table
 
 # Parameters of the as-of ranking and the monthly ranking history.
@@ -262,3 +263,59 @@ old AS (
 SELECT coalesce(o.team_id, f.team_id) AS team_id, o.old_rank, f.rank AS new_rank,
        o.old_rank - f.rank AS moved, o.old_points, f.points AS new_points
 FROM old o FULL OUTER JOIN fresh f ON o.team_id = f.team_id"""
+
+
+def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records between every pair of teams that met."""
+    return seasons.head_to_head(*_teams_games(spark, data_dir))
+
+
+def season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The power ranking within every October-to-September season."""
+    return seasons.season_standings(*_teams_games(spark, data_dir))
+
+
+HEAD_TO_HEAD_SQL = """
+WITH met AS (
+    SELECT least(home_team_id, away_team_id) AS team_a,
+           greatest(home_team_id, away_team_id) AS team_b,
+           CASE WHEN home_team_id < away_team_id
+                THEN CAST(home_team_score AS BIGINT) - away_team_score
+                ELSE CAST(away_team_score AS BIGINT) - home_team_score END AS m
+    FROM games
+    WHERE home_team_id <> away_team_id
+      AND home_team_id IN (SELECT id FROM teams) AND away_team_id IN (SELECT id FROM teams)
+)
+SELECT team_a, team_b, count(*) AS games, count(*) FILTER (WHERE m > 0) AS a_wins,
+       count(*) FILTER (WHERE m < 0) AS b_wins, count(*) FILTER (WHERE m = 0) AS draws,
+       sum(m) AS a_margin
+FROM met GROUP BY team_a, team_b"""
+
+SEASON_STANDINGS_SQL = """
+WITH g AS (
+    SELECT *, CAST(year(game_date) - CASE WHEN month(game_date) < 10 THEN 1 ELSE 0 END
+                   AS INTEGER) AS season
+    FROM games
+),
+sides AS (
+    SELECT season, home_team_id AS team_id, home_team_score AS own,
+           away_team_score AS other, coalesce(home_team_id = away_team_id, false) AS self_game
+    FROM g WHERE home_team_id IS NOT NULL
+    UNION ALL
+    SELECT season, away_team_id, away_team_score, home_team_score, false
+    FROM g WHERE away_team_id IS NOT NULL AND away_team_id IS DISTINCT FROM home_team_id
+),
+stats AS (
+    SELECT season, team_id,
+           CAST(count(*) FILTER (WHERE own > other OR (self_game AND own < other)) AS INTEGER)
+               AS wins,
+           CAST(count(*) FILTER (WHERE own < other OR (self_game AND own > other)) AS INTEGER)
+               AS losses,
+           CAST(sum(CAST(own AS BIGINT) - other) AS INTEGER) AS score_differential
+    FROM sides WHERE team_id IN (SELECT id FROM teams) GROUP BY season, team_id
+)
+SELECT season,
+       CAST(row_number() OVER (PARTITION BY season ORDER BY 2 * wins + losses DESC,
+            score_differential DESC NULLS FIRST, team_id) AS BIGINT) AS rank,
+       team_id, wins, losses, CAST(2 * wins + losses AS INTEGER) AS points, score_differential
+FROM stats"""

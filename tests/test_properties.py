@@ -34,11 +34,13 @@ def python_ranking(teams, games):
 def random_league(rng, n_teams, n_games):
     teams = [(i, rng.choice(["Oak", "Ash", "Yew"]), "Town", None) for i in range(1, n_teams + 1)]
     ids = [t[0] for t in teams] + [None, 999]
+    def score():
+        return None if rng.random() < 0.1 else rng.choice([0, 85, 99, 100, 130])
+
     games = []
     for g in range(1, n_games + 1):
         h = rng.choice(ids)
         a = h if rng.random() < 0.1 else rng.choice(ids)
-        score = lambda: None if rng.random() < 0.1 else rng.choice([0, 85, 99, 100, 130])
         games.append((g, dt.date(2025, 1, 1), h, a, score(), score()))
     return teams, games
 

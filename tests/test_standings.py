@@ -83,6 +83,8 @@ CASES = [
     ("ranking_ordered", standings.ranking_ordered, standings.RANKING_ORDERED_SQL, True),
     ("ranking_report", standings.ranking_report, standings.RANKING_REPORT_SQL, True),
     ("ranking_changes", standings.ranking_changes, standings.RANKING_CHANGES_SQL, False),
+    ("head_to_head", standings.head_to_head, standings.HEAD_TO_HEAD_SQL, False),
+    ("season_standings", standings.season_standings, standings.SEASON_STANDINGS_SQL, False),
 ]
 
 
