@@ -130,11 +130,13 @@ def _pages(spark, sizes_by_fetch):
 
 def test_fetch_ends_at_first_short_page(spark):
     pages = _pages(spark, {1: [100, 100, 37], 2: [100, 0], 3: [100, 37, 100], 4: [0],
-                           5: [100, '[{"id":', 5], 6: ['{"detail": "x"}']})
+                           5: [100, '[{"id":', 5], 6: ['{"detail": "x"}'],
+                           7: [' [1, 2] x'], 8: ['\n[1, 2]\t']})
     got = {r.fetch_id: (r.records, r.failed, r.end_page, r.pages_dropped)
            for r in pg.concat_pages(pages).collect()}
     assert got == {1: (237, False, 3, 0), 2: (100, False, 2, 0), 3: (137, False, 2, 1),
-                   4: (0, False, 1, 0), 5: (None, True, 3, 0), 6: (None, True, None, 0)}
+                   4: (0, False, 1, 0), 5: (None, True, 3, 0), 6: (None, True, None, 0),
+                   7: (None, True, None, 0), 8: (2, False, 1, 0)}
     decoded = {(r.fetch_id, r.page): (r.ok, r.n_records) for r in pg.decode_json_pages(
         pages).collect()}
     assert decoded[(4, 1)] == (True, 0) and decoded[(5, 2)] == (False, None)
