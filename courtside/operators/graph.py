@@ -20,7 +20,7 @@ MAX_ROUNDS = 200
 
 def team_edges(teams: DataFrame, games: DataFrame) -> DataFrame:
     """Distinct undirected edges (a < b) between two known, different teams."""
-    ids = teams.select(F.col("id")).distinct()
+    ids = teams.select(F.col("id"))
     home, away = F.col("home_team_id"), F.col("away_team_id")
     pairs = (games.where(home.isNotNull() & away.isNotNull() & (home != away))
              .select(F.least(home, away).alias("a"), F.greatest(home, away).alias("b"))

@@ -72,7 +72,7 @@ def apply_feed_batch(store: TableStore, name: str, batch: DataFrame, batch_id: i
     if usable is not None:
         keep = usable(keep)
     state = state_at(store, name, batch_id, base)
-    set_aside = rows.join(keep.select(SEQ).distinct(), SEQ, "left_anti")
+    set_aside = rows.join(keep.select(SEQ), SEQ, "left_anti")
     store.write(f"{name}_set_aside", set_aside, batch_id + 1)
     store.write(f"{name}_progress", keep.agg(
         F.lit(batch_id).alias("batch_id"), F.max("timestamp").alias("newest_applied")),
