@@ -58,8 +58,10 @@ def ingest_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each endpoint's next cursor: the newest record time, never moving back."""
-    records = pg.read_paged_json(_pages(spark, data_dir), with_variant=True)
-    return pg.next_cursor(records, read_table(spark, data_dir, "cursors"))
+    pages = _pages(spark, data_dir)
+    records = pg.read_paged_json(pages, with_variant=True)
+    return pg.next_cursor(records, read_table(spark, data_dir, "cursors"),
+                          endpoints=pages.select("endpoint"))
 
 
 def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:

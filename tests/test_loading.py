@@ -61,6 +61,20 @@ def test_next_cursor(spark, folder):
     assert got == want
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_daily_refresh_matches_brute_force(spark, folder):
+    from tests.test_properties import python_ranking
+    data_dir = os.path.join(data_root(), folder)
+    teams = _expected_load(spark, data_dir, "teams")
+    games = _expected_load(spark, data_dir, "games", team_ids=set(teams))
+    fresh = python_ranking([(t[0], t[1]) for t in teams.values()], list(games.values()))
+    snapshot = [tuple(r) for r in spark.read.parquet(
+        f"{data_dir}/ranking_snapshot.parquet").collect()]
+    want = sorted(fresh + [r for r in snapshot if r[0] > len(fresh)])
+    got = sorted(tuple(r) for r in ingest.daily_refresh(spark, data_dir).collect())
+    assert got == want
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_daily_refresh_is_repeatable_and_ranks_loaded_tables(spark, folder):
     data_dir = os.path.join(data_root(), folder)

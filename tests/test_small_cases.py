@@ -157,3 +157,12 @@ def test_cursor_never_moves_back(spark):
     got = {r.endpoint: r.last_timestamp for r in pg.next_cursor(
         pg.read_paged_json(pages), cursors).collect()}
     assert got == {"games": dt.datetime(2025, 1, 1, 12), "teams": dt.datetime(2030, 1, 1)}
+
+
+def test_cursor_row_for_endpoint_without_records(spark):
+    pages = spark.createDataFrame(
+        [(1, "teams", 1, dt.datetime(2025, 1, 1, tzinfo=UTC), '{"detail": "x"}')], FEED_PAGES)
+    cursors = spark.createDataFrame([("games", None)], "endpoint string, last_timestamp timestamp")
+    got = {r.endpoint: r.last_timestamp for r in pg.next_cursor(
+        pg.read_paged_json(pages), cursors, endpoints=pages.select("endpoint")).collect()}
+    assert got == {"games": None, "teams": None}
