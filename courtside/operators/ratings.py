@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from courtside.operators.graph import components
 from courtside.operators.laplacian import solve_laplacian
 from courtside.operators.ordinal import ordinal
-from courtside.session import checkpoint_root
+from courtside.session import scratch_path
 
 ELO_START, ELO_K, ELO_SCALE = 1500.0, 20.0, 400.0
 # Games per Elo chunk: bounds the rows one replay task holds.
@@ -183,12 +183,20 @@ def _chunk_replayer(start_rating: float = ELO_START, k: float = ELO_K,
 
 
 def elo_ratings(teams: DataFrame, games: DataFrame, chunk: int = ELO_CHUNK) -> DataFrame:
-    """Ratings after replaying games by date then id, every team from 1500."""
-    checkpoint_root(teams.sparkSession)
+    """Ratings after replaying games by date then id, every team from 1500.
+
+    The numbered games are written once as a table partitioned by chunk in
+    the shared checkpoint folder, so each chunk's replay reads only its own
+    folder; the ratings state is checkpointed after every chunk.
+    """
+    spark = teams.sparkSession
     used = rated_games(teams, games).select(
         "id", "game_date", "home_team_id", "away_team_id", "home_team_score", "away_team_score")
     numbered = ordinal(used, [F.col("game_date").asc(), F.col("id").asc()], "_n") \
-        .withColumn("_chunk", F.floor((F.col("_n") - 1) / chunk)).checkpoint(eager=True)
+        .withColumn("_chunk", F.floor((F.col("_n") - 1) / chunk).cast("long"))
+    chunked = scratch_path(spark, "elo-chunks")
+    numbered.write.partitionBy("_chunk").parquet(chunked)
+    numbered = spark.read.parquet(chunked)
     state = (teams.select(F.col("id").alias("team_id")).distinct()
              .select("team_id", F.lit(ELO_START).alias("rating"), F.lit(0).cast("long")
                      .alias("games")).checkpoint(eager=True))
