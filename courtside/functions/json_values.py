@@ -54,10 +54,6 @@ def present(value: Column) -> Column:
     return value.isNotNull()
 
 
-def is_json_null(value: Column) -> Column:
-    return F.coalesce(F.is_variant_null(value), F.lit(False))
-
-
 def as_integer(value: Column, t: Column | None = None) -> Column:
     """A JSON integer, whole-number float or integer string as BIGINT.
 
@@ -102,7 +98,3 @@ def as_instant(value: Column, t: Column | None = None) -> Column:
     text = as_text(value, t)
     return F.when(text.rlike(_INSTANT_TEXT), text.try_cast("timestamp"))
 
-
-def to_json_text(value: Column) -> Column:
-    """A VARIANT value back to compact JSON text."""
-    return F.to_json(value)

@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 
 from courtside.schemas import TableSpec
 
-VIOLATION_COLUMNS = ["table_name", "key_value", "column_name", "rule"]
-
-
 def constraint_violations(df: DataFrame, spec: TableSpec, table_name: str | None = None
                           ) -> DataFrame:
     """One row per violation: not-null, text too long, or a repeated key.

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside.operators import ranking as rk
+from courtside.operators.ordinal import ordinal
 
 
 def season_of(game_date: Column) -> Column:
@@ -50,3 +51,27 @@ def season_standings(teams: DataFrame, games: DataFrame) -> DataFrame:
     ranked = rk.rank_teams(stats, partition_by=("season",))
     return ranked.select("season", "rank", "team_id", "wins", "losses", "points",
                          "score_differential")
+
+
+def team_form(teams: DataFrame, games: DataFrame, last: int = 10) -> DataFrame:
+    """Each team's record over its ``last`` most recent decided games.
+
+    Games are ordered by date, then id, newest first; a decided game has both
+    scores. Recent games are picked with a numbering that restarts per team
+    but is computed over range partitions, so a team holding a large share of
+    all games is spread over many tasks instead of one window.
+    """
+    sides = rk.game_sides(games, keep=("id", "game_date")).where(F.col("margin").isNotNull())
+    numbered = ordinal(sides, [F.col("game_date").desc(), F.col("id").desc()], "_recent",
+                       partition_by=("team_id",))
+    recent = numbered.where(F.col("_recent") <= last).groupBy("team_id").agg(
+        F.count(F.lit(1)).alias("games"),
+        F.count_if("won").alias("wins"),
+        F.count_if("lost").alias("losses"),
+        F.count_if(F.col("margin") == 0).alias("draws"),
+        F.sum("margin").alias("score_differential"))
+    return (teams.select(F.col("id").alias("team_id")).join(recent, "team_id", "left")
+            .select("team_id",
+                    *[F.coalesce(c, F.lit(0)).cast("int").alias(c)
+                      for c in ("games", "wins", "losses", "draws")],
+                    F.col("score_differential").cast("int").alias("score_differential")))

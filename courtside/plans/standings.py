@@ -319,3 +319,38 @@ SELECT season,
             score_differential DESC NULLS FIRST, team_id) AS BIGINT) AS rank,
        team_id, wins, losses, CAST(2 * wins + losses AS INTEGER) AS points, score_differential
 FROM stats"""
+
+
+def team_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's record over its ten most recent decided games."""
+    return seasons.team_form(*_teams_games(spark, data_dir), last=10)
+
+
+TEAM_FORM_SQL = """
+WITH sides AS (
+    SELECT id, game_date, home_team_id AS team_id,
+           CAST(home_team_score AS BIGINT) - away_team_score AS m,
+           coalesce(home_team_id = away_team_id, false) AS self_game
+    FROM games WHERE home_team_id IS NOT NULL
+    UNION ALL
+    SELECT id, game_date, away_team_id, CAST(away_team_score AS BIGINT) - home_team_score, false
+    FROM games
+    WHERE away_team_id IS NOT NULL AND away_team_id IS DISTINCT FROM home_team_id
+),
+recent AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY team_id ORDER BY game_date DESC, id DESC) AS k
+        FROM sides WHERE m IS NOT NULL) WHERE k <= 10
+),
+totals AS (
+    SELECT team_id, count(*) AS games,
+           count(*) FILTER (WHERE m > 0 OR (self_game AND m < 0)) AS wins,
+           count(*) FILTER (WHERE m < 0 OR (self_game AND m > 0)) AS losses,
+           count(*) FILTER (WHERE m = 0) AS draws, sum(m) AS d
+    FROM recent GROUP BY team_id
+)
+SELECT t.id AS team_id, CAST(coalesce(x.games, 0) AS INTEGER) AS games,
+       CAST(coalesce(x.wins, 0) AS INTEGER) AS wins,
+       CAST(coalesce(x.losses, 0) AS INTEGER) AS losses,
+       CAST(coalesce(x.draws, 0) AS INTEGER) AS draws, CAST(x.d AS INTEGER) AS score_differential
+FROM teams t LEFT JOIN totals x ON x.team_id = t.id"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql.types import (
-    BooleanType, DateType, IntegerType, LongType, StringType, StructField,
+    DateType, IntegerType, LongType, StringType, StructField,
     StructType, TimestampType,
 )
 
@@ -84,5 +84,5 @@ SCHEMAS: dict[str, StructType] = {
 __all__ = [
     "TEAMS", "GAMES", "RANKING", "GAME_FEED", "TEAM_FEED", "FEED_PAGES", "SUBMISSIONS",
     "LOOKUP_REQUESTS", "CURSORS", "TableSpec", "TEAMS_SPEC", "GAMES_SPEC", "RANKING_SPEC",
-    "SCHEMAS", "BooleanType",
+    "SCHEMAS",
 ]

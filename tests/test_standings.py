@@ -85,6 +85,7 @@ CASES = [
     ("ranking_changes", standings.ranking_changes, standings.RANKING_CHANGES_SQL, False),
     ("head_to_head", standings.head_to_head, standings.HEAD_TO_HEAD_SQL, False),
     ("season_standings", standings.season_standings, standings.SEASON_STANDINGS_SQL, False),
+    ("team_form", standings.team_form, standings.TEAM_FORM_SQL, False),
 ]
 
 
