@@ -22,7 +22,7 @@ from courtside.operators.quality import constraint_violations, orphans, team_ref
 from courtside.operators.ranking import power_ranking
 from courtside.operators.records import project_game_columns
 from courtside.operators.upsert import latest_by_key, upsert
-from courtside.plans.quality import stored_tables
+from courtside.plans.quality import ensure_tables, stored_tables
 from courtside.plans.standings import POWER_RANKING_SQL, report
 from courtside.schemas import GAMES, GAMES_SPEC, TEAMS, TEAMS_SPEC
 from courtside.sources import pages as pg
@@ -99,6 +99,7 @@ def _load_endpoint(store: TableStore, pages: DataFrame, endpoint: str, check,
     checkpointed; the table write, the quarantine, the cursor and the log
     all read that one result.
     """
+    ensure_tables(store, (endpoint, "cursors"))
     mine = pages.where(F.col("endpoint") == endpoint)
     records = pg.read_paged_json(mine, with_variant=True)
     checked = check(records).checkpoint(eager=True)
@@ -139,7 +140,11 @@ def load_game_pages(store: TableStore, pages: DataFrame) -> DataFrame:
 
 
 def refresh_ranking(store: TableStore) -> DataFrame:
-    """Recompute the ranking from the stored tables and store it by rank."""
+    """Recompute the ranking from the stored tables and store it by rank.
+
+    Missing tables are created empty with their declared schemas first.
+    """
+    ensure_tables(store, ("teams", "games", "ranking_snapshot"))
     fresh = power_ranking(store.read("teams"), store.read("games"))
     stored = store.read("ranking_snapshot")
     store.write("ranking_snapshot", upsert(stored, fresh.select(*stored.columns), "rank"))

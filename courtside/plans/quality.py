@@ -39,7 +39,8 @@ def find_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 def ensure_tables(store: TableStore, names: tuple[str, ...] = STORED_TABLES) -> DataFrame:
     """Create each missing table empty with its declared schema; report all.
 
-    Existing tables are never touched. Returns table_name, existed, rows.
+    Existing tables are never touched. Returns table_name, existed, rows
+    (lazily: the creation itself happens now).
     """
     spark = store.spark
     parts = []

@@ -65,3 +65,13 @@ def test_store_versions_and_replays(spark, tmp_path):
     assert store.write("t", spark.range(9), version=1) == 1
     assert store.read("t").count() == 5
     assert store.read_version("t", 0).count() == 3
+
+
+def test_refresh_creates_missing_ranking_table(spark, tmp_path):
+    from courtside.plans.ingest import refresh_ranking
+    store = TableStore(spark, str(tmp_path / "store"),
+                       seeds={"teams": f"{DATA}/teams.parquet", "games": f"{DATA}/games.parquet"},
+                       schemas={"teams": TEAMS, "games": GAMES})
+    ranking = refresh_ranking(store)
+    assert ranking.count() == spark.read.parquet(f"{DATA}/teams.parquet").count()
+    assert store.current_version("ranking_snapshot") == 1
