@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.operators.loading import RECORD_ORDER, check_game_records
-from courtside.schemas import FEED_PAGES, GAMES
+from courtside.schemas import CURSORS, FEED_PAGES, GAMES
 from courtside.session import scratch_path
 from courtside.sources import pages as pg
 from courtside.sources.store import TableStore
@@ -44,10 +44,12 @@ def apply_pages_batch(store: TableStore, batch: DataFrame, batch_id: int,
     """Hold new pages, load the fetches they complete, keep the rest pending.
 
     The batch's candidate pages and its checked records are each
-    checkpointed once and reused by every write of the batch; the games
-    table is written last and marks the batch as committed.
+    checkpointed once and reused by every write of the batch. The games
+    table and then the games cursor are written last; the cursor's version
+    marks the batch as committed, and every write is skipped when its
+    version already exists, so a replay after a partial failure completes it.
     """
-    if store.has_version("games", batch_id + 1):
+    if store.has_version("cursors", batch_id + 1):
         return
     loaded = state_at(store, "loaded_fetches", batch_id, base["loaded_fetches"])
     landed = (batch.where(F.col("endpoint") == "games").select(*PAGE_COLUMNS)
@@ -73,14 +75,26 @@ def apply_pages_batch(store: TableStore, batch: DataFrame, batch_id: int,
     state = state_at(store, "games", batch_id, base["games"])
     store.write("games", merge_newer(state, checked.where("valid"), "id", GAMES.fieldNames(),
                                      ORDER), batch_id + 1)
+    # The cursor moves after the games write; it is the batch's last write.
+    newest = checked.agg(F.max("record_time").alias("t")).first()["t"]
+    cursors = state_at(store, "cursors", batch_id, base["cursors"])
+    held = cursors.where(F.col("endpoint") == "games").agg(
+        F.max("last_timestamp").alias("c")).first()["c"]
+    value = held if newest is None else (newest if held is None else max(held, newest))
+    store.write("cursors", cursors.where(F.col("endpoint") != "games").unionByName(
+        store.spark.createDataFrame([("games", value)], CURSORS)), batch_id + 1)
 
 
 def stream_pages_into(store: TableStore, stream: DataFrame, games: DataFrame,
-                      teams: DataFrame, checkpoint: str) -> DataFrame:
+                      teams: DataFrame, checkpoint: str,
+                      cursors: DataFrame | None = None) -> DataFrame:
+    """Load game pages from ``stream`` into the store's games; returns the
+    games table after the stream has drained."""
     spark = games.sparkSession
     base = {"games": initial_state(games, ORDER, ORDER_TYPE),
             "pending_pages": spark.createDataFrame([], FEED_PAGES),
-            "loaded_fetches": spark.createDataFrame([], "fetch_id bigint")}
+            "loaded_fetches": spark.createDataFrame([], "fetch_id bigint"),
+            "cursors": cursors if cursors is not None else spark.createDataFrame([], CURSORS)}
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         apply_pages_batch(store, batch, batch_id, teams, base)
@@ -102,4 +116,5 @@ def stream_game_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     store = TableStore(spark, f"{root}/tables")
     stream = read_pages_stream(spark, f"{data_dir.rstrip('/')}/feed_pages*.parquet")
     return stream_pages_into(store, stream, read_table(spark, data_dir, "games"),
-                             read_table(spark, data_dir, "teams"), f"{root}/checkpoint")
+                             read_table(spark, data_dir, "teams"), f"{root}/checkpoint",
+                             cursors=read_table(spark, data_dir, "cursors"))

@@ -112,6 +112,8 @@ def test_page_stream_equals_batch_load(spark, tmp_path, parts, shuffle):
         "cursors": f"{DATA}/cursors.parquet"})
     want = ingest.load_game_pages(batch_store, pages.join(complete, "fetch_id", "left_semi"))
     assert rows(got) == rows(want)
+    # Every batch ends by moving the games cursor after its games write.
+    assert store.current_version("cursors") == store.current_version("games") == parts
 
 
 @pytest.mark.parametrize("name", ["STREAM_TEAM_FEED", "STREAM_GAME_FEED", "STREAM_RANKING_REFRESH"])
