@@ -29,6 +29,7 @@ from courtside.operators.graph import components
 from courtside.operators.laplacian import solve_laplacian
 from courtside.operators.ordinal import ordinal
 from courtside.session import scratch_path
+from courtside.sources.store import remove_tree
 
 ELO_START, ELO_K, ELO_SCALE = 1500.0, 20.0, 400.0
 # Games per Elo chunk: bounds the rows one replay task holds.
@@ -211,4 +212,6 @@ def elo_ratings(teams: DataFrame, games: DataFrame, chunk: int = ELO_CHUNK) -> D
                    .applyInPandas(replay, "team_id long, rating double, games long"))
         state = (state.join(updated.select("team_id"), "team_id", "left_anti")
                  .unionByName(updated).checkpoint(eager=True))
+    # The ratings are checkpointed; the chunk table this run wrote can go.
+    remove_tree(spark, chunked)
     return state

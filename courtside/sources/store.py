@@ -24,6 +24,13 @@ def _fs_and_path(spark: SparkSession, path: str):
     return fs, jpath, jvm
 
 
+def remove_tree(spark: SparkSession, path: str) -> None:
+    """Delete a folder a job created earlier in the same run (never an input)."""
+    fs, jpath, _ = _fs_and_path(spark, path)
+    if fs.exists(jpath):
+        fs.delete(jpath, True)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, jpath, _ = _fs_and_path(spark, path)
     return bool(fs.exists(jpath))
