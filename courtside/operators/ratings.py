@@ -197,7 +197,7 @@ def elo_ratings(teams: DataFrame, games: DataFrame, chunk: int = ELO_CHUNK) -> D
         .withColumn("_chunk", F.floor((F.col("_n") - 1) / chunk).cast("long"))
     chunked = scratch_path(spark, "elo-chunks")
     numbered.write.partitionBy("_chunk").parquet(chunked)
-    numbered = spark.read.parquet(chunked)
+    numbered = spark.read.schema(numbered.schema).parquet(chunked)
     state = (teams.select(F.col("id").alias("team_id")).distinct()
              .select("team_id", F.lit(ELO_START).alias("rating"), F.lit(0).cast("long")
                      .alias("games")).checkpoint(eager=True))

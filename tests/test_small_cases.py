@@ -166,3 +166,25 @@ def test_cursor_row_for_endpoint_without_records(spark):
     got = {r.endpoint: r.last_timestamp for r in pg.next_cursor(
         pg.read_paged_json(pages), cursors, endpoints=pages.select("endpoint")).collect()}
     assert got == {"games": None, "teams": None}
+
+
+def test_empty_and_null_inputs(spark):
+    from courtside.operators import lookup
+    from courtside.operators.graph import league_components
+    from courtside.operators.ratings import elo_ratings, massey_ratings
+    from courtside.operators.seasons import team_form
+    from courtside.schemas import GAMES
+    teams, games = league(spark)
+    no_teams = spark.createDataFrame([], TEAMS)
+    no_games = spark.createDataFrame([], GAMES)
+    null_games = spark.createDataFrame([(1, dt.date(2025, 1, 1), None, None, None, None)], GAMES)
+    assert power_ranking(no_teams, games).count() == 0
+    ranked = power_ranking(teams, no_games).orderBy("rank").collect()
+    assert [r.team_id for r in ranked] == list(range(1, 9))
+    assert all(r.score_differential is None for r in ranked)
+    assert power_ranking(teams, null_games).count() == 8
+    assert lookup.paginate(no_games).count() == 0
+    assert team_form(teams, no_games).where("games = 0").count() == 8
+    assert {r.size for r in league_components(teams, no_games).collect()} == {1}
+    assert {r.rating for r in massey_ratings(teams, null_games).collect()} == {0.0}
+    assert {(r.rating, r.games) for r in elo_ratings(teams, no_games).collect()} == {(1500.0, 0)}
