@@ -81,11 +81,11 @@ def _store_cursor(store: TableStore, endpoint: str, newest) -> None:
         spark.createDataFrame([(endpoint, value)], stored.schema)))
 
 
-def _quarantine(checked: DataFrame, pages: DataFrame) -> DataFrame:
+def _quarantine(checked: DataFrame, pages: DataFrame, flags: DataFrame) -> DataFrame:
     """Rejected records and pages that load nothing, each with its reasons."""
     records = checked.where(~F.col("valid")).select(
         "fetch_id", "page", "position", "record", "reasons")
-    bad_pages = pg.quarantined_pages(pages).select(
+    bad_pages = pg.quarantined_pages(pages, flags=flags).select(
         "fetch_id", "page", F.lit(None).cast("int").alias("position"),
         F.lit(None).cast("string").alias("record"), F.array("reason").alias("reasons"))
     return records.unionByName(bad_pages)
@@ -95,17 +95,18 @@ def _load_endpoint(store: TableStore, pages: DataFrame, endpoint: str, check,
                    columns: list[str], checks) -> DataFrame:
     """Shared load steps for one endpoint.
 
-    Records are parsed and checked once, and the checked records are
-    checkpointed; the table write, the quarantine, the cursor and the log
-    all read that one result.
+    Page flags (one row per page, no bodies) and the checked records are each
+    computed once and checkpointed; the table write, the quarantine, the
+    cursor and the log all read those results.
     """
     ensure_tables(store, (endpoint, "cursors"))
     mine = pages.where(F.col("endpoint") == endpoint)
-    records = pg.read_paged_json(mine, with_variant=True)
+    flags = pg.page_flags(mine).checkpoint(eager=True)
+    records = pg.read_paged_json(mine, with_variant=True, flags=flags)
     checked = check(records).checkpoint(eager=True)
     store.write(endpoint, upsert_checked(checked, store.read(endpoint), columns))
     table = store.read(endpoint)
-    store.write(f"{endpoint}_quarantine", _quarantine(checked, mine))
+    store.write(f"{endpoint}_quarantine", _quarantine(checked, mine, flags))
     store.write(f"{endpoint}_checks", checks(table))
     summary = checked.agg(F.count(F.lit(1)).alias("n"), F.max("record_time").alias("t"),
                           F.count_distinct("fetch_id").alias("f")).first()
