@@ -8,6 +8,7 @@ shared storage, so it is read from the session and never invented here.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,8 +39,9 @@ def build_session(master: str | None = None, app_name: str = "courtside",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder, registered with the SparkContext.
 
-    Reads ``spark.checkpoint.dir`` from the session. Raises when it is unset:
-    a job must not fall back to a machine-local folder.
+    Reads ``spark.checkpoint.dir`` from the session. On a cluster it must be
+    set (to shared storage) and this raises otherwise; a local-mode session
+    without one gets a private temporary folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -51,11 +53,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if current is None and sc.master.startswith("local"):
         # A single-machine session may keep its scratch data locally.
-        import tempfile
-        local = tempfile.mkdtemp(prefix="courtside-")
-        spark.conf.set("spark.checkpoint.dir", local)
-        sc.setCheckpointDir(local)
-        return local
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="courtside-"))
+        current = sc.getCheckpointDir()
     if current is None:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "
