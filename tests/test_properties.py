@@ -64,3 +64,24 @@ def test_ranking_plan_shape(spark, sf001):
                 "ArrowEvalPython"):
         assert bad not in plan
     assert plan.count("games.parquet") == 1
+
+
+def test_numbering_per_group_with_a_hot_group(spark):
+    from pyspark.sql import functions as F
+
+    from courtside.operators.ordinal import ordinal
+    rows = [(1, i) for i in range(5000)] + [(g, i) for g in range(2, 40) for i in range(7)]
+    df = spark.createDataFrame(rows, "grp long, v long")
+    spark.conf.set("spark.sql.shuffle.partitions", "13")
+    try:
+        got = ordinal(df, [F.col("v").desc()], "n", partition_by=("grp",)).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    by_group = {}
+    for r in got:
+        by_group.setdefault(r.grp, []).append((r.n, r.v))
+    for grp, pairs in by_group.items():
+        pairs.sort()
+        assert [n for n, _ in pairs] == list(range(1, len(pairs) + 1))
+        assert [v for _, v in pairs] == sorted((v for _, v in pairs), reverse=True)
+    assert len(by_group[1]) == 5000
