@@ -41,20 +41,21 @@ def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     # shuffle of the edges.
     both = both.repartition("b").checkpoint(eager=True)
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
+    # Labels only ever decrease, so an unchanged sum means no label changed.
+    total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)")).alias("s")).first()["s"]
     for _ in range(MAX_ROUNDS):
         offered = (both.join(labels.withColumnRenamed("node", "a"), "a")
                    .select(F.col("b").alias("node"), "label"))
         hooked = (labels.unionByName(offered).groupBy("node")
                   .agg(F.min("label").alias("label")))
         parent = hooked.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        nxt = (hooked.join(parent, "label", "left")
-               .select("node", F.least("label", F.coalesce("grand", "label")).alias("label"))
-               .checkpoint(eager=True))
-        changed = (nxt.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = nxt
-        if changed == 0:
+        labels = (hooked.join(parent, "label", "left")
+                  .select("node", F.least("label", F.coalesce("grand", "label")).alias("label"))
+                  .checkpoint(eager=True))
+        now = labels.agg(F.sum(F.col("label").cast("decimal(38,0)")).alias("s")).first()["s"]
+        if now == total:
             break
+        total = now
     return labels
 
 
