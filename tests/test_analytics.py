@@ -232,3 +232,70 @@ def test_published_pages_round_trip(spark, folder):
     assert all(set(json.loads(p.body)[0]) == {"id", "game_date", "home_team_id", "away_team_id",
                                              "home_team_score", "away_team_score"}
                for p in pages if p.n_records)
+
+
+def test_score_forecast_beats_league_average_on_held_out_games(spark, sf01):
+    """Hide the scores of every tenth decided game, forecast them from the rest,
+    and compare with forecasting the league's average home and away scores."""
+    from pyspark.sql import functions as F
+
+    from courtside.operators.forecast import score_forecast
+    teams = spark.read.parquet(f"{sf01}/teams.parquet")
+    games = spark.read.parquet(f"{sf01}/games.parquet")
+    decided = F.col("home_team_score").isNotNull() & F.col("away_team_score").isNotNull()
+    held = (F.col("id") % 10 == 0) & decided
+    hidden = (games.withColumn("_held", held)
+              .withColumn("home_team_score", F.when(F.col("_held"), None)
+                          .otherwise(F.col("home_team_score")))
+              .withColumn("away_team_score", F.when(F.col("_held"), None)
+                          .otherwise(F.col("away_team_score")))
+              .drop("_held"))
+    truth = {r.id: (r.home_team_score, r.away_team_score)
+             for r in games.where(held).collect()}
+    forecast = {r.id: (r.home_score_forecast, r.away_score_forecast)
+                for r in score_forecast(teams, hidden).collect() if r.id in truth}
+    # Held games between two known, different teams all get a forecast.
+    assert len(forecast) > 0.9 * len(truth)
+    train = hidden.where(decided).agg(F.avg("home_team_score").alias("h"),
+                                      F.avg("away_team_score").alias("a")).first()
+    model_err = sum(abs(f[0] - truth[i][0]) + abs(f[1] - truth[i][1])
+                    for i, f in forecast.items())
+    base_err = sum(abs(train["h"] - truth[i][0]) + abs(train["a"] - truth[i][1])
+                   for i in forecast)
+    # This data carries little team effect; shrinkage keeps the forecast at
+    # the league average's accuracy.
+    assert model_err <= base_err * 1.01
+
+
+def test_score_forecast_finds_planted_team_strengths(spark):
+    """A made-up league where teams differ in attack and defence: the forecast
+    of held-out games must clearly beat the league average."""
+    import datetime as dt
+    import random
+
+    from courtside.operators.forecast import score_forecast
+    from courtside.schemas import GAMES, TEAMS
+    rng = random.Random(9)
+    attack = {t: rng.uniform(-12, 12) for t in range(1, 21)}
+    defence = {t: rng.uniform(-12, 12) for t in range(1, 21)}
+    teams = spark.createDataFrame([(t, "T", "C", None) for t in attack], TEAMS)
+    rows, truth = [], {}
+    for g in range(1, 3001):
+        h, a = rng.sample(list(attack), 2)
+        hs = int(round(104 + attack[h] + defence[a] + rng.gauss(0, 6)))
+        aw = int(round(100 + attack[a] + defence[h] + rng.gauss(0, 6)))
+        if g % 10 == 0:
+            truth[g] = (hs, aw)
+            rows.append((g, dt.date(2025, 1, 1), h, a, None, None))
+        else:
+            rows.append((g, dt.date(2025, 1, 1), h, a, hs, aw))
+    forecast = {r.id: (r.home_score_forecast, r.away_score_forecast)
+                for r in score_forecast(teams, spark.createDataFrame(rows, GAMES)).collect()}
+    assert set(forecast) == set(truth)
+    played = [r for r in rows if r[4] is not None]
+    lh = sum(r[4] for r in played) / len(played)
+    la = sum(r[5] for r in played) / len(played)
+    model_err = sum(abs(f[0] - truth[i][0]) + abs(f[1] - truth[i][1])
+                    for i, f in forecast.items())
+    base_err = sum(abs(lh - truth[i][0]) + abs(la - truth[i][1]) for i in truth)
+    assert model_err < 0.8 * base_err
