@@ -85,3 +85,15 @@ def test_numbering_per_group_with_a_hot_group(spark):
         assert [n for n, _ in pairs] == list(range(1, len(pairs) + 1))
         assert [v for _, v in pairs] == sorted((v for _, v in pairs), reverse=True)
     assert len(by_group[1]) == 5000
+
+
+def test_filters_reach_the_parquet_scan(spark, sf001):
+    from courtside.plans import feeds, standings
+    from courtside.sources.tables import read_table
+    from pyspark.sql import functions as F
+    since = feeds.rows_since(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [Or(IsNull(timestamp),GreaterThanOrEqual(timestamp" in since
+    games = read_table(spark, sf001, "games").where(
+        F.col("game_date") <= F.lit(standings.AS_OF_DATE))
+    plan = games._jdf.queryExecution().executedPlan().toString()
+    assert "LessThanOrEqual(game_date,2025-06-30)" in plan
