@@ -43,12 +43,3 @@ def sf001() -> str:
 def sf01() -> str:
     return os.path.join(data_root(), "sf0.01")
 
-
-@pytest.fixture(scope="session")
-def odd_dir() -> str:
-    return os.path.join(data_root(), "odd")
-
-
-@pytest.fixture()
-def scratch_dir(tmp_path) -> str:
-    return str(tmp_path)
