@@ -1,22 +1,21 @@
-"""Connected leagues: teams joined through games played between them.
+"""Connected components, and the leagues that games between teams form.
 
-Labels start at each team's own id and repeatedly take the smallest label
-among neighbours (hooking), then the label of their label (shortcutting),
-until nothing changes. Shortcutting halves label chains each round, so the
-rounds grow with the logarithm of the league diameter rather than with it.
-Each round is a join and a partial aggregate; labels are checkpointed every
-round to keep the lineage short.
+Labels start at each node's own id. Every round a node takes the smallest label
+among its neighbours, the node it pointed to before hears of that label too, and
+each node then takes the label of its label. Rounds go on until nothing changes;
+because whole trees of labels join, long chains take few of them. Each round is
+a few joins and partial aggregates, checkpointed to keep the lineage short.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtside.session import checkpoint_root
 
-MAX_ROUNDS = 200
-
 
 def team_edges(teams: DataFrame, games: DataFrame) -> DataFrame:
     """Distinct undirected edges (a < b) between two known, different teams."""
@@ -42,23 +41,26 @@ def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     both = both.repartition("b").checkpoint(eager=True)
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
     # Labels only ever decrease, so an unchanged sum means no label changed.
-    total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)")).alias("s")).first()["s"]
-    for _ in range(MAX_ROUNDS):
+    total, before = _label_sum(labels), None
+    while total != before:
         offered = (both.join(labels.withColumnRenamed("node", "a"), "a")
-                   .select(F.col("b").alias("node"), "label"))
-        hooked = (labels.unionByName(offered).groupBy("node")
-                  .agg(F.min("label").alias("label")))
+                   .select(F.col("b").alias("node"), F.lit(None).cast("long").alias("old"), "label"))
+        best = (labels.select("node", F.col("label").alias("old"), "label").unionByName(offered)
+                .groupBy("node").agg(F.max("old").alias("old"), F.min("label").alias("label")))
+        hooked = (best.select(F.explode(F.array("node", "old")).alias("node"), "label")
+                  .groupBy("node").agg(F.min("label").alias("label")))
         parent = hooked.select(F.col("node").alias("label"), F.col("label").alias("grand"))
         labels = (hooked.join(parent, "label", "left")
                   .select("node", F.least("label", F.coalesce("grand", "label")).alias("label"))
                   .checkpoint(eager=True))
-        now = labels.agg(F.sum(F.col("label").cast("decimal(38,0)")).alias("s")).first()["s"]
-        if now == total:
-            break
-        total = now
+        total, before = _label_sum(labels), total
     return labels
 
 
+def _label_sum(labels: DataFrame) -> Decimal | None:
+    return labels.agg(F.sum(F.col("label").cast("decimal(38,0)")).alias("s")).first()["s"]
+
+
 def league_components(teams: DataFrame, games: DataFrame) -> DataFrame:
     """Per team: component_id (smallest team id in its league) and size."""
     nodes = teams.select(F.col("id").alias("node")).distinct()
