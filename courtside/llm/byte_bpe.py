@@ -21,7 +21,7 @@ from courtside.llm.pieces import PieceEncoder
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 #: Words are merged together over so many bytes of text.
-BATCH_BYTES = 24_000_000
+BATCH_BYTES = 16_000_000
 
 
 class ByteBpe:

@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from courtside.session import scratch_path
 
 #: Bytes of text that a text function gets at once.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 
 
 def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:

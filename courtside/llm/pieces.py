@@ -16,7 +16,7 @@ import numpy as np
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
 #: A worker forgets its pieces once they hold so many characters.
-MOST_CHARACTERS = 8_000_000
+MOST_CHARACTERS = 4_000_000
 
 
 class _Numbers(dict):
