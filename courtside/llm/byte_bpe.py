@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from courtside.llm.frames import text_function
+from courtside.llm.frames import stored, text_function
 from courtside.llm.merge_replay import MergeReplay, read_ranks
 from courtside.llm.pieces import PieceEncoder
 
@@ -21,7 +21,7 @@ from courtside.llm.pieces import PieceEncoder
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 #: Words are merged together over so many bytes of text.
-BATCH_BYTES = 16_000_000
+BATCH_BYTES = 8_000_000
 
 
 class ByteBpe:
@@ -95,7 +95,8 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the number of tokens and digests of its ids and of the text decoded from them."""
     vocabulary = load_vocabulary()
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    done = decode_ids(encode_texts(docs, vocabulary).select("doc_id", "token_ids"), vocabulary)
+    encoded = stored(encode_texts(docs, vocabulary).select("doc_id", "token_ids"), "token-ids")
+    done = decode_ids(encoded, vocabulary)
     return done.select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
