@@ -1,8 +1,9 @@
 """Encodes texts piece by piece, so that a repeated piece is encoded once.
 
 Byte-level BPE tokenizers never join a character to white space that follows
-it. A text can therefore be cut in front of every run of white space, and the
-ids of the pieces, one after another, are the ids of the text.
+it, nor the last letter of a word to a sign or digit. A text can therefore be
+cut at these places, and the ids of the pieces, one after another, are the ids
+of the text.
 """
 
 from __future__ import annotations
@@ -14,9 +15,12 @@ import numpy as np
 
 #: Unicode's white space; unlike Python's, it leaves out the separators 1C to 1F.
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-PIECE = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
+LATIN = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff"
+PIECE = re.compile(f"[{WHITE_SPACE}]*[{LATIN}]++(?![^\\x00-\\x7f])|[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
 #: A worker forgets its pieces once they hold so many characters.
-MOST_CHARACTERS = 4_000_000
+MOST_CHARACTERS = 6_000_000
+#: New pieces are encoded in lists of about so many characters.
+AT_ONCE = 1_000_000
 
 
 class _Numbers(dict):
@@ -49,9 +53,12 @@ class PieceEncoder:
         found = [np.array(list(map(find, PIECE.findall(t))) if t else [], np.int32) for t in texts]
         if len(self.numbers) > known:
             new = list(self.numbers)[known:]
-            ids, sizes = self.encode_pieces(new)
-            self.characters += sum(map(len, new))
-            self.ids, self.sizes = np.concatenate((self.ids, ids)), np.concatenate((self.sizes, sizes))
+            lengths = np.cumsum([len(p) for p in new])
+            self.characters += int(lengths[-1])
+            cuts = [0, *(np.flatnonzero(np.diff(lengths // AT_ONCE)) + 1).tolist(), len(new)]
+            done = [self.encode_pieces(new[low:high]) for low, high in zip(cuts, cuts[1:])]
+            self.ids = np.concatenate([self.ids, *(ids for ids, _ in done)])
+            self.sizes = np.concatenate([self.sizes, *(sizes for _, sizes in done)])
         starts = np.cumsum(self.sizes) - self.sizes
         ids, counts = [], []
         for pieces in found:

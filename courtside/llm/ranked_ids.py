@@ -19,18 +19,18 @@ _HEAD = struct.Struct("<QQQ")
 
 def encode_ids(ids: np.ndarray) -> bytes:
     """One block of ids."""
-    distinct, place, counts = np.unique(ids.astype(np.uint32), return_inverse=True, return_counts=True)
-    order = np.argsort(-counts, kind="stable")
-    rank = np.empty(len(order), np.uint32)
-    rank[order] = np.arange(len(order), dtype=np.uint32)
-    ranks = rank[place]
+    counts = np.bincount(ids)  # as long as the vocabulary at most
+    by_rank = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
+    rank = np.zeros(len(counts), np.uint32)
+    rank[by_rank] = np.arange(len(by_rank), dtype=np.uint32)
+    ranks = rank[ids]
     lengths = 1 + (ranks > 0xFF).astype(np.int64) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
     codes = np.zeros(-(-len(ids) // 4) * 4, np.uint8)
     codes[: len(ids)] = lengths - 1
     control = (codes.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(1, dtype=np.uint8)
     raw = ranks.astype("<u4").view(np.uint8).reshape(-1, 4)
     data = raw[np.arange(4) < lengths[:, None]]
-    return b"".join((_HEAD.pack(len(ids), len(order), len(data)), distinct[order].astype("<u4").tobytes(), control.tobytes(), data.tobytes()))
+    return b"".join((_HEAD.pack(len(ids), len(by_rank), len(data)), by_rank.astype("<u4").tobytes(), control.tobytes(), data.tobytes()))
 
 
 def decode_ids(block: bytes) -> np.ndarray:

@@ -6,6 +6,7 @@ import os
 import struct
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -23,7 +24,7 @@ from courtside.session import scratch_path
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = 0
 #: Text of one block; blocks are written, found and decoded one by one.
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 8_000_000
 
 BLOCKS = "file int, path string, offset long, size long, n_docs long, n_ids long"
 TOKENS = "doc_id long, start long, ids binary"
@@ -46,12 +47,8 @@ class LibraryTokenizer:
         tokenizer.encode_special_tokens = True
 
         def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-            ids, sizes = [], []
-            for low in range(0, len(pieces), 20_000):
-                own = [e.ids for e in tokenizer.encode_batch_fast(pieces[low : low + 20_000], add_special_tokens=False)]
-                sizes += map(len, own)
-                ids.append(np.array([i for one in own for i in one], np.uint32))
-            return np.concatenate(ids), np.array(sizes, np.int64)
+            own = [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+            return np.fromiter(chain.from_iterable(own), np.uint32), np.array([len(i) for i in own], np.int64)
 
         return PieceEncoder(encode)
 
