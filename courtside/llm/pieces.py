@@ -37,8 +37,8 @@ class PieceEncoder:
     The function returns all ids in one array and the number of ids per piece.
     """
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
-        self.encode_pieces = encode
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], most_characters: int = MOST_CHARACTERS):
+        self.encode_pieces, self.most_characters = encode, most_characters
         self.forget()
 
     def forget(self) -> None:
@@ -47,7 +47,7 @@ class PieceEncoder:
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in one array, and the number of ids per text; null is empty."""
-        if self.characters > MOST_CHARACTERS:
+        if self.characters > self.most_characters:
             self.forget()
         known, find = len(self.numbers), self.numbers.__getitem__
         found = [np.array(list(map(find, PIECE.findall(t))) if t else [], np.int32) for t in texts]

@@ -50,7 +50,7 @@ class LibraryTokenizer:
             own = [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
             return np.fromiter(chain.from_iterable(own), np.uint32), np.array([len(i) for i in own], np.int64)
 
-        return PieceEncoder(encode)
+        return PieceEncoder(encode, most_characters=12_000_000)  # new pieces are what takes the time here
 
 
 def load_tokenizer(folder: str | None = None, name: str = VOCABULARY) -> LibraryTokenizer:
