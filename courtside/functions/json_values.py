@@ -21,13 +21,36 @@ _INT_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 # A calendar date written exactly as YYYY-MM-DD.
 _DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 # An ISO-8601 date-time that carries a UTC offset (Z or +hh:mm).
+# The basic form without dashes and colons is put into this form first.
 _INSTANT_TEXT = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}"
                  r"(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)$")
 
 
+# Stands behind a text to show that a parser got to its end.
+_END = "end of the text"
+
+
+def whole(text: Column | str) -> Column:
+    """The text of a JSON value that makes up all of ``text``; NULL for anything else.
+
+    Spark's parsers stop after the first value. Here the text is read as the
+    first element of an array whose second one marks the end, so text after the
+    value, a bracket too many or single quotes make it NULL. Repeated keys are
+    allowed.
+    """
+    wrapped = F.concat(F.lit("["), _col(text), F.lit(f',"{_END}"]'))
+    parts = F.from_json(wrapped, "array<string>", {"allowSingleQuotes": "false"})
+    complete = F.filter(F.array(parts), lambda p: (F.size(p) == 2) & (F.get(p, F.lit(1)) == _END))
+    return F.get(F.get(complete, F.lit(0)), F.lit(0))
+
+
 def parse(text: Column | str) -> Column:
-    """JSON text to VARIANT; NULL when the text is not valid JSON."""
-    return F.try_parse_json(_col(text))
+    """JSON text to VARIANT; NULL when the text is not one valid JSON value.
+
+    A repeated key keeps its last value where the session allows repeated keys
+    (``spark.sql.variant.allowDuplicateKeys``, set by ``build_session``).
+    """
+    return F.try_parse_json(whole(text))
 
 
 def _col(c: Column | str) -> Column:
@@ -95,6 +118,8 @@ def as_date(value: Column, t: Column | None = None) -> Column:
 
 def as_instant(value: Column, t: Column | None = None) -> Column:
     """A JSON string holding an ISO-8601 date-time with a UTC offset, as TIMESTAMP."""
-    text = as_text(value, t)
-    return F.when(text.rlike(_INSTANT_TEXT), text.try_cast("timestamp"))
+    text = F.regexp_replace(as_text(value, t), r"^(\d{4})(\d{2})(\d{2})T(\d{2})(\d{2})", "$1-$2-$3T$4:$5")
+    text = F.regexp_replace(text, r"(T\d{2}:\d{2})(\d{2})", "$1:$2")
+    timed = F.regexp_replace(text, r"([T ]\d{2}:\d{2})(Z|[+-])", "$1:00$2")
+    return F.when(text.rlike(_INSTANT_TEXT), timed.try_cast("timestamp"))
 
