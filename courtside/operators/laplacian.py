@@ -29,16 +29,16 @@ from courtside.session import checkpoint_root
 
 log = logging.getLogger("courtside.laplacian")
 
-MAX_ITERATIONS = 1000
 RELATIVE_TOLERANCE = 1e-12
 
 
 def solve_laplacian(edges: DataFrame, rhs: DataFrame,
-                    tolerance: float = RELATIVE_TOLERANCE,
-                    max_iterations: int = MAX_ITERATIONS) -> DataFrame:
+                    tolerance: float = RELATIVE_TOLERANCE) -> DataFrame:
     """``edges``: (a, b, w) undirected, each pair once; ``rhs``: (node, b).
 
-    Returns (node, x) for every node with an edge.
+    Returns (node, x) for every node with an edge. Iterates until the residual
+    meets the tolerance. Exact arithmetic needs an iteration per node at most;
+    if ten times as many do not suffice, it raises.
     """
     checkpoint_root(edges.sparkSession)
     both = (edges.select(F.col("a").alias("node"), F.col("b").alias("nbr"), "w")
@@ -52,11 +52,12 @@ def solve_laplacian(edges: DataFrame, rhs: DataFrame,
              .withColumn("p", F.col("b") / F.col("d"))
              .checkpoint(eager=True))
     sums = state.agg(F.sum(F.col("r") * F.col("r") / F.col("d")).alias("rz"),
-                     F.sum(F.col("b") * F.col("b")).alias("bb")).first()
+                     F.sum(F.col("b") * F.col("b")).alias("bb"),
+                     F.count(F.lit(1)).alias("nodes")).first()
     rz, bb = sums["rz"] or 0.0, sums["bb"] or 0.0
     if bb == 0.0:
         return state.select("node", "x")
-    for _iteration in range(max_iterations):
+    for _iteration in range(10 * sums["nodes"] + 100):
         neighbours = (both.join(state.select(F.col("node").alias("nbr"), "p"), "nbr")
                       .groupBy("node").agg(F.sum(F.col("w") * F.col("p")).alias("wp")))
         with_ap = (state.join(neighbours, "node", "left")
@@ -83,4 +84,6 @@ def solve_laplacian(edges: DataFrame, rhs: DataFrame,
         beta = rz_next / rz
         rz = rz_next
         state = moved.withColumn("p", F.col("r") / F.col("d") + F.lit(beta) * F.col("p"))
+    else:
+        raise RuntimeError("the solver did not reach its tolerance")
     return state.select("node", "x")

@@ -110,7 +110,9 @@ def team_games(teams: DataFrame, games: DataFrame) -> DataFrame:
     game_cols = ("id", "game_date", "home_team_id", "away_team_id",
                  "home_team_score", "away_team_score")
     sides = game_sides(games, keep=game_cols).select("team_id", *game_cols)
-    return (teams.select(F.col("id").alias("team_id"), F.col("name").alias("team_name"))
-            .join(sides, "team_id", "left")
+    named = teams.select(F.col("id").alias("team_id"), F.col("name").alias("team_name"))
+    # An inner join lets Spark split a team with very many games over several tasks.
+    idle = named.join(sides.select("team_id").distinct(), "team_id", "left_anti")
+    return (named.join(sides, "team_id").unionByName(idle, allowMissingColumns=True)
             .select("team_id", "team_name", F.col("id").alias("game_id"), "game_date",
                     "home_team_id", "away_team_id", "home_team_score", "away_team_score"))

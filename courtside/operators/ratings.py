@@ -107,6 +107,10 @@ def massey_ratings(teams: DataFrame, games: DataFrame) -> DataFrame:
             .select("team_id", F.coalesce("rating", F.lit(0.0)).alias("rating")))
 
 
+# Far more than a fit needs; one that gets here is reported, not returned.
+MODEL_ITERATIONS = 2000
+
+
 def _home_win_fit(teams: DataFrame, games: DataFrame):
     """(model, index, size) of the regularised paired-comparison model."""
     used = rated_games(teams, games).where(F.col("home_team_score") != F.col("away_team_score"))
@@ -124,8 +128,10 @@ def _home_win_fit(teams: DataFrame, games: DataFrame):
         return None, index, size
     data = rows.withColumn("features", _difference_vector(max(size, 1))(F.col("hi"), F.col("ai")))
     model = LogisticRegression(fitIntercept=True, regParam=1.0 / total, elasticNetParam=0.0,
-                               standardization=False, maxIter=2000, tol=1e-12,
+                               standardization=False, maxIter=MODEL_ITERATIONS, tol=1e-12,
                                weightCol="w").fit(data)
+    if model.summary.totalIterations >= MODEL_ITERATIONS:
+        raise RuntimeError("the home-win model did not converge")
     return model, index, size
 
 

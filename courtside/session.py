@@ -8,7 +8,6 @@ shared storage, so it is read from the session and never invented here.
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,9 +39,8 @@ def build_session(master: str | None = None, app_name: str = "courtside",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder, registered with the SparkContext.
 
-    Reads ``spark.checkpoint.dir`` from the session. On a cluster it must be
-    set (to shared storage) and this raises otherwise; a local-mode session
-    without one gets a private temporary folder.
+    Reads ``spark.checkpoint.dir`` from the session; without it, a folder under
+    the session's warehouse serves.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -52,14 +50,11 @@ def checkpoint_root(spark: SparkSession) -> str:
         current = sc.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if current is None and sc.master.startswith("local"):
-        # A single-machine session may keep its scratch data locally.
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="courtside-"))
-        current = sc.getCheckpointDir()
     if current is None:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "(for example an object-store or HDFS folder) before running jobs")
+        # The warehouse is the other folder that all machines of a cluster share.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        sc.setCheckpointDir(f"{warehouse}/_checkpoints")
+        current = sc.getCheckpointDir()
     # SparkContext appends a random sub-folder; use its parent.
     return os.path.dirname(current.rstrip("/"))
 

@@ -108,7 +108,7 @@ def land_fetch(spark: SparkSession, endpoint: str, landing: str, fetch_id: int,
 
     Stops after the wave that lands the fetch's end page or a page that is
     not a JSON array (the fetch has then failed). ``max_pages``, when given,
-    bounds a runaway source.
+    bounds a runaway source: a fetch that has not ended by then raises.
     """
     register(spark)
     first, landed = 1, 0
@@ -132,9 +132,9 @@ def land_fetch(spark: SparkSession, endpoint: str, landing: str, fetch_id: int,
                            F.count_if(n.isNull() | (n < per_page)).alias("ends")).first()
         landed += summary["pages"]
         if summary["ends"] > 0 or summary["pages"] == 0:
-            break
+            return landed
         first = last + 1
-    return landed
+    raise RuntimeError(f"the fetch of {endpoint} had not ended after {max_pages} pages")
 
 
 def landed_pages(spark: SparkSession, landing: str) -> DataFrame:
@@ -171,9 +171,17 @@ def fetch_http(options: dict[str, str], endpoint: str, page: int, per_page: int,
 
 def fetch_from_files(options: dict[str, str], endpoint: str, page: int, per_page: int,
                      since: str | None) -> str:
-    """Captured responses: ``<root>/<endpoint>/<page>.json``; a missing page is ``[]``."""
-    path = os.path.join(options["root"], endpoint, f"{page}.json")
+    """Captured responses: ``<root>/<endpoint>/<page>.json``.
+
+    The page after the last one is ``[]``. A page missing before that raises, and
+    so does a missing folder, as on a machine that does not share it.
+    """
+    folder = os.path.join(options["root"], endpoint)
+    path = os.path.join(folder, f"{page}.json")
     if not os.path.exists(path):
+        held = [int(name[:-5]) for name in os.listdir(folder) if name[:-5].isdigit()]
+        if max(held, default=0) > page:
+            raise FileNotFoundError(path)
         return "[]"
     with open(path, encoding="utf-8") as handle:
         return handle.read()
