@@ -6,8 +6,6 @@ copies of one record.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,25 +28,25 @@ def repeated_deliveries(feed: DataFrame, feed_name: str) -> DataFrame:
 
 
 def prefix_max_before(rows: DataFrame, order: str, value: str, out: str,
-                      block: int = PREFIX_BLOCK) -> DataFrame:
+                      block: int = PREFIX_BLOCK, levels: int = 3) -> DataFrame:
     """Add ``out``: the greatest ``value`` over rows with a smaller ``order``.
 
-    ``order`` must be unique. Rows are cut into blocks of ``block`` order
-    values: a window inside each block gives the running maximum, and a
-    window over the per-block maxima (one row per block) carries the maximum
-    of all earlier blocks. No window ever holds more than one block.
+    ``order`` must be a unique integer. Rows are cut into blocks of ``block``
+    order values. A window inside each block gives the running maximum; the
+    maximum of all earlier blocks is found in the same way over the per-block
+    maxima, in blocks of blocks. With three levels of 65,536 every integer
+    up to 2^48 falls into one block at the top.
     """
-    with_block = rows.withColumn("_blk", F.floor(F.col(order) / block))
-    block_max = with_block.groupBy("_blk").agg(F.max(value).alias("_bmax"))
-    earlier = block_max.select(
-        "_blk", F.max("_bmax").over(
-            Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
-    inside = Window.partitionBy("_blk").orderBy(order).rowsBetween(
-        Window.unboundedPreceding, -1)
-    return (with_block.withColumn("_run", F.max(value).over(inside))
-            .join(earlier, "_blk")
-            .withColumn(out, F.greatest("_run", "_carry"))
-            .drop("_blk", "_run", "_carry"))
+    blk, top, run, carry = (f"_{name}{levels}" for name in ("blk", "top", "run", "carry"))
+    with_block = rows.withColumn(blk, F.floor(F.col(order) / block) if levels else F.lit(0))
+    inside = Window.partitionBy(blk).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    running = with_block.withColumn(run, F.max(value).over(inside))
+    if not levels:
+        return running.withColumnRenamed(run, out).drop(blk)
+    maxima = with_block.groupBy(blk).agg(F.max(value).alias(top))
+    earlier = prefix_max_before(maxima, blk, top, carry, block, levels - 1).select(blk, carry)
+    return (running.join(earlier, blk)
+            .withColumn(out, F.greatest(run, carry)).drop(blk, run, carry))
 
 
 def late_records(game_feed: DataFrame) -> DataFrame:
@@ -61,18 +59,30 @@ def late_records(game_feed: DataFrame) -> DataFrame:
                     lag.cast("double").alias("lag_seconds")))
 
 
-def cursor_value(cursors: DataFrame, endpoint: str) -> dt.datetime | None:
-    """The stored cursor of one endpoint, or None (absent row or NULL)."""
-    row = (cursors.where(F.col("endpoint") == endpoint)
-           .agg(F.max("last_timestamp").alias("c")).first())
-    return None if row is None else row["c"]
+def cursor_value(cursors: DataFrame, endpoint: str) -> int | None:
+    """The stored cursor of one endpoint in microseconds since 1970 UTC, or None
+    (absent row or NULL). A number, unlike a local time, names one instant in
+    any time zone."""
+    return (cursors.where(F.col("endpoint") == endpoint)
+            .agg(F.unix_micros(F.max("last_timestamp")).alias("c")).first()["c"])
+
+
+def advance_cursor(cursors: DataFrame, endpoint: str, newest: DataFrame) -> DataFrame:
+    """``cursors`` with one endpoint moved to the greatest time in the only column
+    of ``newest``, never back; other endpoints keep theirs."""
+    mine = cursors.where(F.col("endpoint") == endpoint).select("last_timestamp")
+    moved = (mine.union(newest).agg(F.max("last_timestamp").alias("last_timestamp"))
+             .select(F.lit(endpoint).alias("endpoint"), "last_timestamp"))
+    return cursors.where(F.col("endpoint") != endpoint).unionByName(moved)
 
 
-def rows_since(feed: DataFrame, since: dt.datetime | None) -> DataFrame:
-    """Feed rows changed at or after ``since``, and rows with no change time.
+def rows_since(feed: DataFrame, since: int | None) -> DataFrame:
+    """Feed rows changed at or after ``since`` (microseconds since 1970 UTC), and
+    rows with no change time.
 
     The cursor is a literal, so the comparison reaches the Parquet scan.
     """
     if since is None:
         return feed
-    return feed.where(F.col("timestamp").isNull() | (F.col("timestamp") >= F.lit(since)))
+    return feed.where(F.col("timestamp").isNull()
+                      | (F.col("timestamp") >= F.timestamp_micros(F.lit(since))))

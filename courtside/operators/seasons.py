@@ -7,11 +7,10 @@ with current ones.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.operators import ranking as rk
-from courtside.operators.ordinal import ordinal
 
 
 def season_of(game_date: Column) -> Column:
@@ -57,13 +56,13 @@ def team_form(teams: DataFrame, games: DataFrame, last: int = 10) -> DataFrame:
     """Each team's record over its ``last`` most recent decided games.
 
     Games are ordered by date, then id, newest first; a decided game has both
-    scores. Recent games are picked with a numbering that restarts per team
-    but is computed over range partitions, so a team holding a large share of
-    all games is spread over many tasks instead of one window.
+    scores. The row-number filter lets every task cut each team to ``last``
+    games before the shuffle, so a team holding a large share of all games
+    brings few rows to its window.
     """
     sides = rk.game_sides(games, keep=("id", "game_date")).where(F.col("margin").isNotNull())
-    numbered = ordinal(sides, [F.col("game_date").desc(), F.col("id").desc()], "_recent",
-                       partition_by=("team_id",))
+    newest_first = Window.partitionBy("team_id").orderBy(F.desc("game_date"), F.desc("id"))
+    numbered = sides.withColumn("_recent", F.row_number().over(newest_first))
     recent = numbered.where(F.col("_recent") <= last).groupBy("team_id").agg(
         F.count(F.lit(1)).alias("games"),
         F.count_if("won").alias("wins"),

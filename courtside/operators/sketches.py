@@ -1,8 +1,9 @@
 """Approximate summaries of games and feeds, built on mergeable aggregates.
 
-HyperLogLog++ (``approx_count_distinct``) and Greenwald-Khanna
-(``percentile_approx``) buffers merge on the map side, so a team with a
-third of all games still sends one small buffer per task through the shuffle.
+HyperLogLog (``hll_sketch_agg``) and Greenwald-Khanna (``percentile_approx``)
+buffers merge on the map side, so a team with a third of all games still sends
+one small buffer per task through the shuffle. The distinct-count sketch starts
+as a short list and grows with what it holds.
 """
 
 from __future__ import annotations
@@ -12,9 +13,9 @@ from pyspark.sql import functions as F
 
 from courtside.operators.ranking import game_sides
 
-# Relative standard deviation of the distinct-count sketch: 1 %, so the
-# 5 % error budget is five standard deviations.
-DISTINCT_RSD = 0.01
+# Binary logarithm of the distinct-count sketch's full size: a relative standard
+# deviation of 0.8 %, so an error budget of 5 % is six standard deviations.
+DISTINCT_LOG_SIZE = 14
 # Rank accuracy of the quantile sketch: rank error at most n / 10000.
 QUANTILE_ACCURACY = 10000
 
@@ -31,7 +32,7 @@ def opponent_sides(games: DataFrame) -> DataFrame:
 def approx_distinct_opponents(teams: DataFrame, games: DataFrame) -> DataFrame:
     """Per team, an estimate of its distinct opponents (0 when it has none)."""
     est = opponent_sides(games).groupBy("team_id").agg(
-        F.approx_count_distinct("opponent", DISTINCT_RSD).alias("estimate"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("opponent", DISTINCT_LOG_SIZE)).alias("estimate"))
     return (teams.select(F.col("id").alias("team_id")).join(est, "team_id", "left")
             .select("team_id", F.coalesce("estimate", F.lit(0)).cast("double").alias("estimate")))
 

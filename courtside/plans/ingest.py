@@ -70,17 +70,6 @@ def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return project_game_columns(pg.read_paged_json(pages, with_variant=True))
 
 
-def _store_cursor(store: TableStore, endpoint: str, newest) -> None:
-    """Move one endpoint's cursor forward to ``newest``; others keep theirs."""
-    stored = store.read("cursors")
-    mine = stored.where(F.col("endpoint") == endpoint).agg(
-        F.max("last_timestamp").alias("c")).first()["c"]
-    value = mine if newest is None else (newest if mine is None else max(mine, newest))
-    spark = store.spark
-    store.write("cursors", stored.where(F.col("endpoint") != endpoint).unionByName(
-        spark.createDataFrame([(endpoint, value)], stored.schema)))
-
-
 def _quarantine(checked: DataFrame, pages: DataFrame, flags: DataFrame) -> DataFrame:
     """Rejected records and pages that load nothing, each with its reasons."""
     records = checked.where(~F.col("valid")).select(
@@ -108,9 +97,10 @@ def _load_endpoint(store: TableStore, pages: DataFrame, endpoint: str, check,
     table = store.read(endpoint)
     store.write(f"{endpoint}_quarantine", _quarantine(checked, mine, flags))
     store.write(f"{endpoint}_checks", checks(table))
-    summary = checked.agg(F.count(F.lit(1)).alias("n"), F.max("record_time").alias("t"),
+    summary = checked.agg(F.count(F.lit(1)).alias("n"),
                           F.count_distinct("fetch_id").alias("f")).first()
-    _store_cursor(store, endpoint, summary["t"])
+    store.write("cursors", feeds.advance_cursor(store.read("cursors"), endpoint,
+                                                checked.select("record_time")))
     log.info("fetched %d %s records from %d fetches", summary["n"], endpoint, summary["f"])
     return table
 
@@ -206,13 +196,8 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     taken = feeds.rows_since(read_table(spark, data_dir, "game_feed"), since)
     quarantined = apply_game_feed(store, taken)
     store.write("game_feed_quarantine", quarantined)
-    summary = taken.agg(F.max("timestamp").alias("t"), F.count(F.lit(1)).alias("n")).first()
-    newest = summary["t"]
-    log.info("took %d game feed rows", summary["n"])
-    cursor = since if newest is None else (newest if since is None else max(newest, since))
-    cursors = store.read("cursors")
-    store.write("cursors", cursors.where(F.col("endpoint") != "games").unionByName(
-        spark.createDataFrame([("games", cursor)], cursors.schema)))
+    store.write("cursors", feeds.advance_cursor(store.read("cursors"), "games",
+                                                taken.select("timestamp")))
     return store.read("games")
 
 
