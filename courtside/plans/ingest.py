@@ -5,10 +5,14 @@ committed version, so a reader never sees half a load, and a step starts only
 after the write before it has committed. Cursors move only after the table
 they describe is written. Re-running a load over the same inputs gives the
 same tables, because upserts are by key and the latest record wins.
+
+Jobs that take ``tables_dir`` keep their tables and cursors there, so the next
+run goes on from them; without it, every run starts from ``data_dir``.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,10 +30,12 @@ from courtside.plans.quality import ensure_tables, stored_tables
 from courtside.plans.standings import POWER_RANKING_SQL, report
 from courtside.schemas import GAMES, GAMES_SPEC, TEAMS, TEAMS_SPEC
 from courtside.sources import pages as pg
-from courtside.sources.store import TableStore
+from courtside.sources.paged_api import land_fetch, landed_pages
+from courtside.sources.store import TableStore, path_exists
 from courtside.sources.tables import read_table
 
 log = logging.getLogger("courtside.ingest")
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,32 +150,60 @@ def refresh_ranking(store: TableStore) -> DataFrame:
     return ranking
 
 
-def ingest_team_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_team_pages(spark: SparkSession, data_dir: str, tables_dir: str | None = None
+                      ) -> DataFrame:
     """Load landed team pages into the stored teams."""
-    store = stored_tables(spark, data_dir, "ingest-team-pages")
+    store = stored_tables(spark, data_dir, "ingest-team-pages", tables_dir)
     return load_team_pages(store, _pages(spark, data_dir))
 
 
-def ingest_game_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_game_pages(spark: SparkSession, data_dir: str, tables_dir: str | None = None
+                      ) -> DataFrame:
     """Load landed game pages into the stored games."""
-    store = stored_tables(spark, data_dir, "ingest-game-pages")
+    store = stored_tables(spark, data_dir, "ingest-game-pages", tables_dir)
     return load_game_pages(store, _pages(spark, data_dir))
 
 
-def ranking_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def ranking_refresh(spark: SparkSession, data_dir: str, tables_dir: str | None = None
+                    ) -> DataFrame:
     """Recompute the power ranking and store it over the previous one, by rank."""
-    return refresh_ranking(stored_tables(spark, data_dir, "ranking-refresh"))
+    return refresh_ranking(stored_tables(spark, data_dir, "ranking-refresh", tables_dir))
 
 
-def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_refresh(spark: SparkSession, data_dir: str, tables_dir: str | None = None
+                  ) -> DataFrame:
     """Team pages, then game pages, then the ranking, each after the last wrote."""
-    store = stored_tables(spark, data_dir, "daily-refresh")
+    store = stored_tables(spark, data_dir, "daily-refresh", tables_dir)
     pages = _pages(spark, data_dir)
     load_team_pages(store, pages)
     load_game_pages(store, pages)
     return refresh_ranking(store)
 
 
+def fetch_and_load(store: TableStore, endpoint: str, fetcher: str,
+                   options: dict[str, str] | None = None, per_page: int = pg.PER_PAGE) -> DataFrame:
+    """Fetch what changed since the endpoint's stored cursor and load it.
+
+    Pages land in the store's ``landed_pages`` folder under a new fetch number. The
+    cursor moves once their records are loaded, so a run that breaks off is made
+    good by the next one. A fetch with a page that is not a JSON array raises and
+    loads nothing.
+    """
+    spark, landing = store.spark, f"{store.root}/landed_pages"
+    ensure_tables(store, ("teams", "games", "cursors"))
+    cursor = feeds.cursor_value(store.read("cursors"), endpoint)
+    since = None if cursor is None else (EPOCH + dt.timedelta(microseconds=cursor)).isoformat()
+    fetch_id = 1
+    if path_exists(spark, landing):
+        fetch_id += landed_pages(spark, landing).agg(F.max("fetch_id")).first()[0] or 0
+    land_fetch(spark, endpoint, landing, fetch_id, fetcher, options, per_page, since=since)
+    pages = landed_pages(spark, landing).where(F.col("fetch_id") == fetch_id)
+    if pg.concat_pages(pages, per_page).where("failed").count():
+        raise RuntimeError(f"fetch {fetch_id} of {endpoint} holds a page that is not a JSON array")
+    load = load_team_pages if endpoint == "teams" else load_game_pages
+    return load(store, pages)
+
+
 def apply_game_feed(store: TableStore, feed: DataFrame, version: int | None = None) -> DataFrame:
     """Upsert feed rows into the store's games; rows with a NULL id or an
     unknown non-null team id are quarantined. Returns the quarantined rows."""
@@ -189,9 +223,10 @@ def apply_game_feed(store: TableStore, feed: DataFrame, version: int | None = No
     return checked.where("_bad").drop("_bad")
 
 
-def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_ingest(spark: SparkSession, data_dir: str, tables_dir: str | None = None
+                       ) -> DataFrame:
     """Apply game feed rows at or after the games cursor, then move the cursor."""
-    store = stored_tables(spark, data_dir, "incremental-ingest")
+    store = stored_tables(spark, data_dir, "incremental-ingest", tables_dir)
     since = feeds.cursor_value(store.read("cursors"), "games")
     taken = feeds.rows_since(read_table(spark, data_dir, "game_feed"), since)
     quarantined = apply_game_feed(store, taken)

@@ -53,10 +53,13 @@ def ensure_tables(store: TableStore, names: tuple[str, ...] = STORED_TABLES) ->
     return reduce(DataFrame.unionByName, parts)
 
 
-def stored_tables(spark: SparkSession, data_dir: str, purpose: str) -> TableStore:
-    """A fresh table store for one run, seeded with the tables in ``data_dir``."""
+def stored_tables(spark: SparkSession, data_dir: str, purpose: str,
+                  tables_dir: str | None = None) -> TableStore:
+    """The table store in ``tables_dir``, or a fresh one for this run alone; tables
+    that it does not hold yet are read from ``data_dir``."""
     seeds = {name: table_path(data_dir, name) for name in SCHEMAS}
-    return TableStore(spark, scratch_path(spark, purpose), seeds=seeds, schemas=SCHEMAS)
+    return TableStore(spark, tables_dir or scratch_path(spark, purpose), seeds=seeds,
+                      schemas=SCHEMAS)
 
 
 def ensure_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,7 +65,7 @@ class TableStore:
         return versions[-1] if versions else None
 
     def has_version(self, name: str, version: int) -> bool:
-        return version in self._versions(name)
+        return path_exists(self.spark, f"{self.path_of(name, version)}/_SUCCESS")
 
     def exists(self, name: str) -> bool:
         if self.current_version(name) is not None:
@@ -87,14 +87,16 @@ class TableStore:
             reader = reader.schema(self.schemas[name])
         return reader.parquet(path)
 
-    def read_version(self, name: str, version: int) -> DataFrame:
-        """One committed version of a table."""
-        if not self.has_version(name, version):
-            raise FileNotFoundError(f"table {name!r} has no committed version {version}")
+    def read_version(self, name: str, version: int, last: int | None = None) -> DataFrame:
+        """One committed version of a table, or the rows of all from ``version`` to ``last``."""
+        wanted = range(version, (version if last is None else last) + 1)
+        for number in wanted:
+            if not self.has_version(name, number):
+                raise FileNotFoundError(f"table {name!r} has no committed version {number}")
         reader = self.spark.read
         if name in self.schemas:
             reader = reader.schema(self.schemas[name])
-        return reader.parquet(self.path_of(name, version))
+        return reader.parquet(*[self.path_of(name, number) for number in wanted])
 
     def write(self, name: str, df: DataFrame, version: int | None = None) -> int:
         """Write ``df`` as a new version and return its number.

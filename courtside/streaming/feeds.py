@@ -4,6 +4,10 @@ The table state carries, per key, the feed position (``_seq``) of the row it
 holds, so a batch only replaces a row with a newer one: the greatest seq per
 key wins whatever order batches arrive in. Stored rows that no feed row has
 touched carry a NULL position and lose to any feed row.
+
+A batch writes only its own latest row per key. Readers merge these changes
+with the last full copy of the table, which is renewed every ``COPY_EVERY``
+batches, so the cost of a batch follows from what it holds.
 """
 
 from __future__ import annotations
@@ -15,12 +19,14 @@ from pyspark.sql import functions as F
 
 from courtside.operators import ranking as rk
 from courtside.operators.upsert import latest_by_key
-from courtside.schemas import GAME_FEED, GAMES, TEAM_FEED, TEAMS
+from courtside.schemas import GAME_FEED, TEAM_FEED
 from courtside.session import scratch_path
 from courtside.sources.store import TableStore
 from courtside.sources.tables import read_table
 
 SEQ = "_seq"
+# Batches between full copies of a streamed table: a read merges at most twice as many.
+COPY_EVERY = 64
 
 
 def read_feed_stream(spark: SparkSession, source: str, schema, files_per_batch: int = 1
@@ -39,6 +45,32 @@ def state_at(store: TableStore, name: str, version: int, base: DataFrame) -> Dat
     return store.read_version(name, version)
 
 
+def write_changes(store: TableStore, name: str, batch: DataFrame, version: int, base: DataFrame,
+                  key: str, order: str = SEQ, copy_every: int = COPY_EVERY) -> None:
+    """Write the batch's latest row per key as changes ``version`` of table ``name``.
+
+    Before the first batch after every ``copy_every``, the table so far is copied in full.
+    """
+    before = version - 1
+    if before and before % copy_every == 0 and not store.has_version(f"{name}_full", before):
+        store.write(f"{name}_full", table_at(store, name, before, base, key, order, copy_every),
+                    before)
+    store.write(name, latest_by_key(batch, key, base.columns, order), version)
+
+
+def table_at(store: TableStore, name: str, version: int, base: DataFrame, key: str,
+             order: str = SEQ, copy_every: int = COPY_EVERY) -> DataFrame:
+    """Table ``name`` after changes 1 to ``version``; before any, it is ``base``."""
+    copied = version - version % copy_every
+    while copied and not store.has_version(f"{name}_full", copied):
+        copied -= copy_every
+    state = store.read_version(f"{name}_full", copied) if copied else base
+    if copied == version:
+        return state
+    changes = store.read_version(name, copied + 1, version)
+    return merge_newer(state, changes, key, [c for c in base.columns if c != order], order)
+
+
 def initial_state(stored: DataFrame, order: str = SEQ, order_type: str = "long") -> DataFrame:
     """A keyed state table before any batch: the stored rows, no feed position."""
     return stored.withColumn(order, F.lit(None).cast(order_type))
@@ -58,12 +90,12 @@ def merge_newer(state: DataFrame, batch: DataFrame, key: str, columns: list[str]
 
 
 def apply_feed_batch(store: TableStore, name: str, batch: DataFrame, batch_id: int,
-                     columns: list[str], base: DataFrame,
+                     base: DataFrame,
                      usable: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Apply one micro-batch of feed rows to state table ``name``.
 
-    Batch ``b`` reads version ``b`` and writes ``b + 1`` together with its
-    set-aside rows and the newest change time applied; a replay is a no-op.
+    Batch ``b`` writes changes ``b + 1`` together with its set-aside rows and
+    the newest change time applied; a replay is a no-op.
     """
     if store.has_version(name, batch_id + 1):
         return
@@ -71,13 +103,12 @@ def apply_feed_batch(store: TableStore, name: str, batch: DataFrame, batch_id: i
     keep = rows.where(F.col("id").isNotNull())
     if usable is not None:
         keep = usable(keep)
-    state = state_at(store, name, batch_id, base)
     set_aside = rows.join(keep.select(SEQ), SEQ, "left_anti")
     store.write(f"{name}_set_aside", set_aside, batch_id + 1)
     store.write(f"{name}_progress", keep.agg(
         F.lit(batch_id).alias("batch_id"), F.max("timestamp").alias("newest_applied")),
         batch_id + 1)
-    store.write(name, merge_newer(state, keep, "id", columns), batch_id + 1)
+    write_changes(store, name, keep, batch_id + 1, base, "id")
 
 
 def known_teams_only(teams: DataFrame) -> Callable[[DataFrame], DataFrame]:
@@ -106,24 +137,23 @@ def run_stream(stream: DataFrame, on_batch, checkpoint: str, once: bool = True):
     return query
 
 
-def current_table(store: TableStore, name: str, base: DataFrame) -> DataFrame:
-    """The state table after the last committed batch, without its positions."""
-    if store.current_version(name) is None:
-        return base.drop(SEQ)
-    return store.read(name).drop(SEQ)
+def current_table(store: TableStore, name: str, stored: DataFrame) -> DataFrame:
+    """The streamed table after its last committed batch; before any, ``stored``."""
+    version = store.current_version(name) or 0
+    return table_at(store, name, version, initial_state(stored), "id").drop(SEQ)
 
 
 def stream_feed_into(store: TableStore, name: str, stream: DataFrame, stored: DataFrame,
-                     columns: list[str], checkpoint: str,
+                     checkpoint: str,
                      usable: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Apply a whole feed stream to ``name`` and return the table after it."""
     base = initial_state(stored)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_feed_batch(store, name, batch, batch_id, columns, base, usable)
+        apply_feed_batch(store, name, batch, batch_id, base, usable)
 
     run_stream(stream, on_batch, checkpoint)
-    return current_table(store, name, base)
+    return current_table(store, name, stored)
 
 
 def _source(data_dir: str, table: str) -> str:
@@ -132,24 +162,35 @@ def _source(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}*.parquet"
 
 
-def stream_team_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the team feed, read as a stream, to the stored teams."""
-    root = scratch_path(spark, "stream-team-feed")
+def job_folder(spark: SparkSession, job: str, tables_dir: str | None) -> str:
+    """The folder of one job's tables and progress: its own in ``tables_dir``, or a fresh one."""
+    return f"{tables_dir.rstrip('/')}/{job}" if tables_dir else scratch_path(spark, job)
+
+
+def stream_team_feed(spark: SparkSession, data_dir: str, tables_dir: str | None = None
+                     ) -> DataFrame:
+    """Apply the team feed, read as a stream, to the stored teams.
+
+    Given ``tables_dir``, the tables and the stream's progress stay there, and the
+    next run goes on from them. The same holds for the other streaming jobs.
+    """
+    root = job_folder(spark, "stream-team-feed", tables_dir)
     store = TableStore(spark, f"{root}/tables")
     stream = read_feed_stream(spark, _source(data_dir, "team_feed"), TEAM_FEED)
     return stream_feed_into(store, "teams", stream, read_table(spark, data_dir, "teams"),
-                            TEAMS.fieldNames(), f"{root}/checkpoint")
+                            f"{root}/checkpoint")
 
 
-def stream_game_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_game_feed(spark: SparkSession, data_dir: str, tables_dir: str | None = None
+                     ) -> DataFrame:
     """Apply the game feed, read as a stream, to the stored games; rows with
     unknown teams are set aside."""
-    root = scratch_path(spark, "stream-game-feed")
+    root = job_folder(spark, "stream-game-feed", tables_dir)
     store = TableStore(spark, f"{root}/tables")
     teams = read_table(spark, data_dir, "teams")
     stream = read_feed_stream(spark, _source(data_dir, "game_feed"), GAME_FEED)
     return stream_feed_into(store, "games", stream, read_table(spark, data_dir, "games"),
-                            GAMES.fieldNames(), f"{root}/checkpoint",
+                            f"{root}/checkpoint",
                             usable=known_teams_only(teams))
 
 
@@ -161,19 +202,20 @@ def stream_ranking_into(store: TableStore, stream: DataFrame, teams: DataFrame,
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         if store.has_version("ranking", batch_id + 1):
             return
-        apply_feed_batch(store, "games", batch, batch_id, GAMES.fieldNames(), base)
-        ranking = rk.power_ranking(teams, store.read_version("games", batch_id + 1).drop(SEQ))
+        apply_feed_batch(store, "games", batch, batch_id, base)
+        ranking = rk.power_ranking(teams, table_at(store, "games", batch_id + 1, base, "id").drop(SEQ))
         store.write("ranking", ranking, batch_id + 1)
 
     run_stream(stream, on_batch, checkpoint)
     if store.current_version("ranking") is None:
-        store.write("ranking", rk.power_ranking(teams, current_table(store, "games", base)), 0)
+        store.write("ranking", rk.power_ranking(teams, current_table(store, "games", games)), 0)
     return store.read("ranking")
 
 
-def stream_ranking_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ranking_refresh(spark: SparkSession, data_dir: str, tables_dir: str | None = None
+                           ) -> DataFrame:
     """Keep the power ranking current while the game feed streams in."""
-    root = scratch_path(spark, "stream-ranking-refresh")
+    root = job_folder(spark, "stream-ranking-refresh", tables_dir)
     store = TableStore(spark, f"{root}/tables")
     stream = read_feed_stream(spark, _source(data_dir, "game_feed"), GAME_FEED)
     return stream_ranking_into(store, stream, read_table(spark, data_dir, "teams"),

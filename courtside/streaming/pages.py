@@ -14,13 +14,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtside.operators.feeds import advance_cursor
 from courtside.operators.loading import RECORD_ORDER, check_game_records
-from courtside.schemas import CURSORS, FEED_PAGES, GAMES
-from courtside.session import scratch_path
+from courtside.schemas import CURSORS, FEED_PAGES
 from courtside.sources import pages as pg
 from courtside.sources.store import TableStore
 from courtside.sources.tables import read_table
-from courtside.streaming.feeds import initial_state, merge_newer, run_stream, state_at
+from courtside.streaming.feeds import (
+    initial_state, job_folder, run_stream, state_at, table_at, write_changes,
+)
 
 ORDER = "_order"
 ORDER_TYPE = "struct<fetched_at:timestamp,fetch_id:bigint,page:int,position:int>"
@@ -51,7 +53,8 @@ def apply_pages_batch(store: TableStore, batch: DataFrame, batch_id: int,
     """
     if store.has_version("cursors", batch_id + 1):
         return
-    loaded = state_at(store, "loaded_fetches", batch_id, base["loaded_fetches"])
+    loaded = table_at(store, "loaded_fetches", batch_id, base["loaded_fetches"], "fetch_id",
+                      "batch_id").select("fetch_id")
     landed = (batch.where(F.col("endpoint") == "games").select(*PAGE_COLUMNS)
               .unionByName(state_at(store, "pending_pages", batch_id, base["pending_pages"])))
     pages = (pg.distinct_pages(landed).join(loaded, "fetch_id", "left_anti")
@@ -62,7 +65,8 @@ def apply_pages_batch(store: TableStore, batch: DataFrame, batch_id: int,
     checked = (check_game_records(records, teams).withColumn(ORDER, F.struct(*RECORD_ORDER))
                .checkpoint(eager=True))
     store.write("pending_pages", pages.join(done, "fetch_id", "left_anti"), batch_id + 1)
-    store.write("loaded_fetches", loaded.unionByName(done), batch_id + 1)
+    write_changes(store, "loaded_fetches", done.withColumn("batch_id", F.lit(batch_id).cast("long")),
+                  batch_id + 1, base["loaded_fetches"], "fetch_id", "batch_id")
     quarantine = checked.where(~F.col("valid")).select(
         "fetch_id", "page", "position", "record", "reasons").unionByName(
         pg.quarantined_pages(ready).select(
@@ -72,17 +76,11 @@ def apply_pages_batch(store: TableStore, batch: DataFrame, batch_id: int,
     store.write("progress", checked.agg(
         F.lit(batch_id).alias("batch_id"), F.count(F.lit(1)).alias("records"),
         F.max("record_time").alias("newest_change")), batch_id + 1)
-    state = state_at(store, "games", batch_id, base["games"])
-    store.write("games", merge_newer(state, checked.where("valid"), "id", GAMES.fieldNames(),
-                                     ORDER), batch_id + 1)
+    write_changes(store, "games", checked.where("valid"), batch_id + 1, base["games"], "id", ORDER)
     # The cursor moves after the games write; it is the batch's last write.
-    newest = checked.agg(F.max("record_time").alias("t")).first()["t"]
     cursors = state_at(store, "cursors", batch_id, base["cursors"])
-    held = cursors.where(F.col("endpoint") == "games").agg(
-        F.max("last_timestamp").alias("c")).first()["c"]
-    value = held if newest is None else (newest if held is None else max(held, newest))
-    store.write("cursors", cursors.where(F.col("endpoint") != "games").unionByName(
-        store.spark.createDataFrame([("games", value)], CURSORS)), batch_id + 1)
+    store.write("cursors", advance_cursor(cursors, "games", checked.select("record_time")),
+                batch_id + 1)
 
 
 def stream_pages_into(store: TableStore, stream: DataFrame, games: DataFrame,
@@ -93,16 +91,15 @@ def stream_pages_into(store: TableStore, stream: DataFrame, games: DataFrame,
     spark = games.sparkSession
     base = {"games": initial_state(games, ORDER, ORDER_TYPE),
             "pending_pages": spark.createDataFrame([], FEED_PAGES),
-            "loaded_fetches": spark.createDataFrame([], "fetch_id bigint"),
+            "loaded_fetches": spark.createDataFrame([], "fetch_id bigint, batch_id bigint"),
             "cursors": cursors if cursors is not None else spark.createDataFrame([], CURSORS)}
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         apply_pages_batch(store, batch, batch_id, teams, base)
 
     run_stream(stream, on_batch, checkpoint)
-    if store.current_version("games") is None:
-        return games
-    return store.read("games").drop(ORDER)
+    return table_at(store, "games", store.current_version("games") or 0, base["games"], "id",
+                    ORDER).drop(ORDER)
 
 
 def read_pages_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
@@ -110,9 +107,10 @@ def read_pages_stream(spark: SparkSession, source: str, files_per_batch: int = 1
             .option("maxFilesPerTrigger", files_per_batch).parquet(source))
 
 
-def stream_game_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_game_pages(spark: SparkSession, data_dir: str, tables_dir: str | None = None
+                      ) -> DataFrame:
     """Ingest game pages as their files land; equals the batch load of complete fetches."""
-    root = scratch_path(spark, "stream-game-pages")
+    root = job_folder(spark, "stream-game-pages", tables_dir)
     store = TableStore(spark, f"{root}/tables")
     stream = read_pages_stream(spark, f"{data_dir.rstrip('/')}/feed_pages*.parquet")
     return stream_pages_into(store, stream, read_table(spark, data_dir, "games"),

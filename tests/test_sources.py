@@ -75,3 +75,37 @@ def test_refresh_creates_missing_ranking_table(spark, tmp_path):
     ranking = refresh_ranking(store)
     assert ranking.count() == spark.read.parquet(f"{DATA}/teams.parquet").count()
     assert store.current_version("ranking_snapshot") == 1
+
+
+def fetch_changes(options, endpoint, page, per_page, since):
+    """A small made-up API: records changed at or after ``since``, from a file."""
+    with open(os.path.join(options["root"], f"{endpoint}.json"), encoding="utf-8") as file:
+        records = [r for r in json.load(file) if since is None or r["timestamp"] >= since]
+    return json.dumps(records[(page - 1) * per_page: page * per_page])
+
+
+def test_second_fetch_goes_on_from_the_stored_cursor(spark, tmp_path):
+    from courtside.plans.ingest import fetch_and_load
+    from courtside.schemas import SCHEMAS
+
+    def team(key, name, hour):
+        return {"id": key, "name": name, "city": "Town", "primary_color": "red",
+                "timestamp": f"2025-10-26T{hour:02d}:30:00+00:00"}
+
+    def run(records):
+        (tmp_path / "teams.json").write_text(json.dumps(records), encoding="utf-8")
+        store = TableStore(spark, str(tmp_path / "store"), schemas=SCHEMAS)
+        table = fetch_and_load(store, "teams", "tests.test_sources:fetch_changes",
+                               {"root": str(tmp_path)})
+        return {r.id: r.name for r in table.collect()}
+
+    # The hours around the end of summer time in Europe, which local clocks show twice.
+    first = [team(k, "first", 0) for k in range(150)] + [team(150, "first", 1)]
+    assert len(run(first)) == 151
+    got = run([*first[:150], team(150, "second", 1), team(151, "second", 2)])
+    assert len(got) == 152 and got[150] == got[151] == "second" and got[0] == "first"
+    landed = paged_api.landed_pages(spark, str(tmp_path / "store" / "landed_pages"))
+    second = pg.read_paged_json(landed.where("fetch_id = 2"))
+    assert second.count() == 2
+    (tmp_path / "teams.json").write_text("[]", encoding="utf-8")
+    assert len(run([])) == 152

@@ -4,10 +4,12 @@ after replays and after a stop and restart."""
 from __future__ import annotations
 
 import os
+import shutil
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from courtside.operators import ranking as rk
 from courtside.operators.upsert import latest_by_key, upsert
@@ -55,7 +57,7 @@ def test_game_feed_stream_equals_batch(spark, tmp_path, parts, shuffle):
     teams = spark.read.schema(TEAMS).parquet(f"{DATA}/teams.parquet")
     got = sf.stream_feed_into(store, "games", stream,
                               spark.read.schema(GAMES).parquet(f"{DATA}/games.parquet"),
-                              GAMES.fieldNames(), str(tmp_path / "ckpt"),
+                              str(tmp_path / "ckpt"),
                               usable=sf.known_teams_only(teams))
     assert rows(got) == rows(batch_games(spark, usable_only=True))
 
@@ -68,8 +70,7 @@ def test_team_feed_stream_restart_and_replay(spark, tmp_path):
 
     def run():
         stream = sf.read_feed_stream(spark, landing, TEAM_FEED)
-        return sf.stream_feed_into(store, "teams", stream, stored, TEAMS.fieldNames(),
-                                   str(tmp_path / "ckpt"))
+        return sf.stream_feed_into(store, "teams", stream, stored, str(tmp_path / "ckpt"))
 
     run()
     first_version = store.current_version("teams")
@@ -78,8 +79,7 @@ def test_team_feed_stream_restart_and_replay(spark, tmp_path):
     assert store.current_version("teams") > first_version
     # A replay of an already committed batch writes nothing.
     batch = spark.read.schema(TEAM_FEED).parquet(f"{DATA}/team_feed.parquet")
-    sf.apply_feed_batch(store, "teams", batch.limit(5), 0, TEAMS.fieldNames(),
-                        sf.initial_state(stored))
+    sf.apply_feed_batch(store, "teams", batch.limit(5), 0, sf.initial_state(stored))
     feed = spark.read.schema(TEAM_FEED).parquet(f"{DATA}/team_feed.parquet")
     want = upsert(stored, latest_by_key(feed, "id", TEAMS.fieldNames(), "seq"), "id")
     assert rows(got) == rows(want) == rows(sf.current_table(store, "teams", stored))
@@ -129,3 +129,35 @@ def test_hot_teams_match_sql(spark):
     from tests.compare import assert_same, duck_over
     assert_same(analytics.approx_hot_teams(spark, DATA), duck_over(DATA),
                 analytics.APPROX_HOT_TEAMS_SQL)
+
+
+@pytest.mark.parametrize("job,table", [(sf.stream_game_feed, "game_feed"),
+                                       (sf.stream_ranking_refresh, "game_feed"),
+                                       (sp.stream_game_pages, "feed_pages")])
+def test_stopped_stream_jobs_go_on_where_they_were(spark, tmp_path, job, table):
+    data = tmp_path / "data"
+    data.mkdir()
+    for name in ("teams", "games", "cursors"):
+        shutil.copy(f"{DATA}/{name}.parquet", data / f"{name}.parquet")
+    feed = pq.read_table(f"{DATA}/{table}.parquet")
+    half = feed.num_rows // 2
+    pq.write_table(feed.slice(half), data / f"{table}-1.parquet")
+    job(spark, str(data), str(tmp_path / "kept"))
+    pq.write_table(feed.slice(0, half), data / f"{table}-2.parquet")
+    got = job(spark, str(data), str(tmp_path / "kept"))
+    assert rows(got) == rows(job(spark, str(data)))
+    assert rows(job(spark, str(data), str(tmp_path / "kept"))) == rows(got)
+
+
+def test_batches_write_what_they_hold_and_copies_change_nothing(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "tables"))
+    base = sf.initial_state(spark.range(1000).withColumn("name", F.lit("old")))
+    changes = [(5, 1, "b"), (9, 1, "c"), (7, 1, "late"), (11, 2000, "new"), (12, 3, "d")]
+    for version, row in enumerate(changes, 1):
+        batch = spark.createDataFrame([row, row], "_seq long, id long, name string")
+        sf.write_changes(store, "t", batch, version, base, "id", copy_every=2)
+        assert store.read_version("t", version).count() == 1
+    assert store.has_version("t_full", 2) and store.has_version("t_full", 4)
+    table = sf.table_at(store, "t", 5, base, "id", copy_every=2)
+    changed = {r.id: r.name for r in table.where("name != 'old'").collect()}
+    assert table.count() == 1001 and changed == {1: "c", 2000: "new", 3: "d"}
