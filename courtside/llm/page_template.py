@@ -3,17 +3,17 @@
 Every container of a page is a token, told apart by its path. Over all pages of
 a host, tokens with the same occurrence vector form an equivalence class; the
 vectors are compared by a checksum that is built up by a plain aggregation, so a
-host of any size takes one row per token. The class of containers that occur
-once on each page is the template. The deepest of them that still holds most of
-the text is the article, and its slots, without those for menus, adverts and the
-like, are the main text.
+host of any size takes one row per token. A class is valid if it is on most pages
+and never twice on one. Valid classes nest into the host's template. Its deepest
+container that still holds most of the text is the article, and the slots of that,
+without those for menus, adverts and the like, are the main text.
 """
 
 from __future__ import annotations
 
 import html as entities
 import re
-from collections import defaultdict
+from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,10 +46,14 @@ TOKENS = T.ArrayType(
 )
 
 
-def text_blocks(page: str) -> list[tuple[str, str, bool]]:
-    """The blocks of text of a page in order: path of the container, text, and whether it may be article text."""
+def text_blocks(page: str) -> tuple[list[tuple[str, str, bool]], Counter[str]]:
+    """The blocks of text of a page in order, and how often each container path occurs.
+
+    A block is the path of its container, its text, and whether it may be article text.
+    """
     open_tags: list[tuple[str, str, bool]] = [("", "", True)]
     blocks: list[tuple[str, str, bool]] = []
+    times: Counter[str] = Counter()
     pieces: list[str] = []
 
     def close_block() -> None:
@@ -83,26 +87,25 @@ def text_blocks(page: str) -> list[tuple[str, str, bool]]:
             inside = open_tags[-1][2] and tag not in OUTSIDE and not OUTSIDE_NAMES.search(names)
             # Numbers in names tell single pages apart, not places in the template.
             label = re.sub(r"\d+", "", ".".join([tag, *names.split()]))
-            open_tags.append((tag, f"{open_tags[-1][1]}/{label}", inside))
+            path = f"{open_tags[-1][1]}/{label}"
+            times[path] += 1
+            open_tags.append((tag, path, inside))
     pieces.append(page[at:])
     close_block()
-    return blocks
+    return blocks, times
 
 
 def _page_tokens(pages: list[str | None]) -> list[list[dict]]:
     out = []
     for page in pages:
-        chars: dict[str, int] = defaultdict(int)
-        times: dict[str, int] = defaultdict(int)
-        for path, text, inside in text_blocks(page or ""):
+        chars: Counter[str] = Counter()
+        blocks, times = text_blocks(page or "")
+        for path, text, inside in blocks:
             if inside:
                 while path:
                     chars[path] += len(text)
                     path = path.rpartition("/")[0]
-        for m in MARKUP.finditer(page or ""):
-            if m[3] is not None and not m[2] and m[3].lower() in CONTAINERS:
-                times[m[3].lower()] += 1
-        out.append([{"path": p, "depth": p.count("/"), "times": times[p.rpartition("/")[2].partition(".")[0]], "chars": n} for p, n in chars.items()])
+        out.append([{"path": p, "depth": p.count("/"), "times": times[p], "chars": n} for p, n in chars.items()])
     return out
 
 
@@ -111,8 +114,8 @@ def host_of(url: str):
     return F.lower(F.coalesce(F.regexp_extract(F.col(url), r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
 
 
-def equivalence_classes(pages: DataFrame, html: str = "html", url: str = "url", page_id: str = "page_id") -> DataFrame:
-    """Per host and container path: on how many pages it is, its share of their text, and its class.
+def occurrence_vectors(pages: DataFrame, html: str = "html", url: str = "url", page_id: str = "page_id") -> DataFrame:
+    """Per host and container path: on how many pages it is, how often at most, and how much text it holds.
 
     Paths of one host with the same ``vector`` occur equally often on every page.
     """
@@ -126,17 +129,23 @@ def equivalence_classes(pages: DataFrame, html: str = "html", url: str = "url",
     )
 
 
-def article_paths(classes: DataFrame) -> DataFrame:
-    """Per host, the path of the container that holds the article."""
-    whole = classes.groupBy("host").agg(F.max("pages").alias("all_pages"), F.max("chars").alias("all_chars"))
-    valid = classes.join(whole, "host").where((F.col("pages") >= COMMON * F.col("all_pages")) & (F.col("chars") >= MOST_TEXT * F.col("all_chars")))
-    return valid.groupBy("host").agg(F.max_by("path", F.struct("depth", "chars", "path")).alias("article"))
+def article_paths(tokens: DataFrame) -> DataFrame:
+    """Per host, the path of the template container that holds the article.
+
+    Of each equivalence class, only the deepest container with most of the host's text counts.
+    """
+    whole = tokens.groupBy("host").agg(F.max("pages").alias("all_pages"), F.max("chars").alias("all_chars"))
+    holds_most = F.col("chars") >= MOST_TEXT * F.col("all_chars")
+    classes = tokens.join(whole, "host").groupBy("host", "all_pages", "pages", "vector")
+    classes = classes.agg(F.max("most_times").alias("most_times"), F.max(F.when(holds_most, F.struct("depth", "chars", "path"))).alias("slot"))
+    valid = classes.where((F.col("pages") >= COMMON * F.col("all_pages")) & (F.col("most_times") == 1))
+    return valid.groupBy("host").agg(F.max("slot")["path"].alias("article"))
 
 
 def _main_text(pages: list[str | None], articles: list[str | None]) -> list[str]:
     out = []
     for page, article in zip(pages, articles):
-        blocks = [(path, text) for path, text, inside in text_blocks(page or "") if inside]
+        blocks = [(path, text) for path, text, inside in text_blocks(page or "")[0] if inside]
         own = [text for path, text in blocks if article and (path == article or path.startswith(article + "/"))]
         out.append("\n".join(own or [text for _, text in blocks]))
     return out
@@ -149,7 +158,7 @@ def extract_main_text(pages: DataFrame, html: str = "html", url: str = "url", pa
     and the like. Null and empty pages give an empty text. Pages without a web
     address count as one host. Repeated rows and other columns stay.
     """
-    articles = stored(article_paths(equivalence_classes(pages, html, url, page_id)), "article-paths")
+    articles = stored(article_paths(occurrence_vectors(pages, html, url, page_id)), "article-paths")
     articles = articles.select(F.col("host").alias("_host"), F.col("article").alias("_article"))
     placed = pages.join(articles, host_of(url) == F.col("_host"), "left").drop("_host")
     return placed.withColumn(output, text_function(_main_text, T.StringType())(html, "_article")).drop("_article")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import io
 
-from courtside.llm.page_template import extract_main_text
+from courtside.llm.page_template import article_paths, extract_main_text, occurrence_vectors
 from courtside.llm.warc import encode_record, read_archives, read_range, write_archives
 from courtside.session import scratch_path
 
@@ -48,3 +48,12 @@ def test_main_text_leaves_the_rest_of_the_template(spark):
         assert found[k] == f"Title {k}\nFirst & best part {k}\nSecond {('word ' * (20 + k)).strip()}"
     assert [found[k] for k in (20, 21, 22, 23)] == ["", "", "plain text", "a < b"]
     assert extract_main_text(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_containers_that_repeat_on_a_page_are_no_template(spark):
+    page = "<html><body><main><section class='part'><p>{0} one</p></section><section class='part'><p>{0} two</p></section></main></body></html>"
+    rows = [(k, "https://a.example/", page.format("word " * k)) for k in range(1, 6)]
+    pages = spark.createDataFrame([*rows, rows[0]], SCHEMA)
+    assert [r.article for r in article_paths(occurrence_vectors(pages)).collect()] == ["/html/body/main"]
+    found = {(r.page_id, r.main_text) for r in extract_main_text(pages).collect()}
+    assert found == {(k, "\n".join(f"{('word ' * k)}{end}" for end in ("one", "two"))) for k in range(1, 6)}
