@@ -158,7 +158,8 @@ def extract_main_text(pages: DataFrame, html: str = "html", url: str = "url", pa
     and the like. Null and empty pages give an empty text. Pages without a web
     address count as one host. Repeated rows and other columns stay.
     """
-    articles = stored(article_paths(occurrence_vectors(pages, html, url, page_id)), "article-paths")
+    tokens = stored(occurrence_vectors(pages, html, url, page_id), "occurrence-vectors")
+    articles = stored(article_paths(tokens), "article-paths")
     articles = articles.select(F.col("host").alias("_host"), F.col("article").alias("_article"))
     placed = pages.join(articles, host_of(url) == F.col("_host"), "left").drop("_host")
     return placed.withColumn(output, text_function(_main_text, T.StringType())(html, "_article")).drop("_article")
