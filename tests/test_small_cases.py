@@ -188,3 +188,15 @@ def test_empty_and_null_inputs(spark):
     assert {r.size for r in league_components(teams, no_games).collect()} == {1}
     assert {r.rating for r in massey_ratings(teams, null_games).collect()} == {0.0}
     assert {(r.rating, r.games) for r in elo_ratings(teams, no_games).collect()} == {(1500.0, 0)}
+
+
+def test_prefix_maximum_over_several_levels(spark):
+    from courtside.operators.feeds import prefix_max_before
+    values = {k * k: (k * 37) % 101 if k % 7 else None for k in range(60)}
+    rows = spark.createDataFrame(list(values.items()), "seq long, v long")
+    got = {r.seq: r.before for r in prefix_max_before(rows, "seq", "v", "before", block=4).collect()}
+    want, top = {}, None
+    for seq, v in values.items():
+        want[seq] = top
+        top = v if top is None else max(top, v if v is not None else top)
+    assert got == want
