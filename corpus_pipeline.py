@@ -27,16 +27,22 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, without the lines that recur in them; ``n_chars`` follows the text."""
+    """All documents, without the lines that recur in them; ``n_chars`` follows the text.
+
+    ``copy_of`` names the first of a document's near-duplicates, as they were with all lines.
+    """
     cleaned = drop_recurring_lines(docs, output="_cleaned")
     text = F.when(F.col("text").isNotNull(), F.col("_cleaned.text"))
     size = F.when(F.col("_cleaned.n_dropped") > 0, F.char_length("_cleaned.text").cast("long")).otherwise(F.col("n_chars"))
-    return cleaned.withColumns({"text": text, "n_chars": size}).drop("_cleaned")
+    return cleaned.withColumns({"text": text, "n_chars": size, "copy_of": F.col("_cleaned.copy_of")}).drop("_cleaned")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each class of near-duplicates, that with the smallest id."""
-    return keep_one_of_each_class(docs)
+    """One document of each class of near-duplicates, that with the smallest id.
+
+    Copies may be alike with all their lines or only without those that recur.
+    """
+    return keep_one_of_each_class(docs.where("copy_of IS NULL").drop("copy_of"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -5,6 +5,9 @@ number of words, then by their leading words, then by the rest with fields that
 vary left open. Words with digits are always open. Beyond that, either half of
 a longer line may vary as a whole. Each leaf of the tree is one 64-bit key, so
 that equal templates meet by a plain aggregation, however often they occur.
+
+Near copies of one document count as one document: what only they share does not
+recur, and what they share with others goes from all of them alike.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courtside.llm.frames import stored, text_function
+from courtside.llm.near_duplicates import link_near_duplicates
 from courtside.llm.words import mix, split_words, word_hashes
 
 LEADING_WORDS = 2
@@ -23,9 +27,6 @@ LEADING_WORDS = 2
 LONG_LINE_WORDS = 12
 LONG_LINE_DOCUMENTS = 2
 SHORT_LINE_DOCUMENTS = 5
-#: A document of which so large a part recurs is a copy of another one, not a
-#: text with boilerplate. It stays whole; finding copies is another step's work.
-COPY_SHARE = 0.8
 
 LEAVES = T.ArrayType(
     T.StructType(
@@ -95,9 +96,6 @@ def _without(texts: list[str | None], dropped: list[list[int] | None]) -> list[d
     for text, numbers in zip(texts, dropped):
         lines = (text or "").split("\n")
         gone = set(numbers or ())
-        size = sum(len(lines[k].strip()) for k in gone)
-        if gone and size >= COPY_SHARE * sum(len(x.strip()) for x in lines):
-            gone = set()
         kept = text if not gone else "\n".join(x for k, x in enumerate(lines) if k not in gone)
         out.append({"text": kept, "n_lines": 0 if text is None else len(lines), "n_dropped": len(gone)})
     return out
@@ -107,38 +105,53 @@ CLEANED = T.StructType([T.StructField("text", T.StringType()), T.StructField("n_
 
 
 def drop_recurring_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", output: str = "cleaned") -> DataFrame:
-    """``docs`` with a struct of the text without recurring lines, its number of lines, and how many went.
+    """``docs`` with a struct of the text without recurring lines, its number of lines, how many went, and ``copy_of``.
 
     A template recurs if it occurs in 2 documents (5 if under 12 words). The
     document with the smallest id keeps the line and all others lose it; rows
-    without an id come last. Blank lines always stay. A document that would
-    lose four fifths of its text stays whole. Repeated rows count as separate
-    documents and keep or lose the same lines. A null text stays null.
+    without an id come last. Blank lines always stay. A null text stays null.
+
+    A class of near-duplicates counts as one document with the smallest id among
+    them, so copies keep what they have from each other. ``copy_of`` is that id
+    for all but the first: without the lines that go, copies can be less alike.
     """
-    order = F.coalesce(F.col(doc_id).cast("long"), F.lit((1 << 63) - 1))
+    last = F.lit((1 << 63) - 1)
+    order = F.coalesce(F.col(doc_id).cast("long"), last)
+    linked = link_near_duplicates(docs, text, doc_id).where("n_links > 0 AND class_id IS NOT NULL")
+    copies = linked.select(F.coalesce(F.col("doc_id").cast("long"), last).alias("doc"), "body", F.col("class_id").cast("long").alias("source"))
+    copies = stored(copies.distinct(), "copied-documents")
+
     found = docs.select(order.alias("doc"), F.xxhash64(text).alias("body"), F.col(text).alias("text"))
-    found = found.withColumn("leaf", F.explode(text_function(_leaves, LEAVES)("text")))
-    leaves = stored(found.select("doc", "body", "leaf.*"), "line-templates")
+    found = found.select("doc", "body", text_function(_leaves, LEAVES)("text").alias("leaves"))
+    found = found.join(copies, ["doc", "body"], "left").withColumn("leaf", F.explode("leaves"))
+    leaves = stored(found.select("doc", "body", "source", "leaf.*"), "line-templates")
+    single = leaves.where("source IS NULL AND fresh = 1").select("template", "needs", F.col("doc").alias("source"))
+    shared = leaves.where("source IS NOT NULL").select("template", "needs", "source").distinct()
     recurring = (
-        leaves.groupBy("template", "needs")
-        .agg(F.sum("fresh").alias("documents"), F.min("doc").alias("keeper"))
+        single.unionAll(shared)
+        .groupBy("template", "needs")
+        .agg(F.count(F.lit(1)).alias("documents"), F.min("source").alias("keeper"))
         .where(F.col("documents") >= F.col("needs"))
         .select("template", "keeper")
     )
     lost = (
-        leaves.select("doc", "body", "line", "template")
+        leaves.select("doc", "body", "source", "line", "template")
         .join(stored(recurring, "recurring-templates"), "template")
-        .where(F.col("doc") != F.col("keeper"))
-        .groupBy("doc", "body")
-        .agg(F.collect_set("line").alias("_lost_lines"))
-        .select(F.col("doc").alias("_lost_doc"), F.col("body").alias("_lost_body"), "_lost_lines")
+        .where(F.coalesce("source", "doc") != F.col("keeper"))
+        .select("doc", "body", "source", "line")
+    )
+    marks = (
+        lost.unionAll(copies.withColumn("line", F.lit(None).cast("int")))
+        .groupBy(F.col("doc").alias("_doc"), F.col("body").alias("_body"))
+        .agg(F.collect_set("line").alias("_lost_lines"), F.max("source").alias("_source"))
     )
-    same = (order == F.col("_lost_doc")) & (F.xxhash64(text) == F.col("_lost_body"))
-    marked = docs.join(lost, same, "left").drop("_lost_doc", "_lost_body")
-    return marked.withColumn(output, text_function(_without, CLEANED)(text, "_lost_lines")).drop("_lost_lines")
+    marked = docs.join(marks, (order == F.col("_doc")) & (F.xxhash64(text) == F.col("_body")), "left")
+    cleaned = marked.withColumn(output, text_function(_without, CLEANED)(text, "_lost_lines"))
+    first = F.when(F.col("_source") != F.col("_doc"), F.col("_source"))
+    return cleaned.withColumn(output, F.col(output).withField("copy_of", first)).drop("_doc", "_body", "_lost_lines", "_source")
 
 
 def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that it shares with earlier ones."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    return drop_recurring_lines(docs).select("doc_id", "cleaned.*")
+    return drop_recurring_lines(docs).select("doc_id", "cleaned.text", "cleaned.n_lines", "cleaned.n_dropped")
