@@ -2,8 +2,9 @@
 
 Lines are parsed by a tree of fixed depth, as log lines are: first by their
 number of words, then by their leading words, then by the rest with fields that
-vary left open. Words with digits are always open. Beyond that, either half of
-a longer line may vary as a whole. Each leaf of the tree is one 64-bit key, so
+vary left open. Words with digits are open, and either half of a longer line may
+vary as a whole. Lines that are mostly numbers, as rows of tables are, differ in
+what they say and only match by their exact text. Each leaf of the tree is one 64-bit key, so
 that equal templates meet by a plain aggregation, however often they occur.
 
 Near copies of one document count as one document: what only they share does not
@@ -12,6 +13,8 @@ recur, and what they share with others goes from all of them alike.
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +30,8 @@ LEADING_WORDS = 2
 LONG_LINE_WORDS = 12
 LONG_LINE_DOCUMENTS = 2
 SHORT_LINE_DOCUMENTS = 5
+#: A template with open words has so many constant ones at least, and as many as words with digits.
+CONSTANT_WORDS = 2
 
 LEAVES = T.ArrayType(
     T.StructType(
@@ -45,7 +50,8 @@ def parse_lines(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
     The first key leaves only words with digits open, the others the first or
     second half of what follows the leading words. Short lines have the first
-    key three times.
+    key three times. So do lines with too few constant words, whose key is
+    that of their exact text.
     """
     words = split_words(lines)
     n = words.counts
@@ -53,7 +59,8 @@ def parse_lines(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
         return np.zeros((len(lines), 3), np.int64), n
     digit = (words.data >= ord("0")) & (words.data <= ord("9"))
     seen = np.concatenate(([0], np.cumsum(digit)))
-    hashes = np.where(seen[words.ends] > seen[words.starts], np.uint64(0), word_hashes(words))
+    varies = seen[words.ends] > seen[words.starts]
+    hashes = np.where(varies, np.uint64(0), word_hashes(words))
     place = np.arange(len(hashes)) - np.repeat(words.first[:-1], n)
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(hashes + (place.astype(np.uint64) << np.uint64(20)) + np.uint64(1)))))
     start, end = words.first[:-1], words.first[1:]
@@ -62,8 +69,22 @@ def parse_lines(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     root = mix(sums[lead] - sums[start] + n.astype(np.uint64))
     left, right = mix(sums[middle] - sums[lead]), mix(sums[end] - sums[middle] + np.uint64(1))
     whole = mix(root + left + right)
-    long = n >= LONG_LINE_WORDS
-    keys = [whole, np.where(long, mix(root + right), whole), np.where(long, mix(root + left), whole)]
+    numbers = np.concatenate(([0], np.cumsum(varies)))
+
+    def constant(*parts: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+        size, varied = sum(b - a for a, b in parts), sum(numbers[b] - numbers[a] for a, b in parts)
+        return (size - varied >= CONSTANT_WORDS) & (size >= 2 * varied)
+
+    exact = (numbers[end] > numbers[start]) & ~constant((start, end))
+    for k in np.flatnonzero(exact).tolist():
+        text = lines[k].strip().encode("utf-8", "surrogatepass")
+        whole[k] = int.from_bytes(hashlib.blake2b(text, digest_size=8).digest(), "little")
+    long = (n >= LONG_LINE_WORDS) & ~exact
+    keys = [
+        whole,
+        np.where(long & constant((start, lead), (middle, end)), mix(root + right), whole),
+        np.where(long & constant((start, middle)), mix(root + left), whole),
+    ]
     return np.stack(keys, 1).view(np.int64), n
 
 
@@ -107,7 +128,8 @@ CLEANED = T.StructType([T.StructField("text", T.StringType()), T.StructField("n_
 def drop_recurring_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", output: str = "cleaned") -> DataFrame:
     """``docs`` with a struct of the text without recurring lines, its number of lines, how many went, and ``copy_of``.
 
-    A template recurs if it occurs in 2 documents (5 if under 12 words). The
+    A template recurs if it occurs in 2 documents (5 if under 12 words); lines
+    that are mostly numbers recur only as they are. The
     document with the smallest id keeps the line and all others lose it; rows
     without an id come last. Blank lines always stay. A null text stays null.
 
