@@ -5,8 +5,8 @@ a host, tokens with the same occurrence vector form an equivalence class; the
 vectors are compared by a checksum that is built up by a plain aggregation, so a
 host of any size takes one row per token. A class is valid if it is on most pages
 and never twice on one. Valid classes nest into the host's template. Its deepest
-container that still holds most of the text is the article, and the slots of that,
-without those for menus, adverts and the like, are the main text.
+container that holds all text outside menus, adverts and the like is the article,
+and that text is the main text.
 """
 
 from __future__ import annotations
@@ -38,8 +38,6 @@ OUTSIDE_NAMES = re.compile(
 )
 #: A template container is on at least this share of a host's pages.
 COMMON = 0.5
-#: The article holds at least this share of the text outside menus and the like.
-MOST_TEXT = 0.6
 
 TOKENS = T.ArrayType(
     T.StructType([T.StructField("path", T.StringType()), T.StructField("depth", T.IntegerType()), T.StructField("times", T.IntegerType()), T.StructField("chars", T.LongType())])
@@ -132,12 +130,12 @@ def occurrence_vectors(pages: DataFrame, html: str = "html", url: str = "url", p
 def article_paths(tokens: DataFrame) -> DataFrame:
     """Per host, the path of the template container that holds the article.
 
-    Of each equivalence class, only the deepest container with most of the host's text counts.
+    Of each equivalence class, only the deepest container with all of the host's text counts.
     """
     whole = tokens.groupBy("host").agg(F.max("pages").alias("all_pages"), F.max("chars").alias("all_chars"))
-    holds_most = F.col("chars") >= MOST_TEXT * F.col("all_chars")
+    holds_all = F.col("chars") == F.col("all_chars")
     classes = tokens.join(whole, "host").groupBy("host", "all_pages", "pages", "vector")
-    classes = classes.agg(F.max("most_times").alias("most_times"), F.max(F.when(holds_most, F.struct("depth", "chars", "path"))).alias("slot"))
+    classes = classes.agg(F.max("most_times").alias("most_times"), F.max(F.when(holds_all, F.struct("depth", "chars", "path"))).alias("slot"))
     valid = classes.where((F.col("pages") >= COMMON * F.col("all_pages")) & (F.col("most_times") == 1))
     return valid.groupBy("host").agg(F.max("slot")["path"].alias("article"))
 

@@ -57,3 +57,10 @@ def test_containers_that_repeat_on_a_page_are_no_template(spark):
     assert [r.article for r in article_paths(occurrence_vectors(pages)).collect()] == ["/html/body/main"]
     found = {(r.page_id, r.main_text) for r in extract_main_text(pages).collect()}
     assert found == {(k, "\n".join(f"{('word ' * k)}{end}" for end in ("one", "two"))) for k in range(1, 6)}
+
+
+def test_headline_and_lead_outside_the_largest_container_stay(spark):
+    page = "<html><body><nav>Menu</nav><article><h1>Title {0}</h1><p>Lead {0}</p><div class='body'><p>{1}{0}</p></div></article></body></html>"
+    pages = spark.createDataFrame([(k, "https://a.example/", page.format(k, "word " * 50)) for k in range(8)], SCHEMA)
+    found = {r.page_id: r.main_text for r in extract_main_text(pages).collect()}
+    assert found == {k: f"Title {k}\nLead {k}\n{'word ' * 50}{k}" for k in range(8)}
