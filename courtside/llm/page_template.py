@@ -1,16 +1,18 @@
 """Extracts the main text of web pages by deducing each site's page template.
 
-Every container of a page is a token, told apart by its path. Over all pages of
+Every container of a page is a token, told apart by its path, and so is every
+block of text, told apart by path and wording. Over all pages of
 a host, tokens with the same occurrence vector form an equivalence class; the
 vectors are compared by a checksum that is built up by a plain aggregation, so a
 host of any size takes one row per token. A class is valid if it is on most pages
 and never twice on one. Valid classes nest into the host's template. Its deepest
 container that holds all text outside menus, adverts and the like is the article,
-and that text is the main text.
+and that text is the main text, without the blocks that most pages repeat.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html as entities
 import re
 from collections import Counter
@@ -30,17 +32,24 @@ NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>
 CONTAINERS = frozenset("html head body header nav main article section aside footer div form ul ol dl table figure".split())
 BLOCKS = CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th thead tbody tfoot caption blockquote pre hr address figcaption details summary".split())
 #: Containers that never belong to an article, by element and by words in their names.
+#: Names are a hint: they say nothing about the elements in ``INSIDE``, nor about a
+#: container with the page's headline or main element, and "no-sidebar" names a layout.
 OUTSIDE = frozenset("head nav header footer aside form".split())
+INSIDE = frozenset("html body main article".split())
 OUTSIDE_NAMES = re.compile(
-    r"(?:^|[-_\s])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|menu|nav(?:bar|igation)?|breadcrumbs?|sidebar|"
+    r"(?:^|(?<!\bno)(?<!\bhas)(?<!\bwith)(?<!\bwithout)[-_]|\s)(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|menu|nav(?:bar|igation)?|breadcrumbs?|sidebar|"
     r"cookies?|consent|notice|newsletter|subscribe|popup|modal|comments?|respond|replies|share|sharing|social|related|footer|header)(?:$|[-_\s\d])",
     re.I,
 )
 #: A template container is on at least this share of a host's pages.
 COMMON = 0.5
+#: Fewer pages than these may repeat a text because they are versions of one article.
+REPEATED_ON = 5
+#: Stands for any text, so that it is on all pages that have some.
+ANY_TEXT = 0
 
 TOKENS = T.ArrayType(
-    T.StructType([T.StructField("path", T.StringType()), T.StructField("depth", T.IntegerType()), T.StructField("times", T.IntegerType()), T.StructField("chars", T.LongType())])
+    T.StructType([T.StructField("path", T.StringType()), T.StructField("depth", T.IntegerType()), T.StructField("times", T.IntegerType()), T.StructField("chars", T.LongType()), T.StructField("wording", T.LongType())])
 )
 
 
@@ -49,8 +58,11 @@ def text_blocks(page: str) -> tuple[list[tuple[str, str, bool]], Counter[str]]:
 
     A block is the path of its container, its text, and whether it may be article text.
     """
-    open_tags: list[tuple[str, str, bool]] = [("", "", True)]
-    blocks: list[tuple[str, str, bool]] = []
+    # Per open container: element, path, whether its element allows article text, and
+    # the named containers around it. A headline inside clears the names.
+    open_tags: list[tuple[str, str, bool, tuple[int, ...]]] = [("", "", True, ())]
+    blocks: list[tuple[str, str, bool, tuple[int, ...]]] = []
+    cleared: set[int] = set()
     times: Counter[str] = Counter()
     pieces: list[str] = []
 
@@ -58,7 +70,7 @@ def text_blocks(page: str) -> tuple[list[tuple[str, str, bool]], Counter[str]]:
         text = " ".join(entities.unescape("".join(pieces)).split()) if pieces else ""
         pieces.clear()
         if text:
-            blocks.append((open_tags[-1][1], text, open_tags[-1][2]))
+            blocks.append((open_tags[-1][1], text, *open_tags[-1][2:]))
 
     at = 0
     for m in MARKUP.finditer(page):
@@ -73,6 +85,8 @@ def text_blocks(page: str) -> tuple[list[tuple[str, str, bool]], Counter[str]]:
         if tag not in BLOCKS:
             continue
         close_block()
+        if tag in ("h1", "main") and not m[2] and open_tags[-1][2]:
+            cleared.update(open_tags[-1][3])
         if tag not in CONTAINERS:
             continue
         if m[2]:
@@ -82,28 +96,42 @@ def text_blocks(page: str) -> tuple[list[tuple[str, str, bool]], Counter[str]]:
                     break
         elif not m[0].endswith("/>"):
             names = " ".join(a or b or c for a, b, c in NAMED.findall(m[4]))
-            inside = open_tags[-1][2] and tag not in OUTSIDE and not OUTSIDE_NAMES.search(names)
+            inside = open_tags[-1][2] and tag not in OUTSIDE
+            hints = open_tags[-1][3]
+            if tag not in INSIDE and OUTSIDE_NAMES.search(names):
+                hints = (*hints, m.start())
             # Numbers in names tell single pages apart, not places in the template.
             label = re.sub(r"\d+", "", ".".join([tag, *names.split()]))
             path = f"{open_tags[-1][1]}/{label}"
             times[path] += 1
-            open_tags.append((tag, path, inside))
+            open_tags.append((tag, path, inside, hints))
     pieces.append(page[at:])
     close_block()
-    return blocks, times
+    return [(path, text, inside and cleared.issuperset(hints)) for path, text, inside, hints in blocks], times
+
+
+def wording(path: str, text: str) -> int:
+    """Key of a block of text at its place in the page."""
+    key = f"{path}\n{text}".encode("utf-8", "surrogatepass")
+    return int.from_bytes(hashlib.blake2b(key, digest_size=8).digest(), "little", signed=True)
 
 
 def _page_tokens(pages: list[str | None]) -> list[list[dict]]:
     out = []
     for page in pages:
         chars: Counter[str] = Counter()
+        said: Counter[int] = Counter()
         blocks, times = text_blocks(page or "")
         for path, text, inside in blocks:
             if inside:
+                said[wording(path, text)] += 1
                 while path:
                     chars[path] += len(text)
                     path = path.rpartition("/")[0]
-        out.append([{"path": p, "depth": p.count("/"), "times": times[p], "chars": n} for p, n in chars.items()])
+        containers = [{"path": p, "depth": p.count("/"), "times": times[p], "chars": n} for p, n in chars.items()]
+        if said:
+            said[ANY_TEXT] = 1
+        out.append(containers + [{"times": n, "wording": key} for key, n in said.items()])
     return out
 
 
@@ -115,11 +143,13 @@ def host_of(url: str):
 def occurrence_vectors(pages: DataFrame, html: str = "html", url: str = "url", page_id: str = "page_id") -> DataFrame:
     """Per host and container path: on how many pages it is, how often at most, and how much text it holds.
 
-    Paths of one host with the same ``vector`` occur equally often on every page.
+    Blocks of text have a ``wording`` in place of a path. Tokens of one host with
+    the same ``vector`` occur equally often on every page. Equal pages count once.
     """
     tokens = pages.select(host_of(url).alias("host"), F.col(page_id).alias("page"), F.col(html).alias("html"))
-    tokens = tokens.withColumn("t", F.explode(text_function(_page_tokens, TOKENS)("html")))
-    return tokens.groupBy("host", "t.path", "t.depth").agg(
+    tokens = tokens.select("host", "page", F.xxhash64("html").alias("body"), text_function(_page_tokens, TOKENS)("html").alias("tokens"))
+    tokens = tokens.groupBy("host", "body").agg(F.min("page").alias("page"), F.any_value("tokens").alias("tokens"))
+    return tokens.withColumn("t", F.explode("tokens")).groupBy("host", "t.path", "t.depth", "t.wording").agg(
         F.count(F.lit(1)).alias("pages"),
         F.max("t.times").alias("most_times"),
         F.sum("t.chars").alias("chars"),
@@ -132,6 +162,7 @@ def article_paths(tokens: DataFrame) -> DataFrame:
 
     Of each equivalence class, only the deepest container with all of the host's text counts.
     """
+    tokens = tokens.where("wording IS NULL")
     whole = tokens.groupBy("host").agg(F.max("pages").alias("all_pages"), F.max("chars").alias("all_chars"))
     holds_all = F.col("chars") == F.col("all_chars")
     classes = tokens.join(whole, "host").groupBy("host", "all_pages", "pages", "vector")
@@ -140,10 +171,21 @@ def article_paths(tokens: DataFrame) -> DataFrame:
     return valid.groupBy("host").agg(F.max("slot")["path"].alias("article"))
 
 
-def _main_text(pages: list[str | None], articles: list[str | None]) -> list[str]:
+def repeated_texts(tokens: DataFrame) -> DataFrame:
+    """Per host, the blocks of text that most of its pages repeat.
+
+    These are few: a host has no more of them than two of its pages have blocks.
+    """
+    whole = tokens.where(F.col("wording") == ANY_TEXT).select("host", F.col("pages").alias("all_pages"))
+    texts = tokens.where((F.col("wording") != ANY_TEXT) & (F.col("pages") >= REPEATED_ON)).join(whole, "host")
+    return texts.where(F.col("pages") >= COMMON * F.col("all_pages")).groupBy("host").agg(F.collect_list("wording").alias("repeated"))
+
+
+def _main_text(pages: list[str | None], articles: list[str | None], repeated: list[list[int] | None]) -> list[str]:
     out = []
-    for page, article in zip(pages, articles):
-        blocks = [(path, text) for path, text, inside in text_blocks(page or "")[0] if inside]
+    for page, article, known in zip(pages, articles, repeated):
+        template = set(known or ())
+        blocks = [(path, text) for path, text, inside in text_blocks(page or "")[0] if inside and not (template and wording(path, text) in template)]
         own = [text for path, text in blocks if article and (path == article or path.startswith(article + "/"))]
         out.append("\n".join(own or [text for _, text in blocks]))
     return out
@@ -153,14 +195,15 @@ def extract_main_text(pages: DataFrame, html: str = "html", url: str = "url", pa
     """``pages`` with the main text of each: its blocks in page order, one per line.
 
     A page that lacks its host's article container gives all text outside menus
-    and the like. Null and empty pages give an empty text. Pages without a web
+    and the like. Text that at least half of a host's pages repeat in the same
+    place, and five at least, is left out. Null and empty pages give an empty text. Pages without a web
     address count as one host. Repeated rows and other columns stay.
     """
     tokens = stored(occurrence_vectors(pages, html, url, page_id), "occurrence-vectors")
-    articles = stored(article_paths(tokens), "article-paths")
-    articles = articles.select(F.col("host").alias("_host"), F.col("article").alias("_article"))
+    articles = stored(article_paths(tokens).join(repeated_texts(tokens), "host", "full"), "article-paths")
+    articles = articles.select(F.col("host").alias("_host"), F.col("article").alias("_article"), F.col("repeated").alias("_repeated"))
     placed = pages.join(articles, host_of(url) == F.col("_host"), "left").drop("_host")
-    return placed.withColumn(output, text_function(_main_text, T.StringType())(html, "_article")).drop("_article")
+    return placed.withColumn(output, text_function(_main_text, T.StringType())(html, "_article", "_repeated")).drop("_article", "_repeated")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

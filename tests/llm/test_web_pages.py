@@ -64,3 +64,13 @@ def test_headline_and_lead_outside_the_largest_container_stay(spark):
     pages = spark.createDataFrame([(k, "https://a.example/", page.format(k, "word " * 50)) for k in range(8)], SCHEMA)
     found = {r.page_id: r.main_text for r in extract_main_text(pages).collect()}
     assert found == {k: f"Title {k}\nLead {k}\n{'word ' * 50}{k}" for k in range(8)}
+
+
+def test_names_are_a_hint_and_repeated_text_is_template(spark):
+    page = """<html><body class='has-sidebar'><div class='promo wrap'><article class='post no-sidebar'><h1>Title {0}</h1>
+<div><p>Read our terms.</p></div><p>Text {0}</p><div class='sidebar'>Side {0}</div></article></div></body></html>"""
+    rows = [(k, "https://a.example/", page.format(k)) for k in range(8)]
+    rows += [(10 + k, "https://b.example/", "<html><body><p>One page at many addresses</p></body></html>") for k in range(8)]
+    rows += [(20 + k, "https://c.example/", f"<p>Read our terms.<p>Text {k}") for k in range(8)]
+    found = {r.page_id: r.main_text for r in extract_main_text(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {k: f"Title {k}\nText {k}" for k in range(8)} | {10 + k: "One page at many addresses" for k in range(8)} | {20 + k: f"Text {k}" for k in range(8)}
