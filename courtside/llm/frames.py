@@ -63,12 +63,41 @@ def text_function(process: Callable[..., list | pa.Array], returns: T.DataType,
     return column
 
 
+def scratch_table(df: DataFrame, purpose: str) -> tuple[DataFrame, str]:
+    """Writes a table to the shared scratch folder and reads it back; also returns its path."""
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), path
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Writes a table to the shared scratch folder and reads it back.
 
     Later steps read the files instead of repeating the work, also after an
     executor is lost.
     """
-    path = scratch_path(df.sparkSession, purpose)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return scratch_table(df, purpose)[0]
+
+
+#: So many keys with the most rows are joined by broadcast; any other key has less than a hundredth.
+BUSY_KEYS = 100
+
+
+def join_per_key(df: DataFrame, per_key: DataFrame, key: str) -> DataFrame:
+    """``df`` with the columns of ``per_key``: one row per value of ``key``, null included.
+
+    ``n_rows`` in ``per_key`` says how many rows of ``df`` have the key; it is not
+    returned. Rows of busy keys never meet in one task.
+    """
+    values = [c for c in per_key.columns if c not in (key, "n_rows")]
+    busy = per_key.orderBy(F.desc("n_rows"), key).limit(BUSY_KEYS)
+    busy = stored(busy.select(F.col(key).alias("_busy_key"), F.struct(*values).alias("_busy")), "busy-keys")
+    joined = df.join(F.broadcast(busy), F.col(key).eqNullSafe(F.col("_busy_key")), "left")
+    others = per_key.join(F.broadcast(busy), F.col(key).eqNullSafe(F.col("_busy_key")), "left_anti")
+    if others.isEmpty():
+        return joined.select(*df.columns, "_busy.*")
+    others = others.select(F.col(key).alias("_key"), F.lit(0).alias("_part"), F.struct(*values).alias("_other"))
+    # Rows that are served go to many parts, in which nothing is joined to them.
+    served = F.when(F.col("_busy").isNull(), 0).otherwise(1 + F.pmod(F.xxhash64(*df.columns), F.lit(1 << 20)).cast("int"))
+    joined = joined.withColumn("_at", served).join(others, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_at") == F.col("_part")), "left")
+    return joined.withColumn("_found", F.coalesce("_busy", "_other")).select(*df.columns, "_found.*")
