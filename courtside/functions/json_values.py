@@ -29,21 +29,48 @@ _INSTANT_TEXT = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}"
 # Stands behind a text to show that a parser got to its end.
 _END = "end of the text"
 
+# Spark's reader also takes single quotes and NaN, which are not JSON.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def whole(text: Column | str) -> Column:
     """The text of a JSON value that makes up all of ``text``; NULL for anything else.
 
     Spark's parsers stop after the first value. Here the text is read as the
     first element of an array whose second one marks the end, so text after the
-    value, a bracket too many or single quotes make it NULL. Repeated keys are
-    allowed.
+    value, a bracket too many, single quotes, NaN or Infinity make it NULL.
+    Repeated keys are allowed.
     """
     wrapped = F.concat(F.lit("["), _col(text), F.lit(f',"{_END}"]'))
-    parts = F.from_json(wrapped, "array<string>", {"allowSingleQuotes": "false"})
+    parts = F.from_json(wrapped, "array<string>", STRICT)
     complete = F.filter(F.array(parts), lambda p: (F.size(p) == 2) & (F.get(p, F.lit(1)) == _END))
     return F.get(F.get(complete, F.lit(0)), F.lit(0))
 
 
+def elements(array: Column | str) -> Column:
+    """The JSON text of each element of a JSON array, text elements in quotes.
+
+    Spark gives text elements without their quotes, so the array is also written
+    as one text, in which each element's first character tells its kind.
+    """
+    bare = F.from_json(_col(array), "array<string>", STRICT)
+    # With two more elements, an array of one is written with its brackets too.
+    longer = F.regexp_replace(_col(array), r"\]\s*$", ",0,0]")
+
+    def walk(written: Column) -> Column:
+        def step(done: Column, element: Column) -> Column:
+            listed = F.to_json(F.array(element))
+            quoted = F.substr(listed, F.lit(2), F.char_length(listed) - 2)
+            is_text = F.substr(written, done["at"], F.lit(1)) == '"'
+            own = F.when(element.isNull(), "null").when(is_text, quoted).otherwise(element)
+            return F.struct((done["at"] + F.char_length(own) + 1).alias("at"), F.concat(done["found"], F.array(own)).alias("found"))
+
+        start = F.struct(F.lit(2).alias("at"), F.array().cast("array<string>").alias("found"))
+        return F.aggregate(bare, start, step, lambda done: done["found"])
+
+    return F.get(F.transform(F.array(F.get_json_object(longer, "$[*]")), walk), F.lit(0))
+
+
 def parse(text: Column | str) -> Column:
     """JSON text to VARIANT; NULL when the text is not one valid JSON value.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from courtside.functions import json_values as jv
 from courtside.operators.graph import components
+from courtside.operators.posting import validate_posts
 from courtside.sources import pages
 
 SCHEMA = "fetch_id long, endpoint string, page int, fetched_at timestamp, body string"
@@ -22,7 +23,7 @@ def landed(spark, *bodies):
 def test_only_whole_arrays_are_pages(spark):
     good = ["[]", ' [1, {"a": 2}]\n', '[{"id": 1}, {"id": 2, "id": 3}, {"id": 4}]', '["]"]']
     # Deliberately corrupted bodies, made up for this test.
-    bad = ["[1][2]", "[1,2]]", "['a']", "[1", '{"a": 1}', "", "[1] junk", "1,2]", "null"]
+    bad = ["[1][2]", "[1,2]]", "['a']", "[1", '{"a": 1}', "", "[1] junk", "1,2]", "null", "[NaN]", "[1, Infinity]", '[{"name": -Infinity}]']
     rows = pages.decode_json_pages(landed(spark, *good, *bad)).orderBy("fetch_id").collect()
     assert [r.ok for r in rows] == [True] * len(good) + [False] * len(bad)
     assert [r.n_records for r in rows][: len(good)] == [0, 2, 3, 1]
@@ -36,15 +37,18 @@ def test_a_repeated_key_loses_no_record(spark, allowed):
     try:
         body = '[{"id": 1}, {"id": 2, "id": 3}, {"id": 4}]'
         assert pages.read_paged_json(landed(spark, body)).count() == 3
+        mixed = ['{"a":1,"a":2}', '"abc"', '"5"', "5", "true", '"true"', "null", '[1,"x"]', '"{}"', '"é \\"q\\" \\\\"', "{}", '"NaN"']
+        found = pages.read_paged_json(landed(spark, f"[{', '.join(mixed)}]", '[ "one" ] ', '[{"a":1,"a":1}]')).orderBy("fetch_id", "position").collect()
+        assert [r.record for r in found] == [*mixed, '"one"', '{"a":1,"a":1}']
     finally:
         spark.conf.set(name, before)
 
 
 def test_only_whole_objects_are_posts(spark):
-    bodies = ['{"a": 1}', '{"a": 1} junk', '{"a": 1} {"a": 2}', '{"a": 1}}', '{"a": 1, "a": 2}', None]
+    bodies = ['{"a": NaN}', '{"a": 1}', '{"a": 1} junk', '{"a": 1} {"a": 2}', '{"a": 1}}', '{"a": 1, "a": 2}', None]
     rows = spark.createDataFrame([(k, b) for k, b in enumerate(bodies)], "k int, b string")
     found = rows.select("k", jv.is_object(jv.parse("b")).alias("ok")).orderBy("k").collect()
-    assert [r.ok for r in found] == [True, False, False, False, True, False]
+    assert [r.ok for r in found] == [False, True, False, False, False, True, False]
 
 
 def test_times_without_seconds_and_in_basic_form(spark):
@@ -59,3 +63,11 @@ def test_a_long_chain_with_hostile_ids_is_one_component(spark):
     nodes = spark.createDataFrame([(k,) for k in order], "node long")
     edges = spark.createDataFrame(list(zip(order, order[1:])), "a long, b long")
     assert {r.label for r in components(nodes, edges).collect()} == {0}
+
+
+def test_not_a_number_is_no_value_of_a_post(spark):
+    # Made-up posts; NaN is not JSON, but many parsers take it.
+    posts = [(1, "teams", '{"id": 900001, "name": NaN, "city": "Rome", "primary_color": "red"}'),
+             (2, "teams", '{"id": 900001, "name": "NaN", "city": "Rome", "primary_color": "red"}')]
+    table = spark.createDataFrame([(k, TIME, e, b) for k, e, b in posts], "request_id long, received_at timestamp, endpoint string, body string")
+    assert {r.request_id: r.valid for r in validate_posts(table).collect()} == {1: False, 2: True}
