@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtside.operators.records import GAME_LOAD, TEAM_LOAD, check_records, non_null_array
-from courtside.operators.upsert import latest_by_key, upsert
+from courtside.operators.records import (
+    GAME_KEY, GAME_LOAD, TEAM_LOAD, check_records, non_null_array,
+)
+from courtside.operators.upsert import identify, latest_by_key, upsert
 from courtside.schemas import GAMES, TEAMS
 
 RECORD_ORDER = ("fetched_at", "fetch_id", "page", "position")
@@ -26,15 +28,15 @@ def _check(records: DataFrame, rules) -> DataFrame:
                          variant_col=variant, time_field="timestamp")
 
 
-def check_team_records(records: DataFrame) -> DataFrame:
+def check_team_records(records: DataFrame, rules=TEAM_LOAD) -> DataFrame:
     """Team records with typed fields, reasons and valid."""
-    return _check(records, TEAM_LOAD)
+    return _check(records, rules)
 
 
-def check_game_records(records: DataFrame, teams: DataFrame) -> DataFrame:
+def check_game_records(records: DataFrame, teams: DataFrame, rules=GAME_LOAD) -> DataFrame:
     """Game records with typed fields, reasons and valid; non-null team ids
     must name stored teams."""
-    checked = _check(records, GAME_LOAD)
+    checked = _check(records, rules)
     ids = teams.select("id").distinct()
 
     def flag(col: str) -> DataFrame:
@@ -75,5 +77,13 @@ def upsert_checked(checked: DataFrame, stored: DataFrame, columns: list[str]) ->
     return upsert(stored, latest_accepted(checked, columns), "id")
 
 
+def upsert_matched(checked: DataFrame, stored: DataFrame) -> DataFrame:
+    """Stored games with the latest accepted record per date and teams applied, added
+    games with new ids."""
+    latest = latest_by_key(checked.where("valid"), GAME_KEY,
+                           [c for c in GAMES.fieldNames() if c != "id"], F.struct(*RECORD_ORDER))
+    return upsert(stored, identify(latest, stored, GAME_KEY), "id")
+
+
 def rejected(checked: DataFrame) -> DataFrame:
     return checked.where(~F.col("valid")).select(*REJECT_COLUMNS)

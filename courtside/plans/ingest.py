@@ -14,17 +14,18 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.operators import feeds
 from courtside.operators.loading import (
-    check_game_records, check_team_records, upsert_checked,
+    check_game_records, check_team_records, upsert_checked, upsert_matched,
 )
 from courtside.operators.quality import constraint_violations, orphans, team_references
 from courtside.operators.ranking import power_ranking
-from courtside.operators.records import project_game_columns
+from courtside.operators.records import GAME_MATCH, project_game_columns
 from courtside.operators.upsert import latest_by_key, upsert
 from courtside.plans.quality import ensure_tables, stored_tables
 from courtside.plans.standings import POWER_RANKING_SQL, report
@@ -86,10 +87,17 @@ def _quarantine(checked: DataFrame, pages: DataFrame, flags: DataFrame) -> DataF
     return records.unionByName(bad_pages)
 
 
-def _load_endpoint(store: TableStore, pages: DataFrame, endpoint: str, check,
-                   columns: list[str], checks) -> DataFrame:
+def load_endpoint(store: TableStore, pages: DataFrame, endpoint: str,
+                  check: Callable[[DataFrame], DataFrame],
+                  merge: Callable[[DataFrame, DataFrame], DataFrame],
+                  checks: Callable[[DataFrame], DataFrame],
+                  also: Callable[[DataFrame], object] = lambda checked: None) -> DataFrame:
     """Shared load steps for one endpoint.
 
+    ``check`` turns records into checked ones, ``merge`` applies these to the stored
+    table, and ``checks`` finds what breaks the table's rules afterwards. ``also``
+    writes what else the load should leave behind; the cursor moves last.
+
     Page flags (one row per page, no bodies) and the checked records are each
     computed once and checkpointed; the table write, the quarantine, the
     cursor and the log all read those results.
@@ -99,10 +107,11 @@ def _load_endpoint(store: TableStore, pages: DataFrame, endpoint: str, check,
     flags = pg.page_flags(mine).checkpoint(eager=True)
     records = pg.read_paged_json(mine, with_variant=True, flags=flags)
     checked = check(records).checkpoint(eager=True)
-    store.write(endpoint, upsert_checked(checked, store.read(endpoint), columns))
+    store.write(endpoint, merge(checked, store.read(endpoint)))
     table = store.read(endpoint)
     store.write(f"{endpoint}_quarantine", _quarantine(checked, mine, flags))
     store.write(f"{endpoint}_checks", checks(table))
+    also(checked)
     summary = checked.agg(F.count(F.lit(1)).alias("n"),
                           F.count_distinct("fetch_id").alias("f")).first()
     store.write("cursors", feeds.advance_cursor(store.read("cursors"), endpoint,
@@ -111,29 +120,52 @@ def _load_endpoint(store: TableStore, pages: DataFrame, endpoint: str, check,
     return table
 
 
-def _team_checks(table: DataFrame) -> DataFrame:
+def team_checks(table: DataFrame) -> DataFrame:
+    """Stored teams that break the table's constraints."""
     return constraint_violations(table, TEAMS_SPEC).withColumn(
         "team_id", F.lit(None).cast("long"))
 
 
+def game_checks(teams: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Finds stored games that break the table's constraints or name a team not in ``teams``."""
+
+    def checks(table: DataFrame) -> DataFrame:
+        found = orphans(team_references(table), teams, "games").withColumn(
+            "rule", F.lit("orphan"))
+        return constraint_violations(table, GAMES_SPEC).withColumn(
+            "team_id", F.lit(None).cast("long")).unionByName(found)
+
+    return checks
+
+
+def merge_by_id(columns: list[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """Applies the latest accepted record per id to a stored table."""
+    return lambda checked, stored: upsert_checked(checked, stored, columns)
+
+
 def load_team_pages(store: TableStore, pages: DataFrame) -> DataFrame:
     """Load the team records of ``pages`` into the store's teams table."""
-    return _load_endpoint(store, pages, "teams", check_team_records, TEAMS.fieldNames(),
-                          _team_checks)
+    return load_endpoint(store, pages, "teams", check_team_records,
+                         merge_by_id(TEAMS.fieldNames()), team_checks)
 
 
 def load_game_pages(store: TableStore, pages: DataFrame) -> DataFrame:
     """Load the game records of ``pages`` into the store's games table."""
     teams = store.read("teams")
+    return load_endpoint(store, pages, "games", lambda r: check_game_records(r, teams),
+                         merge_by_id(GAMES.fieldNames()), game_checks(teams))
 
-    def checks(table: DataFrame) -> DataFrame:
-        found = orphans(team_references(table), teams, "games").withColumn(
-            "rule", F.lit("orphan"))
-        return constraint_violations(table, GAMES_SPEC).withColumn(
-            "team_id", F.lit(None).cast("long")).unionByName(found)
 
-    return _load_endpoint(store, pages, "games", lambda r: check_game_records(r, teams),
-                          GAMES.fieldNames(), checks)
+def load_game_pages_without_id(store: TableStore, pages: DataFrame) -> DataFrame:
+    """Load game records that carry no id, or one to ignore, into the store's games.
+
+    Date, home team and away team tell games apart. A game that is not stored yet gets
+    a new id. Loading the same pages again changes nothing.
+    """
+    teams = store.read("teams")
+    return load_endpoint(store, pages, "games",
+                         lambda r: check_game_records(r, teams, GAME_MATCH),
+                         upsert_matched, game_checks(teams))
 
 
 def refresh_ranking(store: TableStore) -> DataFrame:
@@ -164,6 +196,16 @@ def ingest_game_pages(spark: SparkSession, data_dir: str, tables_dir: str | None
     return load_game_pages(store, _pages(spark, data_dir))
 
 
+def ingest_games_without_id(spark: SparkSession, data_dir: str, tables_dir: str | None = None
+                            ) -> DataFrame:
+    """Load landed game pages by date and teams; ``id`` is NULL for games added now."""
+    store = stored_tables(spark, data_dir, "ingest-games-without-id", tables_dir)
+    ensure_tables(store, ("games",))
+    known = store.read("games").agg(F.max("id")).first()[0]
+    games = load_game_pages_without_id(store, _pages(spark, data_dir))
+    return games.withColumn("id", F.when(F.col("id") <= F.lit(known).cast("long"), F.col("id")))
+
+
 def ranking_refresh(spark: SparkSession, data_dir: str, tables_dir: str | None = None
                     ) -> DataFrame:
     """Recompute the power ranking and store it over the previous one, by rank."""
