@@ -6,10 +6,14 @@ copies of one record.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows per block in the blocked prefix maximum: a block's window holds at
+from courtside.session import checkpoint_root
+
+# Rows per block of a running value: a block's window holds at
 # most this many distinct positions, whatever the feed's size.
 PREFIX_BLOCK = 1 << 16
 
@@ -27,32 +31,38 @@ def repeated_deliveries(feed: DataFrame, feed_name: str) -> DataFrame:
             .select(F.lit(feed_name).alias("feed"), "seq", "copies", "id"))
 
 
-def prefix_max_before(rows: DataFrame, order: str, value: str, out: str,
-                      block: int = PREFIX_BLOCK, levels: int = 3) -> DataFrame:
-    """Add ``out``: the greatest ``value`` over rows with a smaller ``order``.
+def prefix_before(rows: DataFrame, order: str, value: str, out: str,
+                  by: Sequence[str] = (), total: bool = False,
+                  block: int = PREFIX_BLOCK, levels: int = 3) -> DataFrame:
+    """Add ``out``: the greatest ``value``, or the ``total``, over rows with a smaller
+    ``order``; NULL where there are none. ``by`` names groups to keep apart.
 
-    ``order`` must be a unique integer. Rows are cut into blocks of ``block``
-    order values. A window inside each block gives the running maximum; the
-    maximum of all earlier blocks is found in the same way over the per-block
-    maxima, in blocks of blocks. With three levels of 65,536 every integer
-    up to 2^48 falls into one block at the top.
+    ``order`` must be an integer that is unique in its group. Rows are cut into blocks
+    of ``block`` order values. A window inside each block gives the running value;
+    that of all earlier blocks is found in the same way over one stored row per
+    block, in blocks of blocks. With three levels of 65,536 every integer up to
+    2^48 falls into one block at the top. No group has to fit into one task.
     """
+    by, merge = list(by), F.sum if total else F.max
     blk, top, run, carry = (f"_{name}{levels}" for name in ("blk", "top", "run", "carry"))
     with_block = rows.withColumn(blk, F.floor(F.col(order) / block) if levels else F.lit(0))
-    inside = Window.partitionBy(blk).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    running = with_block.withColumn(run, F.max(value).over(inside))
+    inside = Window.partitionBy(*by, blk).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    running = with_block.withColumn(run, merge(value).over(inside))
     if not levels:
         return running.withColumnRenamed(run, out).drop(blk)
-    maxima = with_block.groupBy(blk).agg(F.max(value).alias(top))
-    earlier = prefix_max_before(maxima, blk, top, carry, block, levels - 1).select(blk, carry)
-    return (running.join(earlier, blk)
-            .withColumn(out, F.greatest(run, carry)).drop(blk, run, carry))
+    tops = with_block.groupBy(*by, blk).agg(merge(value).alias(top))
+    if levels == 3:  # the levels above read this small table, not the rows again
+        checkpoint_root(rows.sparkSession)
+        tops = tops.checkpoint(eager=True)
+    earlier = prefix_before(tops, blk, top, carry, by, total, block, levels - 1).select(*by, blk, carry)
+    both = F.coalesce(F.col(run) + F.col(carry), run, carry) if total else F.greatest(run, carry)
+    return running.join(earlier, [*by, blk]).withColumn(out, both).drop(blk, run, carry)
 
 
 def late_records(game_feed: DataFrame) -> DataFrame:
     """Records whose change time is older than one delivered before them."""
     rows = distinct_positions(game_feed.select("seq", "id", "timestamp"))
-    marked = prefix_max_before(rows, "seq", "timestamp", "newest_before")
+    marked = prefix_before(rows, "seq", "timestamp", "newest_before")
     lag = (F.unix_micros("newest_before") - F.unix_micros("timestamp")) / F.lit(1e6)
     return (marked.where(F.col("timestamp") < F.col("newest_before"))
             .select("seq", "id", "timestamp", "newest_before",

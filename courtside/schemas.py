@@ -47,6 +47,12 @@ LOOKUP_REQUESTS = _struct(("request_id", LongType()), ("requested_at", Timestamp
 
 CURSORS = _struct(("endpoint", StringType()), ("last_timestamp", TimestampType()))
 
+# What repeated syncs leave behind: the last run that loaded each game, and per run
+# and endpoint the cursor it sent and the records it received.
+GAME_RUNS = _struct(("id", LongType()), ("last_run", IntegerType()))
+SYNC_RUNS = _struct(("run", IntegerType()), ("endpoint", StringType()),
+                    ("cursor_sent", TimestampType()), ("records", LongType()))
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -79,10 +85,12 @@ SCHEMAS: dict[str, StructType] = {
     "submissions": SUBMISSIONS,
     "lookup_requests": LOOKUP_REQUESTS,
     "cursors": CURSORS,
+    "game_runs": GAME_RUNS,
+    "sync_runs": SYNC_RUNS,
 }
 
 __all__ = [
     "TEAMS", "GAMES", "RANKING", "GAME_FEED", "TEAM_FEED", "FEED_PAGES", "SUBMISSIONS",
-    "LOOKUP_REQUESTS", "CURSORS", "TableSpec", "TEAMS_SPEC", "GAMES_SPEC", "RANKING_SPEC",
-    "SCHEMAS",
+    "LOOKUP_REQUESTS", "CURSORS", "GAME_RUNS", "SYNC_RUNS", "TableSpec", "TEAMS_SPEC",
+    "GAMES_SPEC", "RANKING_SPEC", "SCHEMAS",
 ]

@@ -191,10 +191,10 @@ def test_empty_and_null_inputs(spark):
 
 
 def test_prefix_maximum_over_several_levels(spark):
-    from courtside.operators.feeds import prefix_max_before
+    from courtside.operators.feeds import prefix_before
     values = {k * k: (k * 37) % 101 if k % 7 else None for k in range(60)}
     rows = spark.createDataFrame(list(values.items()), "seq long, v long")
-    got = {r.seq: r.before for r in prefix_max_before(rows, "seq", "v", "before", block=4).collect()}
+    got = {r.seq: r.before for r in prefix_before(rows, "seq", "v", "before", block=4).collect()}
     want, top = {}, None
     for seq, v in values.items():
         want[seq] = top
