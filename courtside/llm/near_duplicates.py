@@ -225,8 +225,9 @@ def keep_one_of_each_class(docs: DataFrame, text: str = "text", doc_id: str = "d
     without an id goes if its class has one with an id.
     """
     found = link_near_duplicates(docs, text, doc_id)
-    extra = found.where(~F.col("doc_id").eqNullSafe(F.col("class_id"))).select(F.col("doc_id").alias("_id"), F.col("body").alias("_body")).distinct()
-    return docs.join(extra, F.col(doc_id).eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_body")), "left_anti")
+    extra = found.where(~F.col("doc_id").eqNullSafe(F.col("class_id"))).select("doc_id", "body").distinct()
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(doc_id).alias("id"), F.xxhash64(text).alias("hash"))
+    return rows.join(extra, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("body")), "left_anti").select("row.*")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
