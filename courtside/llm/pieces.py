@@ -16,7 +16,8 @@ import numpy as np
 #: Unicode's white space; unlike Python's, it leaves out the separators 1C to 1F.
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 LATIN = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff"
-PIECE = re.compile(f"[{WHITE_SPACE}]*[{LATIN}]++(?![^\\x00-\\x7f])|[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
+#: The first form is the commonest one and is found faster than the general ones.
+PIECE = re.compile(f" ?[{LATIN}]++(?![^\\x00-\\x7f])|[{WHITE_SPACE}]*[{LATIN}]++(?![^\\x00-\\x7f])|[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
 #: A worker forgets its pieces once they hold so many characters.
 MOST_CHARACTERS = 6_000_000
 #: New pieces are encoded in lists of about so many characters.
@@ -50,7 +51,7 @@ class PieceEncoder:
         if self.characters > self.most_characters:
             self.forget()
         known, find = len(self.numbers), self.numbers.__getitem__
-        found = [np.array(list(map(find, PIECE.findall(t))) if t else [], np.int32) for t in texts]
+        found = [np.fromiter(map(find, PIECE.findall(t or "")), np.int32) for t in texts]
         if len(self.numbers) > known:
             new = list(self.numbers)[known:]
             lengths = np.cumsum([len(p) for p in new])

@@ -11,6 +11,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -23,6 +24,8 @@ from courtside.session import scratch_path
 
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = 0
+#: Most pieces that are encoded as one text.
+JOINED = 200
 #: Text of one block; blocks are written, found and decoded one by one.
 BLOCK_BYTES = 8_000_000
 
@@ -46,9 +49,24 @@ class LibraryTokenizer:
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.encode_special_tokens = True
 
+        vocabulary = tokenizer.get_vocab()
+        n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        for token, number in vocabulary.items():
+            n_bytes[number] = len(token)  # a byte-level token has one character per byte
+
         def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-            own = [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-            return np.fromiter(chain.from_iterable(own), np.uint32), np.array([len(i) for i in own], np.int64)
+            # Pieces that begin with a space are encoded together with those before them, as
+            # in a text, which is faster. Token lengths then tell where each piece ends.
+            alone = np.fromiter((p.isspace() for p in pieces), bool, len(pieces))
+            begins = np.fromiter((p[0] != " " for p in pieces), bool, len(pieces)) | alone
+            begins[1:] |= alone[:-1]
+            cuts = [*np.flatnonzero(begins[1:] | (np.arange(1, len(pieces)) % JOINED == 0)) + 1, len(pieces)]
+            texts = ["".join(pieces[low:high]) for low, high in zip([0, *cuts], cuts)]
+            own = [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            ids = np.fromiter(chain.from_iterable(own), np.uint32)
+            ends = np.cumsum(np.fromiter((len(p.encode()) for p in pieces), np.int64, len(pieces)))
+            last = np.searchsorted(np.cumsum(n_bytes[ids]), ends, side="right")
+            return ids, np.diff(last, prepend=0)
 
         return PieceEncoder(encode, most_characters=12_000_000)  # new pieces are what takes the time here
 
@@ -77,7 +95,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: LibraryTokenizer,
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        path, out, offset, rows = "", None, 0, []
+        path, out, offset, rows, number = "", None, 0, [], TaskContext.get().partitionId()
         for batch in batches:
             for low, high in slices(batch.column(1), BLOCK_BYTES):
                 if out is None:
@@ -85,7 +103,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: LibraryTokenizer,
                 part = batch.slice(low, high - low)
                 block, n_ids = _block(part.column(0), part.column(1).to_pylist(), shared.value, end_id)
                 out.write(block)
-                rows.append({"file": int(path.rsplit("/part-", 1)[1][:5]), "path": path, "offset": offset, "size": len(block), "n_docs": len(part), "n_ids": n_ids})
+                rows.append({"file": number, "path": path, "offset": offset, "size": len(block), "n_docs": len(part), "n_ids": n_ids})
                 offset += len(block)
         if out is not None:
             out.close()
