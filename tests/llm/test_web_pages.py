@@ -74,3 +74,16 @@ def test_names_are_a_hint_and_repeated_text_is_template(spark):
     rows += [(20 + k, "https://c.example/", f"<p>Read our terms.<p>Text {k}") for k in range(8)]
     found = {r.page_id: r.main_text for r in extract_main_text(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert found == {k: f"Title {k}\nText {k}" for k in range(8)} | {10 + k: "One page at many addresses" for k in range(8)} | {20 + k: f"Text {k}" for k in range(8)}
+
+
+def test_sections_headings_and_headers_of_an_article_stay(spark):
+    page = """<html><body><header>Site {0}</header><article><header><h1>Dish {0}</h1><p title=it's>By {0}</p></header>
+<p><a href=/o'brien>Lead {0}</a></p><h2>Ingredients</h2><p>{0} eggs</p><table><tr><th>Size</th><th>Price</th></tr><tr><td>{0} g</td></tr></table>
+<h2>Newsletter</h2><p>Sign up now.</p>{1}<h2>Method</h2><p>Stir {0} times, don't stop</p><div class="site-footer">Bye {0}</div></article></body></html>"""
+    extra = {2: "<section class='related-work'>Others found more.</section>", 3: "<div class='share-prices'>Prices rose.</div>", 4: "<div class='notice'>Only here.</div>"}
+    rows = [(k, "https://a.example/", page.format(k, extra.get(k, ""))) for k in range(8)]
+    table = spark.createDataFrame([(*r, 1) for r in rows], f"{SCHEMA}, _host int")
+    found = {r.page_id: r.main_text for r in extract_main_text(table).collect()}
+    said = {2: "Others found more.\n", 3: "Prices rose.\n", 4: "Only here.\n"}
+    for k in range(8):
+        assert found[k] == f"Dish {k}\nBy {k}\nLead {k}\nIngredients\n{k} eggs\nSize\nPrice\n{k} g\n{said.get(k, '')}Method\nStir {k} times, don't stop"
