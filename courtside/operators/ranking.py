@@ -81,12 +81,17 @@ def rank_order() -> list:
             F.col("team_id").asc()]
 
 
-def rank_teams(stats: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Number teams 1..N by the ranking order (per ``partition_by`` group)."""
-    ranked = ordinal(with_points(stats), rank_order(), "rank", partition_by)
+def number_teams(standing: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Number teams with points 1..N by the ranking order (per ``partition_by`` group)."""
+    ranked = ordinal(standing, rank_order(), "rank", partition_by)
     return ranked.withColumn("rank", F.col("rank").cast("long"))
 
 
+def rank_teams(stats: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """``number_teams`` for wins and losses, from which points follow."""
+    return number_teams(with_points(stats), partition_by)
+
+
 def power_ranking(teams: DataFrame, games: DataFrame) -> DataFrame:
     """Every team ranked once, 1..N."""
     return rank_teams(team_stats(teams, games)).select(*RANKING_COLUMNS)

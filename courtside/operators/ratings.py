@@ -18,7 +18,11 @@ current ratings of the teams they involve.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+
 import pandas as pd
+from pyspark import inheritable_thread_target
 from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
@@ -28,6 +32,7 @@ from pyspark.sql import functions as F
 from courtside.operators.graph import components
 from courtside.operators.laplacian import solve_laplacian
 from courtside.operators.ordinal import ordinal
+from courtside.operators.seasons import season_of
 from courtside.session import scratch_path
 from courtside.sources.store import remove_tree
 
@@ -111,14 +116,19 @@ def massey_ratings(teams: DataFrame, games: DataFrame) -> DataFrame:
 MODEL_ITERATIONS = 2000
 
 
-def _home_win_fit(teams: DataFrame, games: DataFrame):
-    """(model, index, size) of the regularised paired-comparison model."""
+def won_games(teams: DataFrame, games: DataFrame) -> DataFrame:
+    """Games with a winner between two different known teams, and ``won``: 1 for home."""
     used = rated_games(teams, games).where(F.col("home_team_score") != F.col("away_team_score"))
-    index = team_index(teams)
+    return used.withColumn("won", (F.col("home_team_score") > F.col("away_team_score")).cast("double"))
+
+
+def _home_win_fit(teams: DataFrame, games: DataFrame, index: DataFrame | None = None):
+    """(model, index, size) of the regularised paired-comparison model."""
+    used = won_games(teams, games)
+    index = team_index(teams) if index is None else index
     size = index.count()
-    won = (F.col("home_team_score") > F.col("away_team_score")).cast("double")
     pairs = _indexed_pairs(used, index).groupBy("hi", "ai").agg(
-        F.count(F.lit(1)).cast("double").alias("n"), F.sum(won).alias("y"))
+        F.count(F.lit(1)).cast("double").alias("n"), F.sum("won").alias("y"))
     rows = pairs.select("hi", "ai", F.inline(F.array(
         F.struct(F.lit(1.0).alias("label"), F.col("y").alias("w")),
         F.struct(F.lit(0.0).alias("label"), (F.col("n") - F.col("y")).alias("w")))))
@@ -165,6 +175,42 @@ def game_outcome_forecast(teams: DataFrame, games: DataFrame) -> DataFrame:
         *cols, vector_to_array(F.col("probability"))[1].alias("p_home"))
 
 
+def season_forecasts(teams: DataFrame, games: DataFrame, seasons: Sequence[int]) -> DataFrame:
+    """Per season, how well a model of all earlier games forecasts its games.
+
+    Returns season, train_games, test_games, log_loss, brier and base_log_loss, the
+    loss of the plain share of home wins. The measures are NULL without test games or
+    unless both home and away wins are there to learn from. Each season's model sees
+    only games before it; all share one numbering of the teams.
+    """
+    spark = teams.sparkSession
+    played = won_games(teams, games).select(*games.columns, "won", season_of(F.col("game_date")).alias("season")).checkpoint(eager=True)
+    index = team_index(teams).checkpoint(eager=True)
+    known = [(r["season"], r["n"], r["won"]) for r in played.groupBy("season").agg(F.count(F.lit(1)).alias("n"), F.sum("won").alias("won")).collect()]
+
+    @inheritable_thread_target(spark)
+    def measured(season: int) -> tuple:
+        n_train = sum(n for s, n, _ in known if s < season)
+        home_wins = sum(won for s, _, won in known if s < season)
+        n_test = sum(n for s, n, _ in known if s == season)
+        if not n_test or not 0 < home_wins < n_train:
+            return season, n_train, n_test, None, None, None
+        model, _, size = _home_win_fit(teams, played.where(F.col("season") < season).select(*games.columns), index)
+        tests = _indexed_pairs(played.where(F.col("season") == season), index)
+        scored = model.transform(tests.withColumn("features", _difference_vector(size)(F.col("hi"), F.col("ai"))))
+        # Log-odds of what happened, so that no probability is rounded to 0 or 1.
+        odds = vector_to_array("rawPrediction")[1] * (2 * F.col("won") - 1)
+        loss = F.when(odds > 0, F.log1p(F.exp(-odds))).otherwise(F.log1p(F.exp(odds)) - odds)
+        share = home_wins / n_train
+        base = -F.log(F.when(F.col("won") == 1, F.lit(share)).otherwise(F.lit(1 - share)))
+        return season, n_train, n_test, *scored.agg(F.avg(loss), F.avg(F.pow(1 - F.exp(-loss), 2)), F.avg(base)).first()
+
+    # A fit is many short jobs in a row, so those of several seasons fill the cluster together.
+    with ThreadPoolExecutor(max(len(seasons), 1)) as pool:
+        rows = list(pool.map(measured, seasons))
+    return spark.createDataFrame(rows, "season int, train_games long, test_games long, log_loss double, brier double, base_log_loss double")
+
+
 def _chunk_replayer(start_rating: float = ELO_START, k: float = ELO_K,
                     scale: float = ELO_SCALE):
     """The per-chunk replay, as a closure so it ships to executors by value."""

@@ -3,15 +3,19 @@ and the published page feed."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from courtside.operators import forecast, generate, graph, ratings, sketches
+from courtside.operators import forecast, generate, graph, odds, ratings, sketches
 from courtside.session import scratch_path
 from courtside.sources import publish
 from courtside.sources.tables import read_table
 
 # Seed of the demo schedule job.
 DEMO_SEED = 2024
+# Seasons, by the year they start in, on which the home-win model is tested.
+TESTED_SEASONS = (2022, 2023, 2024, 2025)
 
 
 def _tg(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -58,6 +62,18 @@ def game_outcome_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.game_outcome_forecast(*_tg(spark, data_dir))
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str,
+                      seasons: Sequence[int] = TESTED_SEASONS) -> DataFrame:
+    """Per season, the loss of the home-win model fitted to the games before it."""
+    return ratings.season_forecasts(*_tg(spark, data_dir), seasons)
+
+
+def final_ranking_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected points, expected rank and chance of the top ten once all games are decided."""
+    teams, games = _tg(spark, data_dir)
+    return odds.final_ranking_odds(teams, games, ratings.game_outcome_forecast(teams, games))
+
+
 def score_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast scores of unplayed games from teams' past scoring."""
     return forecast.score_forecast(*_tg(spark, data_dir))

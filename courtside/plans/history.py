@@ -1,9 +1,10 @@
-"""History jobs: team versions over time, and past rankings with the names then in force."""
+"""History jobs: team versions over time, past rankings with the names then in force, and runs."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from courtside.operators import streaks
 from courtside.operators.history import in_force_by_month, record_versions
 from courtside.plans.standings import MONTHLY_RANKING_HISTORY_SQL, monthly_ranking_history
 from courtside.sources.tables import read_table
@@ -20,6 +21,11 @@ def ranking_with_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return named.select("month", "rank", "team_id", "version", "name", "city", "wins", "losses", "points", "score_differential")
 
 
+def team_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's longest winning and losing runs, and the run it is on now."""
+    return streaks.team_streaks(read_table(spark, data_dir, "teams"), read_table(spark, data_dir, "games"))
+
+
 TEAM_HISTORY_SQL = """
 WITH records AS (
     SELECT id, NULL AS seq, NULL AS fetched_at, name, city, primary_color FROM teams
@@ -44,3 +50,31 @@ SELECT h.month, h.rank, h.team_id, v.version, v.name, v.city, h.wins, h.losses,
 FROM history h JOIN versions v ON v.id = h.team_id
  AND (v.valid_from IS NULL OR v.valid_from < timezone('UTC', CAST(h.month + INTERVAL 1 MONTH AS TIMESTAMP)))
 QUALIFY row_number() OVER (PARTITION BY h.month, h.team_id ORDER BY v.version DESC) = 1"""
+
+
+TEAM_STREAKS_SQL = """
+WITH played AS (
+    SELECT * FROM games WHERE home_team_score IS NOT NULL AND away_team_score IS NOT NULL
+      AND home_team_id IS DISTINCT FROM away_team_id
+),
+sides AS (
+    SELECT home_team_id AS team_id, id, game_date, sign(home_team_score - away_team_score) AS r FROM played
+    UNION ALL
+    SELECT away_team_id, id, game_date, sign(away_team_score - home_team_score) FROM played
+),
+placed AS (
+    SELECT *, row_number() OVER (PARTITION BY team_id ORDER BY game_date, id)
+            - row_number() OVER (PARTITION BY team_id, r ORDER BY game_date, id) AS island
+    FROM sides WHERE team_id IS NOT NULL
+),
+runs AS (
+    SELECT team_id, r, count(*) AS n, min(game_date) AS first, max(game_date) AS last, max((game_date, id)) AS newest
+    FROM placed GROUP BY team_id, r, island
+),
+wins AS (SELECT * FROM runs WHERE r = 1 QUALIFY row_number() OVER (PARTITION BY team_id ORDER BY n DESC, newest) = 1),
+losses AS (SELECT * FROM runs WHERE r = -1 QUALIFY row_number() OVER (PARTITION BY team_id ORDER BY n DESC, newest) = 1),
+latest AS (SELECT * FROM runs QUALIFY row_number() OVER (PARTITION BY team_id ORDER BY newest DESC) = 1)
+SELECT t.id AS team_id, coalesce(w.n, 0), w.first, w.last, coalesce(l.n, 0), l.first, l.last,
+       CAST(coalesce(c.r * c.n, 0) AS INTEGER)
+FROM teams t LEFT JOIN wins w ON w.team_id = t.id LEFT JOIN losses l ON l.team_id = t.id
+LEFT JOIN latest c ON c.team_id = t.id"""

@@ -28,6 +28,12 @@ def test_versions_and_names_match_sql(spark, folder):
     assert_same(history.ranking_with_names(spark, data_dir), con, history.RANKING_WITH_NAMES_SQL)
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_streaks_match_sql(spark, folder):
+    data_dir = os.path.join(data_root(), folder)
+    assert_same(history.team_streaks(spark, data_dir), duck_over(data_dir), history.TEAM_STREAKS_SQL)
+
+
 def test_equal_records_start_no_version(spark):
     # Made-up feed: one team changes its colour back and forth, with repeats.
     day = lambda n: dt.datetime(2025, 1, n)
