@@ -129,14 +129,17 @@ def _home_win_fit(teams: DataFrame, games: DataFrame, index: DataFrame | None =
     size = index.count()
     pairs = _indexed_pairs(used, index).groupBy("hi", "ai").agg(
         F.count(F.lit(1)).cast("double").alias("n"), F.sum("won").alias("y"))
-    rows = pairs.select("hi", "ai", F.inline(F.array(
-        F.struct(F.lit(1.0).alias("label"), F.col("y").alias("w")),
-        F.struct(F.lit(0.0).alias("label"), (F.col("n") - F.col("y")).alias("w")))))
-    rows = rows.where(F.col("w") > 0)
     total = used.count()
     if total == 0 or size == 0:
         return None, index, size
-    data = rows.withColumn("features", _difference_vector(max(size, 1))(F.col("hi"), F.col("ai")))
+    # Building vectors takes most of the time and the pairs are few bytes, so adaptive
+    # execution would leave them all to one task.
+    pairs = pairs.repartition(max(teams.sparkSession.sparkContext.defaultParallelism, 1))
+    pairs = pairs.withColumn("features", _difference_vector(size)(F.col("hi"), F.col("ai")))
+    data = pairs.select("features", F.inline(F.array(
+        F.struct(F.lit(1.0).alias("label"), F.col("y").alias("w")),
+        F.struct(F.lit(0.0).alias("label"), (F.col("n") - F.col("y")).alias("w")))))
+    data = data.where(F.col("w") > 0)
     model = LogisticRegression(fitIntercept=True, regParam=1.0 / total, elasticNetParam=0.0,
                                standardization=False, maxIter=MODEL_ITERATIONS, tol=1e-12,
                                weightCol="w").fit(data)
