@@ -10,10 +10,10 @@ read back by scoring unit vectors with the fitted model, which MLlib ships to
 the executors, so no coefficient table is assembled on the driver.
 
 Elo is a strict replay in date order: each game's update depends on every
-earlier game of both teams, so it cannot be split across tasks. Games are
-numbered in replay order and cut into chunks of bounded size; chunks run one
-after another, each in one task that receives only its own games and the
-current ratings of the teams they involve.
+earlier game of both teams. Leagues whose teams never meet don't depend on each
+other, so they are replayed side by side. A league's games are numbered in replay
+order and cut into blocks of bounded size; these run one after another, each in one
+task that receives only its own games and the current ratings of their teams.
 """
 
 from __future__ import annotations
@@ -26,18 +26,18 @@ from pyspark import inheritable_thread_target
 from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.operators.graph import components
 from courtside.operators.laplacian import solve_laplacian
 from courtside.operators.ordinal import ordinal
 from courtside.operators.seasons import season_of
-from courtside.session import scratch_path
+from courtside.session import checkpoint_root, scratch_path
 from courtside.sources.store import remove_tree
 
 ELO_START, ELO_K, ELO_SCALE = 1500.0, 20.0, 400.0
-# Games per Elo chunk: bounds the rows one replay task holds.
+# Games per block of a replay: bounds the rows one task holds.
 ELO_CHUNK = 1_000_000
 
 
@@ -92,11 +92,12 @@ def massey_ratings(teams: DataFrame, games: DataFrame) -> DataFrame:
     L the Laplacian of the games graph (weights: games per pair) and b each
     team's summed margin; they are solved by conjugate gradients.
     """
+    checkpoint_root(teams.sparkSession)
     used = rated_games(teams, games)
     home, away = F.col("home_team_id"), F.col("away_team_id")
     margin = F.col("home_team_score").cast("double") - F.col("away_team_score").cast("double")
     edges = (used.groupBy(F.least(home, away).alias("a"), F.greatest(home, away).alias("b"))
-             .agg(F.count(F.lit(1)).cast("double").alias("w")))
+             .agg(F.count(F.lit(1)).cast("double").alias("w")).checkpoint(eager=True))
     rhs = (used.select(F.inline(F.array(
         F.struct(home.alias("node"), margin.alias("m")),
         F.struct(away.alias("node"), (-margin).alias("m")))))
@@ -112,6 +113,23 @@ def massey_ratings(teams: DataFrame, games: DataFrame) -> DataFrame:
             .select("team_id", F.coalesce("rating", F.lit(0.0)).alias("rating")))
 
 
+def strength_of_schedule(teams: DataFrame, games: DataFrame) -> DataFrame:
+    """(team_id, games, schedule_strength): the mean rating of the opponents a team met.
+
+    Least squares makes the margins of a team's games add up to what the ratings
+    predict, so the mean is its own rating less its mean margin. This takes one sum per
+    team and no join of games with opponents. It is NULL for a team without games.
+    """
+    home, away = F.col("home_team_id"), F.col("away_team_id")
+    margin = F.col("home_team_score").cast("long") - F.col("away_team_score").cast("long")
+    margins = (rated_games(teams, games).select(F.inline(F.array(
+        F.struct(home.alias("team_id"), margin.alias("margin")),
+        F.struct(away.alias("team_id"), (-margin).alias("margin")))))
+        .groupBy("team_id").agg(F.count(F.lit(1)).alias("games"), F.avg("margin").alias("margin")))
+    return massey_ratings(teams, games).join(margins, "team_id", "left").select(
+        "team_id", F.coalesce("games", F.lit(0)).alias("games"), (F.col("rating") - F.col("margin")).alias("schedule_strength"))
+
+
 # Far more than a fit needs; one that gets here is reported, not returned.
 MODEL_ITERATIONS = 2000
 
@@ -214,59 +232,103 @@ def season_forecasts(teams: DataFrame, games: DataFrame, seasons: Sequence[int])
     return spark.createDataFrame(rows, "season int, train_games long, test_games long, log_loss double, brier double, base_log_loss double")
 
 
-def _chunk_replayer(start_rating: float = ELO_START, k: float = ELO_K,
-                    scale: float = ELO_SCALE):
-    """The per-chunk replay, as a closure so it ships to executors by value."""
+def _month_replayer(start_rating: float = ELO_START, k: float = ELO_K, scale: float = ELO_SCALE):
+    """The replay of one block of games, as a closure so it ships to executors by value."""
 
     def replay(games: pd.DataFrame, start: pd.DataFrame) -> pd.DataFrame:
         rating = dict(zip(start["team_id"], start["rating"]))
         played = dict(zip(start["team_id"], start["games"]))
+        ends = {}
         games = games.sort_values("_n")
-        for home, away, hs, aw in zip(games["home_team_id"], games["away_team_id"],
-                                      games["home_team_score"], games["away_team_score"]):
+        for month, home, away, hs, aw in zip(games["month"], games["home_team_id"], games["away_team_id"],
+                                             games["home_team_score"], games["away_team_score"]):
             h = rating.get(home, start_rating)
             a = rating.get(away, start_rating)
             expected = 1.0 / (1.0 + 10.0 ** ((a - h) / scale))
             result = 1.0 if hs > aw else (0.5 if hs == aw else 0.0)
             delta = k * (result - expected)
             rating[home], rating[away] = h + delta, a - delta
-            played[home] = played.get(home, 0) + 1
-            played[away] = played.get(away, 0) + 1
-        return pd.DataFrame({"team_id": list(rating), "rating": list(rating.values()),
-                             "games": [played[t] for t in rating]})
+            for team in (home, away):
+                played[team] = played.get(team, 0) + 1
+                ends[team, month] = (rating[team], played[team])
+        return pd.DataFrame([(*key, *end) for key, end in ends.items()],
+                            columns=["team_id", "month", "rating", "games"])
 
     return replay
 
 
-def elo_ratings(teams: DataFrame, games: DataFrame, chunk: int = ELO_CHUNK) -> DataFrame:
-    """Ratings after replaying games by date then id, every team from 1500.
+def elo_months(teams: DataFrame, games: DataFrame, chunk: int = ELO_CHUNK) -> DataFrame:
+    """(team_id, month, rating, games) at the end of every month in which a team played.
 
-    The numbered games are written once as a table partitioned by chunk in
-    the shared checkpoint folder, so each chunk's replay reads only its own
-    folder; the ratings state is checkpointed after every chunk.
+    Games are replayed by date, then id, every team from 1500; ``games`` counts those up to
+    then. The numbered games are written once as a table partitioned by block in the shared
+    checkpoint folder. A step replays one block of every league and adds its ratings to a
+    second table; what later steps need of them is checkpointed.
     """
     spark = teams.sparkSession
+    checkpoint_root(spark)
+    home, away = F.col("home_team_id"), F.col("away_team_id")
     used = rated_games(teams, games).select(
-        "id", "game_date", "home_team_id", "away_team_id", "home_team_score", "away_team_score")
-    numbered = ordinal(used, [F.col("game_date").asc(), F.col("id").asc()], "_n") \
-        .withColumn("_chunk", F.floor((F.col("_n") - 1) / chunk).cast("long"))
-    chunked = scratch_path(spark, "elo-chunks")
-    numbered.write.partitionBy("_chunk").parquet(chunked)
-    numbered = spark.read.schema(numbered.schema).parquet(chunked)
-    state = (teams.select(F.col("id").alias("team_id")).distinct()
-             .select("team_id", F.lit(ELO_START).alias("rating"), F.lit(0).cast("long")
-                     .alias("games")).checkpoint(eager=True))
-    chunks = numbered.agg(F.max("_chunk").alias("m")).first()["m"]
-    replay = _chunk_replayer()
-    for k in range(0 if chunks is None else int(chunks) + 1):
-        part = numbered.where(F.col("_chunk") == k)
-        involved = (part.select(F.col("home_team_id").alias("team_id"))
-                    .union(part.select("away_team_id")).distinct())
-        start = state.join(involved, "team_id", "left_semi").withColumn("_chunk", F.lit(k))
-        updated = (part.groupBy("_chunk").cogroup(start.groupBy("_chunk"))
-                   .applyInPandas(replay, "team_id long, rating double, games long"))
-        state = (state.join(updated.select("team_id"), "team_id", "left_anti")
-                 .unionByName(updated).checkpoint(eager=True))
-    # The ratings are checkpointed; the chunk table this run wrote can go.
-    remove_tree(spark, chunked)
-    return state
+        "id", "game_date", F.trunc("game_date", "month").alias("month"),
+        "home_team_id", "away_team_id", "home_team_score", "away_team_score").checkpoint(eager=True)
+    if used.count() > chunk:
+        pairs = used.select(F.least(home, away).alias("a"), F.greatest(home, away).alias("b")).distinct()
+        leagues = components(teams.select(F.col("id").alias("node")).distinct(), pairs)
+        used = used.join(leagues.select(F.col("node").alias("home_team_id"), F.col("label").alias("league")), "home_team_id")
+    else:  # one task can replay them all
+        used = used.withColumn("league", F.lit(0).cast("long"))
+    numbered = ordinal(used, [F.col("game_date").asc(), F.col("id").asc()], "_n", ("league",)) \
+        .withColumn("_block", F.floor((F.col("_n") - 1) / chunk).cast("long"))
+    blocks, months = scratch_path(spark, "elo-blocks"), scratch_path(spark, "elo-months")
+    numbered.write.partitionBy("_block").parquet(blocks)
+    numbered = spark.read.schema(numbered.schema).parquet(blocks)
+    found = "team_id long, month date, rating double, games long"
+    state = spark.createDataFrame([], "team_id long, rating double, games long")
+    last = numbered.agg(F.max("_block")).first()[0]
+    steps = range(0 if last is None else last + 1)
+    replay = _month_replayer()
+    for step in steps:
+        part = numbered.where(F.col("_block") == step)
+        playing = part.select(F.col("league").alias("of_league"), F.explode(F.array(home, away)).alias("team_id")).distinct()
+        start = state.join(playing, "team_id").select("of_league", *state.columns)
+        (part.groupBy("league").cogroup(start.groupBy("of_league"))
+         .applyInPandas(replay, found).write.parquet(f"{months}/step={step}"))
+        if step < steps[-1]:
+            latest = (spark.read.schema(found).parquet(f"{months}/step={step}")
+                      .groupBy("team_id").agg(F.max_by("rating", "games").alias("rating"), F.max("games").alias("games")))
+            state = state.join(latest, "team_id", "left_anti").unionByName(latest).checkpoint(eager=True)
+    if not steps:
+        return spark.createDataFrame([], found)
+    # A month can end one block and begin the next.
+    ends = (spark.read.schema(found).parquet(*[f"{months}/step={step}" for step in steps])
+            .groupBy("team_id", "month").agg(F.max_by("rating", "games").alias("rating"), F.max("games").alias("games"))
+            .checkpoint(eager=True))
+    # The ratings are checkpointed; the tables this run wrote can go.
+    remove_tree(spark, blocks)
+    remove_tree(spark, months)
+    return ends
+
+
+def elo_ratings(teams: DataFrame, games: DataFrame, chunk: int = ELO_CHUNK) -> DataFrame:
+    """(team_id, rating, games) per team after replaying all games."""
+    last = elo_months(teams, games, chunk).groupBy("team_id").agg(
+        F.max_by("rating", "month").alias("rating"), F.max("games").alias("games"))
+    return (teams.select(F.col("id").alias("team_id")).distinct().join(last, "team_id", "left")
+            .select("team_id", F.coalesce("rating", F.lit(ELO_START)).alias("rating"), F.coalesce("games", F.lit(0)).alias("games")))
+
+
+def elo_history(teams: DataFrame, games: DataFrame, chunk: int = ELO_CHUNK) -> DataFrame:
+    """(month, team_id, rating, games) at the end of every month from the first game to the last.
+
+    A team keeps its rating through months without games, and has 1500 before its first.
+    """
+    played = elo_months(teams, games, chunk)
+    first, last = played.agg(F.min("month"), F.max("month")).first()
+    first, last = F.lit(first).cast("date"), F.lit(last).cast("date")
+    new = (teams.select(F.col("id").alias("team_id")).distinct()
+           .join(played.where(F.col("month") == first), "team_id", "left_anti")
+           .select("team_id", first.alias("month"), F.lit(ELO_START).alias("rating"), F.lit(0).cast("long").alias("games")))
+    following = F.lead("month").over(Window.partitionBy("team_id").orderBy("month"))
+    held = played.unionByName(new).withColumn("until", F.coalesce(F.add_months(following, -1), last))
+    return held.select(F.explode(F.sequence("month", "until", F.expr("INTERVAL 1 MONTH"))).alias("month"),
+                       "team_id", "rating", "games")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtside.operators import forecast, generate, graph, odds, ratings, sketches
+from courtside.operators import forecast, generate, graph, network, odds, ratings, sketches
 from courtside.session import scratch_path
 from courtside.sources import publish
 from courtside.sources.tables import read_table
@@ -47,11 +47,26 @@ def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.elo_ratings(*_tg(spark, data_dir))
 
 
+def elo_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every team's Elo rating at the end of every month."""
+    return ratings.elo_history(*_tg(spark, data_dir))
+
+
 def massey_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares ratings explaining score margins."""
     return ratings.massey_ratings(*_tg(spark, data_dir))
 
 
+def strength_of_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean rating of the opponents each team met."""
+    return ratings.strength_of_schedule(*_tg(spark, data_dir))
+
+
+def win_network_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's score by whom it beat."""
+    return network.win_network_scores(*_tg(spark, data_dir))
+
+
 def home_win_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fitted team strengths and home advantage."""
     return ratings.home_win_model(*_tg(spark, data_dir))

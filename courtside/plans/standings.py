@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from courtside.functions.scoring import report_line
 from courtside.operators import ranking as rk
-from courtside.operators import seasons
+from courtside.operators import seasons, tiebreak
 from courtside.sources.tables import read_table
 
 # Parameters of the as-of ranking and the monthly ranking history.
@@ -55,6 +55,11 @@ def power_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return rk.power_ranking(*_teams_games(spark, data_dir))
 
 
+def ranking_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranking with equal points split by the games among the tied teams."""
+    return tiebreak.head_to_head_ranking(*_teams_games(spark, data_dir))
+
+
 def ranking_top_ten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best teams of the power ranking, in rank order."""
     return rk.top_teams(*_teams_games(spark, data_dir), n=10)
