@@ -16,7 +16,11 @@ import numpy as np
 #: Patterns are searched in groups of similar length, because the shortest
 #: pattern of a group limits how far the search can skip.
 LENGTH_CLASSES = (8, 32)
-TABLE_BITS = 17
+#: Slots of a shift table per distinct block, so that most slots allow the longest shift,
+#: and the logarithm of the fewest slots of a table.
+SLOTS_PER_BLOCK, TABLE_BITS = 8, 17
+#: The longest shift; a slot takes one byte.
+LONGEST_SHIFT = 255
 LANE = 1024
 
 
@@ -26,8 +30,12 @@ def _blocks(data: np.ndarray, at: np.ndarray, width: int) -> np.ndarray:
     return words & np.uint64((1 << (8 * width)) - 1) if width < 8 else words
 
 
-def _slot(blocks: np.ndarray) -> np.ndarray:
-    return ((blocks * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+def _slot(blocks: np.ndarray, bits: int) -> np.ndarray:
+    return ((blocks * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - bits)).astype(np.int64)
+
+
+def _table_bits(entries: int) -> int:
+    return max(TABLE_BITS, (SLOTS_PER_BLOCK * entries - 1).bit_length())
 
 
 class _Group:
@@ -39,12 +47,16 @@ class _Group:
         heads = np.frombuffer(b"".join(p[: self.window] for p in patterns) + bytes(8), np.uint8)
         starts = np.arange(len(patterns)) * self.window
         reach = self.window - self.width
-        self.shift = np.full(1 << TABLE_BITS, reach + 1, np.int64)
+        # Windows overlap, so they share most blocks.
+        blocks = np.sort(np.concatenate([_blocks(heads, starts + k, self.width) for k in range(reach + 1)]))
+        distinct = 1 + int(np.count_nonzero(blocks[1:] != blocks[:-1]))
+        self.shift_bits, self.bucket_bits = _table_bits(distinct), _table_bits(len(patterns))
+        self.shift = np.full(1 << self.shift_bits, min(reach + 1, LONGEST_SHIFT), np.uint8)
         for k in range(reach + 1):  # later blocks allow shorter shifts and overwrite earlier ones
-            self.shift[_slot(_blocks(heads, starts + k, self.width))] = reach - k
-        slots = _slot(_blocks(heads, starts + reach, self.width))
+            self.shift[_slot(_blocks(heads, starts + k, self.width), self.shift_bits)] = min(reach - k, LONGEST_SHIFT)
+        slots = _slot(_blocks(heads, starts + reach, self.width), self.bucket_bits)
         order = np.argsort(slots, kind="stable")
-        self.bucket = np.searchsorted(slots[order], np.arange((1 << TABLE_BITS) + 1))
+        self.bucket = np.searchsorted(slots[order], np.arange((1 << self.bucket_bits) + 1))
         self.numbers = np.asarray(numbers)[order]
         self.patterns = [patterns[k] for k in order]
         self.prefix_width = min(8, self.window)
@@ -57,7 +69,7 @@ class _Group:
         found = []
         reach = self.window - self.width
         while len(at):
-            shift = self.shift[_slot(_blocks(data, at + reach, self.width))]
+            shift = self.shift[_slot(_blocks(data, at + reach, self.width), self.shift_bits)]
             hit = shift == 0
             if hit.any():
                 found.append(at[hit])
@@ -68,7 +80,7 @@ class _Group:
 
     def find(self, data: np.ndarray, text: bytes, end: int) -> tuple[list[int], list[int]]:
         at = self.candidates(data, end)
-        slots = _slot(_blocks(data, at + self.window - self.width, self.width))
+        slots = _slot(_blocks(data, at + self.window - self.width, self.width), self.bucket_bits)
         low, sizes = self.bucket[slots], self.bucket[slots + 1] - self.bucket[slots]
         prefix = _blocks(data, at, self.prefix_width)
         positions, numbers = [], []
