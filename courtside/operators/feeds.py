@@ -96,3 +96,27 @@ def rows_since(feed: DataFrame, since: int | None) -> DataFrame:
         return feed
     return feed.where(F.col("timestamp").isNull()
                       | (F.col("timestamp") >= F.timestamp_micros(F.lit(since))))
+
+
+def missed_changes(games: DataFrame, usable: DataFrame, since: int | None) -> DataFrame:
+    """Games that loading only ``rows_since`` leaves wrong or missing, and the row that mends each.
+
+    ``usable`` holds the feed rows that may be loaded at all. One aggregation finds each
+    game's last row and the last one taken; only where these differ can a change be
+    missed, so stored games are compared for those ids alone. ``fields`` names the
+    columns with a wrong value, all of them where the game is missing.
+    """
+    columns = sorted(c for c in games.columns if c != "id")
+    row = F.struct("seq", "timestamp", *columns)
+    late = F.lit(False) if since is None else F.coalesce(F.col("timestamp") < F.timestamp_micros(F.lit(since)), F.lit(False))
+    last = usable.groupBy("id").agg(F.max_by(row, "seq").alias("_last"),
+                                    F.max_by(row, F.when(~late, F.col("seq"))).alias("_taken"))
+    passed_over = last.where(F.col("_taken").isNull() | (F.col("_last.seq") > F.col("_taken.seq")))
+    stored = games.select("id", F.struct(*columns).alias("_stored"))
+    taken = F.when(F.col("_taken").isNotNull(), F.struct(*[F.col(f"_taken.{c}").alias(c) for c in columns]))
+    compared = passed_over.join(stored, "id", "left").withColumn("_held", F.coalesce(taken, "_stored"))
+    missing = F.col("_held").isNull()
+    wrong = [F.when(missing | ~F.col(f"_held.{c}").eqNullSafe(F.col(f"_last.{c}")), F.lit(c)) for c in columns]
+    return (compared.select("id", "_last.seq", "_last.timestamp", missing.alias("missing"),
+                            F.array_compact(F.array(*wrong)).alias("fields"))
+            .where(F.size("fields") > 0))

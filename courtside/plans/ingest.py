@@ -27,6 +27,7 @@ from courtside.operators.quality import constraint_violations, orphans, team_ref
 from courtside.operators.ranking import power_ranking
 from courtside.operators.records import GAME_MATCH, project_game_columns
 from courtside.operators.upsert import latest_by_key, upsert
+from courtside.plans.feeds import STREAM_GAME_FEED_SQL
 from courtside.plans.quality import ensure_tables, stored_tables
 from courtside.plans.standings import POWER_RANKING_SQL, report
 from courtside.schemas import GAMES, GAMES_SPEC, TEAMS, TEAMS_SPEC
@@ -34,6 +35,7 @@ from courtside.sources import pages as pg
 from courtside.sources.paged_api import land_fetch, landed_pages
 from courtside.sources.store import TableStore, path_exists
 from courtside.sources.tables import read_table
+from courtside.streaming.feeds import known_teams_only
 
 log = logging.getLogger("courtside.ingest")
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
@@ -278,6 +280,15 @@ def incremental_ingest(spark: SparkSession, data_dir: str, tables_dir: str | Non
     return store.read("games")
 
 
+def missed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Games that ``incremental_ingest`` leaves wrong or missing, since their last change is
+    dated before the cursor, with the feed row that mends each."""
+    since = feeds.cursor_value(read_table(spark, data_dir, "cursors"), "games")
+    named = read_table(spark, data_dir, "game_feed").where(F.col("id").isNotNull())
+    usable = known_teams_only(read_table(spark, data_dir, "teams"))(named)
+    return feeds.missed_changes(read_table(spark, data_dir, "games"), usable, since)
+
+
 RANKING_REFRESH_SQL = f"""
 WITH fresh AS ({POWER_RANKING_SQL})
 SELECT * FROM fresh
@@ -305,6 +316,29 @@ latest AS (
 SELECT * FROM games WHERE id NOT IN (SELECT id FROM latest)
 UNION ALL SELECT * FROM latest"""
 
+# Both loads in full, compared game by game.
+MISSED_CHANGES_SQL = f"""
+WITH loaded AS ({INCREMENTAL_INGEST_SQL}),
+expected AS ({STREAM_GAME_FEED_SQL}),
+applied AS (
+    SELECT id, seq, timestamp FROM game_feed
+    WHERE (home_team_id IS NULL OR home_team_id IN (SELECT id FROM teams))
+      AND (away_team_id IS NULL OR away_team_id IN (SELECT id FROM teams))
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1
+),
+compared AS (
+    SELECT e.id, l.id IS NULL AS missing, list_filter([
+        CASE WHEN l.id IS NULL OR e.away_team_id IS DISTINCT FROM l.away_team_id THEN 'away_team_id' END,
+        CASE WHEN l.id IS NULL OR e.away_team_score IS DISTINCT FROM l.away_team_score THEN 'away_team_score' END,
+        CASE WHEN l.id IS NULL OR e.game_date IS DISTINCT FROM l.game_date THEN 'game_date' END,
+        CASE WHEN l.id IS NULL OR e.home_team_id IS DISTINCT FROM l.home_team_id THEN 'home_team_id' END,
+        CASE WHEN l.id IS NULL OR e.home_team_score IS DISTINCT FROM l.home_team_score THEN 'home_team_score' END
+    ], lambda f: f IS NOT NULL) AS fields
+    FROM expected e LEFT JOIN loaded l ON l.id = e.id
+)
+SELECT c.id, a.seq, a.timestamp, c.missing, c.fields
+FROM compared c JOIN applied a ON a.id = c.id WHERE len(c.fields) > 0"""
+
 _PAGE_COUNTS_SQL = """
 pages AS (SELECT DISTINCT fetch_id, endpoint, page, body FROM feed_pages),
 counted AS (

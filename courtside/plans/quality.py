@@ -1,4 +1,4 @@
-"""Quality jobs: declared constraints, orphan references and table creation."""
+"""Quality jobs: declared constraints, orphan references, duplicate teams and table creation."""
 
 from __future__ import annotations
 
@@ -7,7 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.operators import quality
+from courtside.operators import duplicate_teams, quality
+from courtside.operators.ranking import RANKING_COLUMNS, power_ranking
 from courtside.schemas import GAMES_SPEC, RANKING_SPEC, SCHEMAS, TEAMS_SPEC
 from courtside.session import scratch_path
 from courtside.sources.store import TableStore
@@ -67,6 +68,26 @@ def ensure_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return ensure_tables(stored_tables(spark, data_dir, "ensure-table"))
 
 
+def merge_duplicate_teams(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
+    """Merge teams stored under several ids, give each all its games, and rank the teams that remain.
+
+    Writes ``replaced_ids``, ``games`` and ``teams``, in this order: as long as the
+    teams are not merged, a run that stopped is made good by the next one. ``ids`` lists
+    every id of a team, those that earlier runs replaced included.
+    """
+    store = stored_tables(spark, data_dir, "merge-duplicate-teams", tables_dir)
+    merged = duplicate_teams.merged_teams(store.read("teams"))
+    earlier = store.read("replaced_ids") if store.exists("replaced_ids") else None
+    store.write("replaced_ids", duplicate_teams.replaced_ids(merged, earlier))
+    store.write("games", duplicate_teams.with_surviving_ids(store.read("games"), store.read("replaced_ids")))
+    store.write("teams", merged.drop("ids"))
+    others = store.read("replaced_ids").groupBy("team_id").agg(F.collect_list("id").alias("_others"))
+    ids = F.sort_array(F.concat(F.array("team_id"), F.coalesce("_others", F.array().cast("array<bigint>"))))
+    ranked = power_ranking(store.read("teams"), store.read("games")).join(others, "team_id", "left")
+    first, team, *rest = RANKING_COLUMNS
+    return ranked.select(first, team, ids.alias("ids"), *rest)
+
+
 CHECK_CONSTRAINTS_SQL = """
 SELECT 'teams' AS table_name, id AS key_value, 'name' AS column_name, 'not_null' AS rule
 FROM teams WHERE name IS NULL

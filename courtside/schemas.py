@@ -53,6 +53,9 @@ GAME_RUNS = _struct(("id", LongType()), ("last_run", IntegerType()))
 SYNC_RUNS = _struct(("run", IntegerType()), ("endpoint", StringType()),
                     ("cursor_sent", TimestampType()), ("records", LongType()))
 
+# Ids of teams that were merged into another team, and that team's id.
+REPLACED_IDS = _struct(("id", LongType()), ("team_id", LongType()))
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -87,10 +90,11 @@ SCHEMAS: dict[str, StructType] = {
     "cursors": CURSORS,
     "game_runs": GAME_RUNS,
     "sync_runs": SYNC_RUNS,
+    "replaced_ids": REPLACED_IDS,
 }
 
 __all__ = [
     "TEAMS", "GAMES", "RANKING", "GAME_FEED", "TEAM_FEED", "FEED_PAGES", "SUBMISSIONS",
-    "LOOKUP_REQUESTS", "CURSORS", "GAME_RUNS", "SYNC_RUNS", "TableSpec", "TEAMS_SPEC",
+    "LOOKUP_REQUESTS", "CURSORS", "GAME_RUNS", "SYNC_RUNS", "REPLACED_IDS", "TableSpec", "TEAMS_SPEC",
     "GAMES_SPEC", "RANKING_SPEC", "SCHEMAS",
 ]
