@@ -63,6 +63,14 @@ def text_function(process: Callable[..., list | pa.Array], returns: T.DataType,
     return column
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def scratch_table(df: DataFrame, purpose: str) -> tuple[DataFrame, str]:
     """Writes a table to the shared scratch folder and reads it back; also returns its path."""
     path = scratch_path(df.sparkSession, purpose)

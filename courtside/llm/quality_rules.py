@@ -32,9 +32,8 @@ THRESHOLDS: tuple[tuple[str, float | None, float | None], ...] = (
 )
 
 
-def _measured(docs: DataFrame, text: str) -> DataFrame:
+def _measured(docs: DataFrame) -> DataFrame:
     """Adds the counts that the rules need, each step reading the columns of the one before."""
-    docs = docs.withColumn("_text", F.coalesce(F.col(text), F.lit("")))
     docs = docs.withColumns(
         {
             "_words": F.filter(F.split("_text", f"[{BLANKS}]+"), lambda x: x != ""),
@@ -108,7 +107,12 @@ def apply_quality_rules(docs: DataFrame, text: str = "text", thresholds: tuple[t
     Null and empty texts have no words and break the rule on length. Columns of
     ``docs`` that share a name with a count are replaced; repeated rows stay.
     """
-    return _measured(docs, text).withColumn("broken_rules", broken_rules(thresholds))
+    # Under a name of their own, the caller's columns meet none that the counts are built from.
+    counted = _measured(docs.select(F.struct(*docs.columns).alias("_row"), F.coalesce(F.col(text), F.lit("")).alias("_text")))
+    judged = counted.withColumn("broken_rules", broken_rules(thresholds))
+    added = [c for c in judged.columns if c != "_row"]
+    kept = [F.col("_row")[c].alias(c) for c in docs.columns if c.lower() not in added]
+    return judged.select(*kept, *added)
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
