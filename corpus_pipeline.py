@@ -5,6 +5,11 @@ documents, keep one of each class of near-duplicates, drop documents that hold
 benchmark passages, and encode the rest as token ids. Each stage is a function
 of (spark, docs, data_dir); ``run`` writes its result as Parquet and hands it to
 the next one.
+
+Documents need the columns ``doc_id``, ``text`` and ``n_chars``; further ones pass
+through, but for ``copy_of``, ``token_ids`` and ``n_tokens``, which the stages write.
+A null or empty text has no lines, words or passages: the quality model judges it
+like the training texts without lines, and if it stays it is encoded as no tokens.
 """
 
 from __future__ import annotations
@@ -14,7 +19,7 @@ from pyspark.sql import functions as F
 
 from courtside.llm.byte_bpe import encode_texts, load_vocabulary
 from courtside.llm.decontamination import find_benchmark_passages, is_contaminated
-from courtside.llm.frames import stored
+from courtside.llm.frames import stored, unused_name
 from courtside.llm.line_templates import drop_recurring_lines
 from courtside.llm.near_duplicates import keep_one_of_each_class
 from courtside.llm.quality import ACCEPT, score_quality, train_quality_model
@@ -23,7 +28,8 @@ from courtside.llm.quality import ACCEPT, score_quality, train_quality_model
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose quality score is accepted; the model learns from the labelled ones."""
     model = train_quality_model(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return score_quality(docs, model, output="_score").where(F.col("_score") >= ACCEPT).drop("_score")
+    score = unused_name(docs, "score")
+    return score_quality(docs, model, output=score).where(F.col(score) >= ACCEPT).drop(score)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -31,24 +37,30 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
     ``copy_of`` names the first of a document's near-duplicates, as they were with all lines.
     """
-    cleaned = drop_recurring_lines(docs, output="_cleaned")
-    text = F.when(F.col("text").isNotNull(), F.col("_cleaned.text"))
-    size = F.when(F.col("_cleaned.n_dropped") > 0, F.char_length("_cleaned.text").cast("long")).otherwise(F.col("n_chars"))
-    return cleaned.withColumns({"text": text, "n_chars": size, "copy_of": F.col("_cleaned.copy_of")}).drop("_cleaned")
+    name = unused_name(docs, "cleaned")
+    found, cleaned = drop_recurring_lines(docs, output=name), F.col(name)
+    text = F.when(F.col("text").isNotNull(), cleaned["text"])
+    size = F.when(cleaned["n_dropped"] > 0, F.char_length(cleaned["text"]).cast("long")).otherwise(F.col("n_chars"))
+    return found.withColumns({"text": text, "n_chars": size, "copy_of": cleaned["copy_of"]}).drop(name)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each class of near-duplicates, that with the smallest id.
 
-    Copies may be alike with all their lines or only without those that recur.
+    Copies may be alike with all their lines or only without those that recur; the
+    former are known where ``docs`` come from ``drop_boilerplate``. Texts without
+    words, null ones included, are like no other and stay.
     """
-    return keep_one_of_each_class(docs.where("copy_of IS NULL").drop("copy_of"))
+    if "copy_of" in docs.columns:
+        docs = docs.where("copy_of IS NULL").drop("copy_of")
+    return keep_one_of_each_class(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents of which less than a twentieth lies in benchmark passages."""
-    found = find_benchmark_passages(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"), output="_hits")
-    return found.where(~is_contaminated("_hits")).drop("_hits")
+    hits = unused_name(docs, "hits")
+    found = find_benchmark_passages(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"), output=hits)
+    return found.where(~is_contaminated(hits)).drop(hits)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
