@@ -12,13 +12,24 @@ from pyspark.sql import functions as F
 WINDOW = 5
 BLANKS = " \\t-\\r"
 SYMBOLS = "#*$%&|<>"
-#: Frequent function words of English, German, French and Spanish.
+#: Frequent function words of languages in Latin letters: English, German, French, Spanish,
+#: Italian, Portuguese, Dutch, Swedish, Polish, Czech, Turkish and Indonesian.
 STOP_WORDS = (
     "the of and to in a is that for with as was on are this by be it from or "
     "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als "
     "de la le et les des en un du une que est pour dans qui par sur au avec "
-    "el y los se del las por con una su para es al lo como no"
+    "el y los se del las por con una su para es al lo como no "
+    "di che il non per sono della "
+    "o do da em um uma não os "
+    "het een van dat niet op zijn "
+    "och att det som på är av inte "
+    "i w z na się nie jest że "
+    "v je že s ve byl jako "
+    "ve bir bu da için ile çok "
+    "yang dan di dari untuk ini itu"
 ).split()  # the same word may serve several languages
+#: Share of other than Latin letters in a text from which on these words say nothing about it.
+OTHER_SCRIPT = 0.3
 
 #: (name of the measure, least, most); None leaves that side open.
 THRESHOLDS: tuple[tuple[str, float | None, float | None], ...] = (
@@ -65,6 +76,7 @@ def _measured(docs: DataFrame) -> DataFrame:
             "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
             "n_repeat_words": F.coalesce(covered, F.lit(0)).cast("long"),
             "n_stop_words": F.size(F.filter("_words", lambda w: w.isin(*dict.fromkeys(STOP_WORDS)))).cast("long"),
+            "n_other_letters": F.length(F.regexp_replace("_text", "[\\P{L}\\p{IsLatin}]+", "")).cast("long"),
             "n_capitals": F.length(F.regexp_replace("_text", "[^\\p{Lu}]+", "")).cast("long"),
         }
     ).drop("_text", "_words", "_lines", "_windows", "_sorted", "_starts")
@@ -75,7 +87,7 @@ def _share(part: str, whole: str) -> Column:
 
 
 def measures() -> dict[str, Column]:
-    """The figures that a threshold table may name."""
+    """The figures that a threshold table may name; one that is NULL breaks no rule."""
     return {
         "n_words": F.col("n_words"),
         "repeated_share": _share("n_repeat_words", "n_words"),
@@ -83,7 +95,9 @@ def measures() -> dict[str, Column]:
         "symbol_share": _share("n_symbols", "n_words"),
         "capital_share": _share("n_capitals", "word_chars"),
         # One is added so that a few short sentences are not judged by chance.
-        "stop_word_share": (F.col("n_stop_words") + 1) / F.greatest(F.col("n_words"), F.lit(1)),
+        "stop_word_share": F.when(
+            _share("n_other_letters", "word_chars") < OTHER_SCRIPT, (F.col("n_stop_words") + 1) / F.greatest(F.col("n_words"), F.lit(1))
+        ),
         "duplicate_line_share": _share("n_dup_lines", "n_lines"),
     }
 
