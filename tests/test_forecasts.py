@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import math
+import os
 import random
 
 import numpy as np
@@ -14,6 +15,7 @@ from courtside.operators.odds import final_ranking_odds
 from courtside.operators.ranking import power_ranking
 from courtside.operators.ratings import season_forecasts
 from courtside.schemas import GAMES, TEAMS
+from courtside.session import checkpoint_root
 from tests.fixtures import league
 
 
@@ -84,3 +86,17 @@ def test_odds_match_all_outcomes(spark):
     assert {r.team_id: r.expected_rank for r in again} == {t: r.expected_rank for t, r in found.items()}
     settled = final_ranking_odds(teams, games, forecast.limit(0), draws=3).collect()
     assert {r.team_id: r.expected_rank for r in settled} == {t: r.rank for t, r in now.items()}
+
+
+def test_odds_do_not_store_a_row_per_team_and_draw(spark):
+    teams = spark.createDataFrame([(t, "x", "y", None) for t in range(1, 501)], TEAMS)
+    forecast = spark.range(100).selectExpr("id", "id + 1 AS home_team_id", "id + 101 AS away_team_id", "0.5D AS p_home")
+
+    def stored():
+        folder = checkpoint_root(spark).removeprefix("file:")
+        return sum(os.path.getsize(os.path.join(at, f)) for at, _, files in os.walk(folder) for f in files)
+
+    before = stored()
+    assert final_ranking_odds(teams, spark.createDataFrame([], GAMES), forecast).count() == 500
+    # A million rows of one byte each would take more.
+    assert stored() - before < 1_000_000
