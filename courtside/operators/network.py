@@ -6,7 +6,9 @@ Teams that never lost split theirs over all teams. The scores are what stays the
 under this rule; they are found by applying it again and again.
 
 Games are reduced to one weighted row per winner and loser and stored once. A step joins
-them with the scores and sums per winner, so no task sees more than its part of them.
+them with the scores and sums per winner, so no task sees more than its part of them. The
+scores are shuffled, not broadcast: a broadcast would pass all of them through the driver
+in every step.
 """
 
 from __future__ import annotations
@@ -39,7 +41,7 @@ def win_network_scores(teams: DataFrame, games: DataFrame, max_steps: int = MAX_
     ).agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
     lost = beaten.groupBy("loser").agg(F.sum("n").alias("lost"))
     shares = (beaten.join(lost, "loser").select("winner", "loser", (F.col("n") / F.col("lost")).alias("share"))
-              .repartition("winner").checkpoint(eager=True))
+              .repartition("loser").checkpoint(eager=True))
 
     nodes = (teams.select(F.col("id").alias("team_id")).distinct()
              .join(lost.withColumnRenamed("loser", "team_id"), "team_id", "left")
@@ -51,10 +53,10 @@ def win_network_scores(teams: DataFrame, games: DataFrame, max_steps: int = MAX_
     for _ in range(max_steps):
         if not n:
             break
-        won = (shares.join(scores.select(F.col("team_id").alias("loser"), "score"), "loser")
+        won = (shares.join(scores.select(F.col("team_id").alias("loser"), "score").hint("shuffle_hash"), "loser")
                .groupBy(F.col("winner").alias("team_id")).agg(F.sum(F.col("share") * F.col("score")).alias("won")))
         base = (1 - DAMPING + DAMPING * spread) / n
-        moved = (scores.withColumnRenamed("score", "before").join(won, "team_id", "left")
+        moved = (scores.withColumnRenamed("score", "before").join(won.hint("shuffle_hash"), "team_id", "left")
                  .withColumn("score", F.lit(base) + F.lit(DAMPING) * F.coalesce("won", F.lit(0.0)))
                  .drop("won").checkpoint(eager=True))
         step = moved.agg(F.max(F.abs(F.col("score") - F.col("before")) / F.col("score")).alias("change"),

@@ -138,3 +138,18 @@ def test_month_end_ratings_equal_ratings_of_the_games_so_far(spark, block):
         assert all(history[month, t] == pytest.approx(now[t], rel=1e-12) for t in now)
         assert np.mean([rating for rating, _ in now.values()]) == pytest.approx(1500)
     assert elo_history(teams, table.limit(0)).isEmpty()
+
+
+def test_network_scores_are_not_broadcast_in_every_step(spark, monkeypatch):
+    teams, games, _ = made_up_league(spark, 14, random_results(5, 12, 80))
+    checkpoint, steps = type(teams).checkpoint, []
+
+    def recorded(table, *args, **kwargs):
+        stored = checkpoint(table, *args, **kwargs)
+        if "before" in table.columns:
+            steps.append(table._jdf.queryExecution().executedPlan().toString())
+        return stored
+
+    monkeypatch.setattr(type(teams), "checkpoint", recorded)
+    win_network_scores(teams, games)
+    assert steps and not any("BroadcastHashJoin" in plan for plan in steps)
