@@ -9,8 +9,10 @@ marks the end, so the last page is always short.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,6 +68,22 @@ def land_changes(feed: DataFrame, endpoint: str, landing: str, fetch_id: int,
 
 
 def write_pages(pages: DataFrame, path: str) -> None:
-    """One text file per page, under ``path/page=<n>/``."""
-    pages.select("page", "body").repartition("page").write.mode("overwrite") \
-        .partitionBy("page").text(path)
+    """One text file per page, under ``path/page=<n>/``; ``_SUCCESS`` comes last.
+
+    Tasks write the files in place, to any storage that Arrow opens. Moving each of many
+    small files there afterwards would take far longer than writing it. A repeated task
+    writes the same files again.
+    """
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = fs.FileSystem.from_uri(path)
+        for batch in batches:
+            for page, body in zip(batch.column("page").to_pylist(), batch.column("body").to_pylist()):
+                system.create_dir(f"{root}/page={page}", recursive=True)
+                with system.open_output_stream(f"{root}/page={page}/part-00000.txt", compression=None) as file:
+                    file.write(f"{body}\n".encode())
+            yield batch.select(["page"])
+
+    pages.select("page", "body").mapInArrow(write, "page int").write.format("noop").mode("overwrite").save()
+    system, root = fs.FileSystem.from_uri(path)
+    system.create_dir(root, recursive=True)
+    system.open_output_stream(f"{root}/_SUCCESS").close()

@@ -3,11 +3,13 @@ from __future__ import annotations
 import json
 import math
 import os
+import time
 
 import numpy as np
 import pytest
 
 from courtside.plans import analytics
+from courtside.sources.publish import write_pages
 from tests import brute
 from tests.compare import duck_over
 from tests.conftest import data_root
@@ -237,8 +239,7 @@ def test_published_pages_round_trip(spark, folder):
 def test_score_forecast_beats_league_average_on_held_out_games(spark, sf01):
     """Hide the scores of every tenth decided game, forecast them from the rest,
     and compare with forecasting the league's average home and away scores."""
-    from pyspark.sql import functions as F
-
+    
     from courtside.operators.forecast import score_forecast
     teams = spark.read.parquet(f"{sf01}/teams.parquet")
     games = spark.read.parquet(f"{sf01}/games.parquet")
@@ -299,3 +300,13 @@ def test_score_forecast_finds_planted_team_strengths(spark):
                     for i, f in forecast.items())
     base_err = sum(abs(lh - truth[i][0]) + abs(la - truth[i][1]) for i in truth)
     assert model_err < 0.8 * base_err
+
+
+def test_many_pages_are_written_in_place(spark, tmp_path):
+    pages = spark.range(1, 6001, numPartitions=8).selectExpr("cast(id AS int) AS page", "concat('[', id, ']') AS body")
+    start = time.monotonic()
+    write_pages(pages, str(tmp_path / "pages"))
+    # Writing takes about a second; moving every file to its place took most of a minute.
+    assert time.monotonic() - start < 12
+    files = [f for f in (tmp_path / "pages").rglob("*") if f.is_file() and f.name != "_SUCCESS"]
+    assert sorted((int(f.parent.name.removeprefix("page=")), f.read_text()) for f in files) == [(n, f"[{n}]\n") for n in range(1, 6001)]
