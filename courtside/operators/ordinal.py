@@ -40,10 +40,13 @@ def ordinal(df: DataFrame, order: Sequence[Column], name: str = "rank",
                .select(_PART, "_off"))
     numbered = (tagged.join(F.broadcast(offsets), _PART)
                 .withColumn(_POS, F.col("_off") + local + 1)
-                .drop("_off", _MID, _PART))
+                .drop("_off", _MID))
     if partition_by:
-        starts = numbered.groupBy(*partition_by).agg(F.min(_POS).alias("_start"))
-        numbered = (numbered.join(starts, list(partition_by))
+        # Rows meet their group's start by group and partition: by group alone, a join
+        # could move a whole group to one task.
+        pieces = numbered.groupBy(_PART, *partition_by).agg(F.min(_POS).alias("_first"))
+        starts = pieces.groupBy(*partition_by).agg(F.min("_first").alias("_start"))
+        numbered = (numbered.join(pieces.drop("_first").join(starts, list(partition_by)), [_PART, *partition_by])
                     .withColumn(_POS, F.col(_POS) - F.col("_start") + 1)
-                    .drop("_start"))
-    return numbered.withColumnRenamed(_POS, name)
+                    .select(*partition_by, *[c for c in df.columns if c not in partition_by], _POS))
+    return numbered.drop(_PART).withColumnRenamed(_POS, name)

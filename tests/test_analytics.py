@@ -7,7 +7,9 @@ import time
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from courtside.operators.ordinal import ordinal
 from courtside.plans import analytics
 from courtside.sources.publish import write_pages
 from tests import brute
@@ -239,7 +241,8 @@ def test_published_pages_round_trip(spark, folder):
 def test_score_forecast_beats_league_average_on_held_out_games(spark, sf01):
     """Hide the scores of every tenth decided game, forecast them from the rest,
     and compare with forecasting the league's average home and away scores."""
-    
+    from pyspark.sql import functions as F
+
     from courtside.operators.forecast import score_forecast
     teams = spark.read.parquet(f"{sf01}/teams.parquet")
     games = spark.read.parquet(f"{sf01}/games.parquet")
@@ -302,6 +305,22 @@ def test_score_forecast_finds_planted_team_strengths(spark):
     assert model_err < 0.8 * base_err
 
 
+def test_numbering_leaves_a_large_group_in_many_tasks(spark):
+    plain = {"spark.sql.adaptive.coalescePartitions.enabled": "false",
+             "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in plain}
+    try:
+        for key, value in plain.items():
+            spark.conf.set(key, value)
+        rows = spark.range(4000).withColumn("league", F.lit(7))
+        numbered = ordinal(rows, [F.col("id").desc()], "n", ("league",)).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert all(r.n == 4000 - r.id for r in numbered) and len(numbered) == 4000
+    assert len({r.task for r in numbered}) > 1
+
+
 def test_many_pages_are_written_in_place(spark, tmp_path):
     pages = spark.range(1, 6001, numPartitions=8).selectExpr("cast(id AS int) AS page", "concat('[', id, ']') AS body")
     start = time.monotonic()
