@@ -21,6 +21,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
 import pandas as pd
 from pyspark import inheritable_thread_target
 from pyspark.ml.linalg import SparseVector, VectorUDT
@@ -233,26 +234,38 @@ def season_forecasts(teams: DataFrame, games: DataFrame, seasons: Sequence[int])
 
 
 def _month_replayer(start_rating: float = ELO_START, k: float = ELO_K, scale: float = ELO_SCALE):
-    """The replay of one block of games, as a closure so it ships to executors by value."""
+    """The replay of one block of games, as a closure so it ships to executors by value.
+
+    It works on arrays of numbers, so a game takes some hundred bytes.
+    """
 
     def replay(games: pd.DataFrame, start: pd.DataFrame) -> pd.DataFrame:
-        rating = dict(zip(start["team_id"], start["rating"]))
-        played = dict(zip(start["team_id"], start["games"]))
-        ends = {}
         games = games.sort_values("_n")
-        for month, home, away, hs, aw in zip(games["month"], games["home_team_id"], games["away_team_id"],
-                                             games["home_team_score"], games["away_team_score"]):
-            h = rating.get(home, start_rating)
-            a = rating.get(away, start_rating)
+        n = len(games)
+        # Each game's home side, then its away side.
+        sides = games[["home_team_id", "away_team_id"]].to_numpy().ravel()
+        ids, sides = np.unique(sides, return_inverse=True)
+        sides = sides.astype(np.int32)
+        start = start.set_index("team_id").reindex(ids)
+        rating = start["rating"].fillna(start_rating).to_numpy(np.float64, copy=True)
+        home_score, away_score = games["home_team_score"].to_numpy(), games["away_team_score"].to_numpy()
+        results = np.where(home_score > away_score, 1.0, np.where(home_score == away_score, 0.5, 0.0))
+        after = np.empty(2 * n)
+        for game in range(n):
+            home, away = sides[2 * game], sides[2 * game + 1]
+            h, a = float(rating[home]), float(rating[away])
             expected = 1.0 / (1.0 + 10.0 ** ((a - h) / scale))
-            result = 1.0 if hs > aw else (0.5 if hs == aw else 0.0)
-            delta = k * (result - expected)
-            rating[home], rating[away] = h + delta, a - delta
-            for team in (home, away):
-                played[team] = played.get(team, 0) + 1
-                ends[team, month] = (rating[team], played[team])
-        return pd.DataFrame([(*key, *end) for key, end in ends.items()],
-                            columns=["team_id", "month", "rating", "games"])
+            delta = k * (float(results[game]) - expected)
+            rating[home] = after[2 * game] = h + delta
+            rating[away] = after[2 * game + 1] = a - delta
+        # By team, in replay order: a month ends where the next row has another team or month.
+        order = np.argsort(sides, kind="stable")
+        team, month = sides[order], np.repeat(games["month"].to_numpy(), 2)[order]
+        first = np.searchsorted(team, np.arange(len(ids)))
+        ends = np.flatnonzero(np.r_[(team[1:] != team[:-1]) | (month[1:] != month[:-1]), n > 0])
+        team = team[ends]
+        played = start["games"].fillna(0).to_numpy(np.int64)[team] + ends - first[team] + 1
+        return pd.DataFrame({"team_id": ids[team], "month": month[ends], "rating": after[order[ends]], "games": played})
 
     return replay
 
@@ -269,7 +282,7 @@ def elo_months(teams: DataFrame, games: DataFrame, chunk: int = ELO_CHUNK) -> Da
     checkpoint_root(spark)
     home, away = F.col("home_team_id"), F.col("away_team_id")
     used = rated_games(teams, games).select(
-        "id", "game_date", F.trunc("game_date", "month").alias("month"),
+        "id", "game_date", (F.year("game_date") * 12 + F.month("game_date") - 1).alias("month"),
         "home_team_id", "away_team_id", "home_team_score", "away_team_score").checkpoint(eager=True)
     if used.count() > chunk:
         pairs = used.select(F.least(home, away).alias("a"), F.greatest(home, away).alias("b")).distinct()
@@ -282,7 +295,7 @@ def elo_months(teams: DataFrame, games: DataFrame, chunk: int = ELO_CHUNK) -> Da
     blocks, months = scratch_path(spark, "elo-blocks"), scratch_path(spark, "elo-months")
     numbered.write.partitionBy("_block").parquet(blocks)
     numbered = spark.read.schema(numbered.schema).parquet(blocks)
-    found = "team_id long, month date, rating double, games long"
+    found = "team_id long, month int, rating double, games long"
     state = spark.createDataFrame([], "team_id long, rating double, games long")
     last = numbered.agg(F.max("_block")).first()[0]
     steps = range(0 if last is None else last + 1)
@@ -291,6 +304,7 @@ def elo_months(teams: DataFrame, games: DataFrame, chunk: int = ELO_CHUNK) -> Da
         part = numbered.where(F.col("_block") == step)
         playing = part.select(F.col("league").alias("of_league"), F.explode(F.array(home, away)).alias("team_id")).distinct()
         start = state.join(playing, "team_id").select("of_league", *state.columns)
+        part = part.select("league", "_n", "month", "home_team_id", "away_team_id", "home_team_score", "away_team_score")
         (part.groupBy("league").cogroup(start.groupBy("of_league"))
          .applyInPandas(replay, found).write.parquet(f"{months}/step={step}"))
         if step < steps[-1]:
@@ -298,10 +312,11 @@ def elo_months(teams: DataFrame, games: DataFrame, chunk: int = ELO_CHUNK) -> Da
                       .groupBy("team_id").agg(F.max_by("rating", "games").alias("rating"), F.max("games").alias("games")))
             state = state.join(latest, "team_id", "left_anti").unionByName(latest).checkpoint(eager=True)
     if not steps:
-        return spark.createDataFrame([], found)
+        return spark.createDataFrame([], "team_id long, month date, rating double, games long")
     # A month can end one block and begin the next.
     ends = (spark.read.schema(found).parquet(*[f"{months}/step={step}" for step in steps])
             .groupBy("team_id", "month").agg(F.max_by("rating", "games").alias("rating"), F.max("games").alias("games"))
+            .withColumn("month", F.make_date(F.floor(F.col("month") / 12).cast("int"), F.col("month") % 12 + 1, F.lit(1)))
             .checkpoint(eager=True))
     # The ratings are checkpointed; the tables this run wrote can go.
     remove_tree(spark, blocks)

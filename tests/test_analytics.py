@@ -4,12 +4,15 @@ import json
 import math
 import os
 import time
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from courtside.operators.ordinal import ordinal
+from courtside.operators.ratings import _month_replayer
 from courtside.plans import analytics
 from courtside.sources.publish import write_pages
 from tests import brute
@@ -329,3 +332,21 @@ def test_many_pages_are_written_in_place(spark, tmp_path):
     assert time.monotonic() - start < 12
     files = [f for f in (tmp_path / "pages").rglob("*") if f.is_file() and f.name != "_SUCCESS"]
     assert sorted((int(f.parent.name.removeprefix("page=")), f.read_text()) for f in files) == [(n, f"[{n}]\n") for n in range(1, 6001)]
+
+
+def test_elo_replay_holds_no_object_per_team_and_month():
+    n = 200_000
+    made = np.random.default_rng(3)
+    home = made.integers(0, 30_000, n)
+    games = pd.DataFrame({"_n": np.arange(n), "month": 24_240 + np.arange(n) * 60 // n, "home_team_id": home, "away_team_id": home + 30_000,
+                          "home_team_score": made.integers(0, 90, n), "away_team_score": made.integers(0, 90, n)})
+    start = pd.DataFrame({"team_id": [1], "rating": [1600.0], "games": [4]})
+    tracemalloc.start()
+    try:
+        ends = _month_replayer()(games, start)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    last = ends.groupby("team_id").games.max()
+    assert last.sum() == 2 * n + 4 and last[1] == 4 + (home == 1).sum()
+    assert peak < 500 * n
