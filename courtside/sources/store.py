@@ -36,6 +36,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Size of a file, or of all files of a folder."""
+    fs, jpath, _ = _fs_and_path(spark, path)
+    return int(fs.getContentSummary(jpath).getLength())
+
+
 class TableStore:
     """Versioned tables under ``root``, with optional read-only seed files."""
 

@@ -21,20 +21,35 @@ from courtside.operators import ranking as rk
 from courtside.operators.upsert import latest_by_key
 from courtside.schemas import GAME_FEED, TEAM_FEED
 from courtside.session import scratch_path
-from courtside.sources.store import TableStore
-from courtside.sources.tables import read_table
+from courtside.sources.store import TableStore, stored_bytes
+from courtside.sources.tables import read_table, table_path
 
 SEQ = "_seq"
 # Batches between full copies of a streamed table: a read merges at most twice as many.
 COPY_EVERY = 64
+# What a batch may take of a feed at least, if that much has landed.
+BATCH_BYTES = 64 << 20
 
 
-def read_feed_stream(spark: SparkSession, source: str, schema, files_per_batch: int = 1
-                     ) -> DataFrame:
-    """A landed feed folder (or glob) as a stream of rows."""
-    return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source))
+def read_feed_stream(spark: SparkSession, source: str, schema, files_per_batch: int = 1,
+                     bytes_per_batch: int | None = None) -> DataFrame:
+    """A landed feed folder (or glob) as a stream of rows.
+
+    Batches hold so many files or, given ``bytes_per_batch``, files of about that size together.
+    """
+    reader = spark.readStream.schema(schema)
+    reader = (reader.option("maxFilesPerTrigger", files_per_batch) if bytes_per_batch is None
+              else reader.option("maxBytesPerTrigger", bytes_per_batch))
+    return reader.parquet(source)
+
+
+def batch_bytes(spark: SparkSession, data_dir: str, table: str) -> int:
+    """How much of a feed one batch takes: as much as the stored ``table`` it changes.
+
+    A batch may go over the whole table. With smaller ones the work would grow with the
+    number of files times the size of the table.
+    """
+    return max(BATCH_BYTES, stored_bytes(spark, table_path(data_dir, table)))
 
 
 def state_at(store: TableStore, name: str, version: int, base: DataFrame) -> DataFrame:
@@ -176,7 +191,8 @@ def stream_team_feed(spark: SparkSession, data_dir: str, tables_dir: str | None
     """
     root = job_folder(spark, "stream-team-feed", tables_dir)
     store = TableStore(spark, f"{root}/tables")
-    stream = read_feed_stream(spark, _source(data_dir, "team_feed"), TEAM_FEED)
+    stream = read_feed_stream(spark, _source(data_dir, "team_feed"), TEAM_FEED,
+                              bytes_per_batch=batch_bytes(spark, data_dir, "teams"))
     return stream_feed_into(store, "teams", stream, read_table(spark, data_dir, "teams"),
                             f"{root}/checkpoint")
 
@@ -217,6 +233,7 @@ def stream_ranking_refresh(spark: SparkSession, data_dir: str, tables_dir: str |
     """Keep the power ranking current while the game feed streams in."""
     root = job_folder(spark, "stream-ranking-refresh", tables_dir)
     store = TableStore(spark, f"{root}/tables")
-    stream = read_feed_stream(spark, _source(data_dir, "game_feed"), GAME_FEED)
+    stream = read_feed_stream(spark, _source(data_dir, "game_feed"), GAME_FEED,
+                              bytes_per_batch=batch_bytes(spark, data_dir, "games"))
     return stream_ranking_into(store, stream, read_table(spark, data_dir, "teams"),
                                read_table(spark, data_dir, "games"), f"{root}/checkpoint")

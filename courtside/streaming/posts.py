@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from courtside.operators.posting import game_posts, team_posts
 from courtside.schemas import SUBMISSIONS
-from courtside.streaming.feeds import job_folder, read_feed_stream
+from courtside.streaming.feeds import BATCH_BYTES, job_folder, read_feed_stream
 
 #: Shares into which the games of a team are split.
 SHARES = 16
@@ -69,4 +69,5 @@ def stream_posts_into(root: str, submissions: DataFrame) -> DataFrame:
 def stream_game_posts(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
     """Fill a new store from posts; a posted game waits until both its teams are posted."""
     source = f"{data_dir.rstrip('/')}/submissions*.parquet"
-    return stream_posts_into(job_folder(spark, "stream-game-posts", tables_dir), read_feed_stream(spark, source, SUBMISSIONS))
+    submissions = read_feed_stream(spark, source, SUBMISSIONS, bytes_per_batch=BATCH_BYTES)
+    return stream_posts_into(job_folder(spark, "stream-game-posts", tables_dir), submissions)

@@ -161,3 +161,16 @@ def test_batches_write_what_they_hold_and_copies_change_nothing(spark, tmp_path)
     table = sf.table_at(store, "t", 5, base, "id", copy_every=2)
     changed = {r.id: r.name for r in table.where("name != 'old'").collect()}
     assert table.count() == 1001 and changed == {1: "c", 2000: "new", 3: "d"}
+
+
+@pytest.mark.parametrize("job,folder,table,feed", [
+    (sf.stream_ranking_refresh, "stream-ranking-refresh", "ranking", "game_feed")])
+def test_small_files_share_a_batch(spark, tmp_path, job, folder, table, feed):
+    data = tmp_path / "data"
+    data.mkdir()
+    for name in ("teams", "games", "cursors"):
+        shutil.copy(f"{DATA}/{name}.parquet", data / f"{name}.parquet")
+    land(f"{DATA}/{feed}.parquet", str(data / f"{feed}.parquet"), 9, True)
+    got = job(spark, str(data), str(tmp_path / "kept"))
+    assert TableStore(spark, f"{tmp_path}/kept/{folder}/tables").current_version(table) == 1
+    assert rows(got) == rows(job(spark, DATA))
