@@ -21,7 +21,8 @@ from courtside.sources import pages as pg
 from courtside.sources.store import TableStore
 from courtside.sources.tables import read_table
 from courtside.streaming.feeds import (
-    initial_state, job_folder, run_stream, state_at, table_at, write_changes,
+    batch_bytes, initial_state, job_folder, read_feed_stream, run_stream, state_at, table_at,
+    write_changes,
 )
 
 ORDER = "_order"
@@ -102,9 +103,9 @@ def stream_pages_into(store: TableStore, stream: DataFrame, games: DataFrame,
                     ORDER).drop(ORDER)
 
 
-def read_pages_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    return (spark.readStream.schema(FEED_PAGES)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(source))
+def read_pages_stream(spark: SparkSession, source: str, files_per_batch: int = 1,
+                      bytes_per_batch: int | None = None) -> DataFrame:
+    return read_feed_stream(spark, source, FEED_PAGES, files_per_batch, bytes_per_batch)
 
 
 def stream_game_pages(spark: SparkSession, data_dir: str, tables_dir: str | None = None
@@ -112,7 +113,8 @@ def stream_game_pages(spark: SparkSession, data_dir: str, tables_dir: str | None
     """Ingest game pages as their files land; equals the batch load of complete fetches."""
     root = job_folder(spark, "stream-game-pages", tables_dir)
     store = TableStore(spark, f"{root}/tables")
-    stream = read_pages_stream(spark, f"{data_dir.rstrip('/')}/feed_pages*.parquet")
+    stream = read_pages_stream(spark, f"{data_dir.rstrip('/')}/feed_pages*.parquet",
+                               bytes_per_batch=batch_bytes(spark, data_dir, "games"))
     return stream_pages_into(store, stream, read_table(spark, data_dir, "games"),
                              read_table(spark, data_dir, "teams"), f"{root}/checkpoint",
                              cursors=read_table(spark, data_dir, "cursors"))

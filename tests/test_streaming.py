@@ -165,7 +165,8 @@ def test_batches_write_what_they_hold_and_copies_change_nothing(spark, tmp_path)
 
 @pytest.mark.parametrize("job,folder,table,feed", [
     (sf.stream_ranking_refresh, "stream-ranking-refresh", "ranking", "game_feed"),
-    (sf.stream_game_feed, "stream-game-feed", "games", "game_feed")])
+    (sf.stream_game_feed, "stream-game-feed", "games", "game_feed"),
+    (sp.stream_game_pages, "stream-game-pages", "games", "feed_pages")])
 def test_small_files_share_a_batch(spark, tmp_path, job, folder, table, feed):
     data = tmp_path / "data"
     data.mkdir()
