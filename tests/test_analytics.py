@@ -328,7 +328,7 @@ def test_many_pages_are_written_in_place(spark, tmp_path):
     pages = spark.range(1, 6001, numPartitions=8).selectExpr("cast(id AS int) AS page", "concat('[', id, ']') AS body")
     start = time.monotonic()
     write_pages(pages, str(tmp_path / "pages"))
-    # Writing takes about a second; moving every file to its place took most of a minute.
+    # Writing takes about two seconds; moving every file to its place afterwards takes far longer.
     assert time.monotonic() - start < 12
     files = [f for f in (tmp_path / "pages").rglob("*") if f.is_file() and f.name != "_SUCCESS"]
     assert sorted((int(f.parent.name.removeprefix("page=")), f.read_text()) for f in files) == [(n, f"[{n}]\n") for n in range(1, 6001)]
