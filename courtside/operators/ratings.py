@@ -2,12 +2,8 @@
 
 Massey ratings solve the least-squares normal equations, a graph Laplacian
 system, by conjugate gradients over DataFrames. The home-win model is fitted
-with Spark MLlib on games reduced to one row per ordered (home, away) pair
-with a weight, so the optimiser's distributed passes read at most one row
-per pairing. A game enters a model
-as the sparse vector e_home - e_away over team indexes; team strengths are
-read back by scoring unit vectors with the fitted model, which MLlib ships to
-the executors, so no coefficient table is assembled on the driver.
+to games reduced to one row per ordered (home, away) pair; its strengths stay in
+tables, so neither the driver nor a task ever holds those of all teams.
 
 Elo is a strict replay in date order: each game's update depends on every
 earlier game of both teams. Leagues whose teams never meet don't depend on each
@@ -24,15 +20,13 @@ from concurrent.futures import ThreadPoolExecutor
 import numpy as np
 import pandas as pd
 from pyspark import inheritable_thread_target
-from pyspark.ml.linalg import SparseVector, VectorUDT
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.operators.graph import components
 from courtside.operators.laplacian import solve_laplacian
 from courtside.operators.ordinal import ordinal
+from courtside.operators.paired import fit_strengths
 from courtside.operators.seasons import season_of
 from courtside.session import checkpoint_root, scratch_path
 from courtside.sources.store import remove_tree
@@ -54,38 +48,15 @@ def rated_games(teams: DataFrame, games: DataFrame, decided: bool = True) -> Dat
 
 
 def team_index(teams: DataFrame) -> DataFrame:
-    """(team_id, idx): teams numbered 0..T-1 in id order."""
+    """(team_id, idx): teams numbered 0..T-1 in an order that mixes leagues and ages.
+
+    Ranges of numbers then hold about equally many games.
+    """
     numbered = ordinal(teams.select(F.col("id").alias("team_id")).distinct(),
-                       [F.col("team_id").asc()], "_n")
+                       [F.xxhash64("team_id").asc(), F.col("team_id").asc()], "_n")
     return numbered.select("team_id", (F.col("_n") - 1).cast("int").alias("idx"))
 
 
-def _difference_vector(size: int):
-    def build(i, j):
-        if i == j:
-            return SparseVector(size, [], [])
-        return SparseVector(size, [i, j], [1.0, -1.0]) if i < j else \
-            SparseVector(size, [j, i], [-1.0, 1.0])
-    return F.udf(build, VectorUDT())
-
-
-def _unit_vector(size: int):
-    return F.udf(lambda i: SparseVector(size, [i], [1.0]), VectorUDT())
-
-
-def _indexed_pairs(games: DataFrame, index: DataFrame) -> DataFrame:
-    return (games.join(index.select(F.col("team_id").alias("home_team_id"),
-                                    F.col("idx").alias("hi")), "home_team_id")
-            .join(index.select(F.col("team_id").alias("away_team_id"),
-                               F.col("idx").alias("ai")), "away_team_id"))
-
-
-def _team_values(model, index: DataFrame, size: int, column: str) -> DataFrame:
-    """(team_id, value): the model's raw output on each team's unit vector."""
-    units = index.withColumn("features", _unit_vector(size)(F.col("idx")))
-    return model.transform(units).select("team_id", column)
-
-
 def massey_ratings(teams: DataFrame, games: DataFrame) -> DataFrame:
     """Least-squares ratings, centred on zero within each connected league.
 
@@ -131,70 +102,51 @@ def strength_of_schedule(teams: DataFrame, games: DataFrame) -> DataFrame:
         "team_id", F.coalesce("games", F.lit(0)).alias("games"), (F.col("rating") - F.col("margin")).alias("schedule_strength"))
 
 
-# Far more than a fit needs; one that gets here is reported, not returned.
-MODEL_ITERATIONS = 2000
-
-
 def won_games(teams: DataFrame, games: DataFrame) -> DataFrame:
     """Games with a winner between two different known teams, and ``won``: 1 for home."""
     used = rated_games(teams, games).where(F.col("home_team_score") != F.col("away_team_score"))
     return used.withColumn("won", (F.col("home_team_score") > F.col("away_team_score")).cast("double"))
 
 
-def _home_win_fit(teams: DataFrame, games: DataFrame, index: DataFrame | None = None):
-    """(model, index, size) of the regularised paired-comparison model."""
-    used = won_games(teams, games)
-    index = team_index(teams) if index is None else index
-    size = index.count()
-    pairs = _indexed_pairs(used, index).groupBy("hi", "ai").agg(
-        F.count(F.lit(1)).cast("double").alias("n"), F.sum("won").alias("y"))
-    total = used.count()
-    if total == 0 or size == 0:
-        return None, index, size
-    # Building vectors takes most of the time and the pairs are few bytes, so adaptive
-    # execution would leave them all to one task.
-    pairs = pairs.repartition(max(teams.sparkSession.sparkContext.defaultParallelism, 1))
-    pairs = pairs.withColumn("features", _difference_vector(size)(F.col("hi"), F.col("ai")))
-    data = pairs.select("features", F.inline(F.array(
-        F.struct(F.lit(1.0).alias("label"), F.col("y").alias("w")),
-        F.struct(F.lit(0.0).alias("label"), (F.col("n") - F.col("y")).alias("w")))))
-    data = data.where(F.col("w") > 0)
-    model = LogisticRegression(fitIntercept=True, regParam=1.0 / total, elasticNetParam=0.0,
-                               standardization=False, maxIter=MODEL_ITERATIONS, tol=1e-12,
-                               weightCol="w").fit(data)
-    if model.summary.totalIterations >= MODEL_ITERATIONS:
-        raise RuntimeError("the home-win model did not converge")
-    return model, index, size
+def _numbered(games: DataFrame, index: DataFrame) -> DataFrame:
+    """Games with the team numbers ``hi`` and ``ai`` of their sides."""
+    return (games.join(index.select(F.col("team_id").alias("home_team_id"), F.col("idx").alias("hi")), "home_team_id")
+            .join(index.select(F.col("team_id").alias("away_team_id"), F.col("idx").alias("ai")), "away_team_id"))
+
+
+def _home_win_fit(numbered: DataFrame, size: int) -> tuple[float, DataFrame]:
+    """Home advantage and (idx, strength) of the model of numbered games with a winner."""
+    return fit_strengths(numbered.groupBy("hi", "ai").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("won").cast("long").alias("y")), size)
+
+
+def _with_odds(numbered: DataFrame, home: float, strengths: DataFrame) -> DataFrame:
+    """Numbered games with ``odds``, the log-odds of a home win.
+
+    The strengths are shuffled: a broadcast would pass all of them through the driver.
+    """
+    strengths = strengths.hint("shuffle_hash")
+    return (numbered.join(strengths.select(F.col("idx").alias("hi"), F.col("strength").alias("_home")), "hi")
+            .join(strengths.select(F.col("idx").alias("ai"), F.col("strength").alias("_away")), "ai")
+            .withColumn("odds", F.lit(home) + F.col("_home") - F.col("_away")).drop("_home", "_away"))
 
 
 def home_win_model(teams: DataFrame, games: DataFrame) -> DataFrame:
     """Rows (term, value): 'home' with the home advantage, then one per team id."""
-    model, index, size = _home_win_fit(teams, games)
-    spark = teams.sparkSession
-    if model is None:
-        home = spark.createDataFrame([("home", 0.0)], "term string, value double")
-        return home.unionByName(index.select(F.col("team_id").cast("string").alias("term"),
-                                             F.lit(0.0).alias("value")))
-    h = float(model.intercept)
-    strengths = _team_values(model, index, size, "rawPrediction").select(
-        F.col("team_id").cast("string").alias("term"),
-        (vector_to_array(F.col("rawPrediction"))[1] - F.lit(h))
-        .alias("value"))
-    return spark.createDataFrame([("home", h)], "term string, value double").unionByName(strengths)
+    index = team_index(teams).checkpoint(eager=True)
+    home, strengths = _home_win_fit(_numbered(won_games(teams, games), index), index.count())
+    return teams.sparkSession.createDataFrame([("home", home)], "term string, value double").unionByName(
+        index.join(strengths, "idx").select(F.col("team_id").cast("string").alias("term"), F.col("strength").alias("value")))
 
 
 def game_outcome_forecast(teams: DataFrame, games: DataFrame) -> DataFrame:
     """Home-win probability of every stored game not yet decided."""
     open_games = rated_games(teams, games, decided=False).where(
         F.col("home_team_score").isNull() | F.col("away_team_score").isNull())
-    model, index, size = _home_win_fit(teams, games)
-    cols = ["id", "game_date", "home_team_id", "away_team_id"]
-    if model is None:
-        return open_games.select(*cols, F.lit(0.5).alias("p_home"))
-    data = _indexed_pairs(open_games, index).withColumn(
-        "features", _difference_vector(size)(F.col("hi"), F.col("ai")))
-    return model.transform(data).select(
-        *cols, vector_to_array(F.col("probability"))[1].alias("p_home"))
+    index = team_index(teams).checkpoint(eager=True)
+    fitted = _home_win_fit(_numbered(won_games(teams, games), index), index.count())
+    return _with_odds(_numbered(open_games, index), *fitted).select(
+        "id", "game_date", "home_team_id", "away_team_id", (1 / (1 + F.exp(-F.col("odds")))).alias("p_home"))
 
 
 def season_forecasts(teams: DataFrame, games: DataFrame, seasons: Sequence[int]) -> DataFrame:
@@ -206,8 +158,9 @@ def season_forecasts(teams: DataFrame, games: DataFrame, seasons: Sequence[int])
     only games before it; all share one numbering of the teams.
     """
     spark = teams.sparkSession
-    played = won_games(teams, games).select(*games.columns, "won", season_of(F.col("game_date")).alias("season")).checkpoint(eager=True)
     index = team_index(teams).checkpoint(eager=True)
+    size = index.count()
+    played = _numbered(won_games(teams, games), index).select("hi", "ai", "won", season_of(F.col("game_date")).alias("season")).checkpoint(eager=True)
     known = [(r["season"], r["n"], r["won"]) for r in played.groupBy("season").agg(F.count(F.lit(1)).alias("n"), F.sum("won").alias("won")).collect()]
 
     @inheritable_thread_target(spark)
@@ -217,11 +170,10 @@ def season_forecasts(teams: DataFrame, games: DataFrame, seasons: Sequence[int])
         n_test = sum(n for s, n, _ in known if s == season)
         if not n_test or not 0 < home_wins < n_train:
             return season, n_train, n_test, None, None, None
-        model, _, size = _home_win_fit(teams, played.where(F.col("season") < season).select(*games.columns), index)
-        tests = _indexed_pairs(played.where(F.col("season") == season), index)
-        scored = model.transform(tests.withColumn("features", _difference_vector(size)(F.col("hi"), F.col("ai"))))
+        fitted = _home_win_fit(played.where(F.col("season") < season), size)
+        scored = _with_odds(played.where(F.col("season") == season), *fitted)
         # Log-odds of what happened, so that no probability is rounded to 0 or 1.
-        odds = vector_to_array("rawPrediction")[1] * (2 * F.col("won") - 1)
+        odds = F.col("odds") * (2 * F.col("won") - 1)
         loss = F.when(odds > 0, F.log1p(F.exp(-odds))).otherwise(F.log1p(F.exp(odds)) - odds)
         share = home_wins / n_train
         base = -F.log(F.when(F.col("won") == 1, F.lit(share)).otherwise(F.lit(1 - share)))

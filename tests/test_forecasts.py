@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
+import json
 import math
 import os
 import random
+import subprocess
+import sys
 
 import numpy as np
 import pytest
 
+from courtside.operators import paired
 from courtside.operators.odds import final_ranking_odds
 from courtside.operators.ranking import power_ranking
-from courtside.operators.ratings import season_forecasts
+from courtside.operators.ratings import home_win_model, season_forecasts
 from courtside.schemas import GAMES, TEAMS
 from courtside.session import checkpoint_root
 from tests.fixtures import league
@@ -64,6 +68,55 @@ def test_each_season_is_forecast_from_earlier_games(spark):
     assert found[1999].log_loss is None and found[1999].train_games == 0 and found[2024].test_games == 0 and found[2024].brier is None
 
 
+@pytest.mark.parametrize("cell_pairs", [4, 40, 1000])
+def test_strengths_do_not_depend_on_blocks(spark, monkeypatch, cell_pairs):
+    monkeypatch.setattr(paired, "CELL_PAIRS", cell_pairs)
+    teams = list(range(1, 31))
+    # Team 30 never plays, team 1 wins whatever it plays, and two leagues never meet.
+    games = [g for g in made_up_games(8, [2022], teams[:-1], 400) if g[4] != g[5] and (g[2] < 12) == (g[3] < 12)]
+    games = [(*g[:4], int(g[2] == 1), int(g[3] == 1)) if 1 in g[2:4] else g for g in games]
+    table = spark.createDataFrame([(t, "x", "y", None) for t in teams], TEAMS)
+    found = {r.term: r.value for r in home_win_model(table, spark.createDataFrame(games, GAMES)).collect()}
+    x = fitted(games, teams)
+    assert found == pytest.approx({"home": x[0], **{str(t): v for t, v in zip(teams, x[1:])}}, abs=1e-7)
+
+
+def test_only_home_wins_leave_strengths_at_zero(spark):
+    table = spark.createDataFrame([(t, "x", "y", None) for t in (1, 2, 3)], TEAMS)
+    games = spark.createDataFrame([(1, dt.date(2022, 1, 1), 1, 2, 3, 1), (2, dt.date(2022, 1, 2), 2, 1, 3, 1)], GAMES)
+    found = {r.term: r.value for r in home_win_model(table, games).collect()}
+    assert found == {"home": math.inf, "1": 0, "2": 0, "3": 0}
+
+
+FIT_MANY_TEAMS = """
+import sys
+from courtside.operators.ratings import home_win_model
+from courtside.session import build_session
+at = sys.argv[1]
+spark = build_session("local[4]", conf={
+    "spark.eventLog.enabled": "true", "spark.eventLog.compress": "false", "spark.eventLog.dir": f"file://{at}/log",
+    "spark.checkpoint.dir": f"{at}/kept", "spark.sql.warehouse.dir": f"{at}/tables",
+    "spark.sql.shuffle.partitions": "4", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+teams = spark.range(100_000)
+games = spark.range(20_000).selectExpr(
+    "id", "id % 700 AS home_team_id", "700 + id % 900 AS away_team_id",
+    "id * 7919 % 11 AS home_team_score", "5 AS away_team_score")
+home_win_model(teams, games).write.format("noop").mode("overwrite").save()
+spark.stop()
+"""
+
+
+def test_strengths_stay_off_the_driver(tmp_path):
+    (tmp_path / "log").mkdir()
+    subprocess.run([sys.executable, "-c", FIT_MANY_TEAMS, str(tmp_path)], check=True, timeout=300)
+    logs = [f for f in (tmp_path / "log").rglob("*") if f.is_file() and not f.name.startswith(("appstatus", "."))]
+    ends = [json.loads(line) for f in logs for line in f.read_text().splitlines() if '"SparkListenerTaskEnd"' in line]
+    assert ends
+    # The strengths of all teams take 800,000 bytes.
+    sizes = [e["Task Metrics"]["Result Size"] for e in ends]
+    assert max(sizes) < 100_000
+
+
 def test_odds_match_all_outcomes(spark):
     teams, games = league(spark)
     open_games = [(100, 1, 2, 0.7), (101, 2, 3, 0.5), (102, 3, 6, 0.2), (103, 5, 7, 0.9), (104, 3, 1, 0.4)]
