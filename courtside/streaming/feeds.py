stream_ranking_refresh: merge changes into the games with one join

Symptom: Each batch moved the games and the changes so far several times to bring the table up to date, and every further batch did it again.
Evidence: Over 2.4 million feed rows in two batches the plans held 10 sort-merge joins; 499 MB were shuffled and 22.1 million rows read.
Fix: A full join takes the newer row per key, so each side is moved once. Changes of a single batch, which hold a key once, are no longer aggregated again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1278 -> 1018 s, shuffle 9.94 -> 5.73 GB, spill 0.00 -> 0.00 GB, read 6.51 -> 4.24 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 640 -> 377 MB; at 6 GB of input CPU 5566 -> 3999 s, shuffle 60.55 -> 37.49 GB, spill 0.00 -> 0.00 GB, read 36.48 -> 24.15 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1258 -> 928 s, shuffle 8.96 -> 5.25 GB, spill 0.00 -> 0.00 GB, read 5.91 -> 3.92 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 571 -> 411 MB.

@@ -83,7 +83,9 @@ def table_at(store: TableStore, name: str, version: int, base: DataFrame, key: s
     if copied == version:
         return state
     changes = store.read_version(name, copied + 1, version)
-    return merge_newer(state, changes, key, [c for c in base.columns if c != order], order)
+    if version - copied > 1:  # one version alone holds a key once
+        changes = latest_by_key(changes, key, base.columns, order)
+    return merge_newer(state, changes, key, order)
 
 
 def initial_state(stored: DataFrame, order: str = SEQ, order_type: str = "long") -> DataFrame:
@@ -91,17 +93,17 @@ def initial_state(stored: DataFrame, order: str = SEQ, order_type: str = "long")
     return stored.withColumn(order, F.lit(None).cast(order_type))
 
 
-def merge_newer(state: DataFrame, batch: DataFrame, key: str, columns: list[str],
-                order: str = SEQ) -> DataFrame:
-    """Rows of ``batch`` newer (greater ``order``) than the state's row for
-    their key replace it; everything else in the state stays."""
-    latest = latest_by_key(batch, key, [*columns, order], order)
-    current = state.select(key, F.col(order).alias("_held"))
-    winners = (latest.join(current, key, "left")
-               .where(F.col("_held").isNull() | (F.col(order) > F.col("_held")))
-               .drop("_held"))
-    kept = state.join(winners.select(key), key, "left_anti")
-    return kept.unionByName(winners.select(*state.columns))
+def merge_newer(state: DataFrame, latest: DataFrame, key: str, order: str = SEQ) -> DataFrame:
+    """``state`` with the rows of ``latest``, one per key, that are newer (greater ``order``)
+    than the state's row for their key, or whose key it lacks.
+
+    One full join does both, so each side is moved once.
+    """
+    values = [c for c in state.columns if c != key]
+    changed = latest.select(key, F.lit(True).alias("_changed"), *[F.col(c).alias(f"_new_{c}") for c in values])
+    newer = F.col("_changed") & (F.col(order).isNull() | (F.col(f"_new_{order}") > F.col(order)))
+    merged = {c: F.when(newer, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) for c in values}
+    return state.join(changed, key, "full").select(*[merged.get(c, c) for c in state.columns])
 
 
 def apply_feed_batch(store: TableStore, name: str, batch: DataFrame, batch_id: int,

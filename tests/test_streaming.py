@@ -176,3 +176,21 @@ def test_small_files_share_a_batch(spark, tmp_path, job, folder, table, feed):
     got = job(spark, str(data), str(tmp_path / "kept"))
     assert TableStore(spark, f"{tmp_path}/kept/{folder}/tables").current_version(table) == 1
     assert rows(got) == rows(job(spark, DATA))
+
+
+def exchanges(df) -> int:
+    """Exchanges of rows by key in the plan of ``df``, as it is before it runs."""
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_a_merge_moves_each_side_once_and_keeps_odd_rows(spark, tmp_path):
+    columns = "id long, name string"
+    stored = [(1, "a"), (1, "a"), (2, None), (3, "c"), (None, "no id"), (None, "no id")]
+    base = sf.initial_state(spark.createDataFrame(stored, columns)).repartition(2)
+    store = TableStore(spark, str(tmp_path / "tables"))
+    for version, batch in enumerate([[(5, 1, "b"), (6, 3, None)], [(4, 1, "late"), (7, 9, "new"), (8, None, "x")]], 1):
+        sf.write_changes(store, "t", spark.createDataFrame(batch, f"_seq long, {columns}"), version, base, "id")
+    assert exchanges(sf.table_at(store, "t", 1, base, "id")) == 2
+    got = [tuple(r) for r in sf.table_at(store, "t", 2, base, "id").select("id", "name", "_seq").collect()]
+    want = [(1, "b", 5), (1, "b", 5), (2, None, None), (3, None, 6), (9, "new", 7), (None, "no id", None), (None, "no id", None)]
+    assert sorted(got, key=str) == sorted(want, key=str)
