stream_ranking_refresh: set rows without an id aside by a filter

Symptom: A batch shuffled all its rows twice only to find those it does not apply.
Evidence: The join of a batch with its own usable rows took 118 of 365 MB shuffled over 2.4 million feed rows.
Fix: Where only a missing id keeps a row from being applied, a filter finds these rows. Feeds that are also checked for known teams keep the join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1278 -> 1018 s, shuffle 9.94 -> 5.73 GB, spill 0.00 -> 0.00 GB, read 6.51 -> 4.24 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 640 -> 377 MB; at 6 GB of input CPU 5566 -> 3999 s, shuffle 60.55 -> 37.49 GB, spill 0.00 -> 0.00 GB, read 36.48 -> 24.15 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1258 -> 928 s, shuffle 8.96 -> 5.25 GB, spill 0.00 -> 0.00 GB, read 5.91 -> 3.92 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 571 -> 411 MB.

@@ -118,9 +118,11 @@ def apply_feed_batch(store: TableStore, name: str, batch: DataFrame, batch_id: i
         return
     rows = batch.withColumnRenamed("seq", SEQ)
     keep = rows.where(F.col("id").isNotNull())
-    if usable is not None:
+    if usable is None:
+        set_aside = rows.where(F.col("id").isNull() | F.col(SEQ).isNull())
+    else:
         keep = usable(keep)
-    set_aside = rows.join(keep.select(SEQ), SEQ, "left_anti")
+        set_aside = rows.join(keep.select(SEQ), SEQ, "left_anti")
     store.write(f"{name}_set_aside", set_aside, batch_id + 1)
     store.write(f"{name}_progress", keep.agg(
         F.lit(batch_id).alias("batch_id"), F.max("timestamp").alias("newest_applied")),

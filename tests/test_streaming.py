@@ -194,3 +194,21 @@ def test_a_merge_moves_each_side_once_and_keeps_odd_rows(spark, tmp_path):
     got = [tuple(r) for r in sf.table_at(store, "t", 2, base, "id").select("id", "name", "_seq").collect()]
     want = [(1, "b", 5), (1, "b", 5), (2, None, None), (3, None, 6), (9, "new", 7), (None, "no id", None), (None, "no id", None)]
     assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_rows_without_an_id_are_set_aside_without_moving_the_batch(spark, tmp_path):
+    feed = spark.createDataFrame([(1, 7, "a"), (2, None, "b"), (2, None, "b"), (3, 8, None)], "seq long, id long, name string")
+    feed = feed.withColumn("timestamp", F.lit(None).cast("timestamp"))
+    written = {}
+
+    class Store(TableStore):
+        def write(self, name, df, version=None):
+            written[name] = exchanges(df)
+            return super().write(name, df, version)
+
+    store = Store(spark, str(tmp_path / "tables"))
+    stored = sf.initial_state(spark.createDataFrame([(7, "old")], "id long, name string"))
+    sf.apply_feed_batch(store, "t", feed, 0, stored)
+    assert written["t_set_aside"] == 0
+    assert [r._seq for r in store.read("t_set_aside").collect()] == [2, 2]
+    assert rows(store.read("t").select("id", "_seq")) == [(7, 1), (8, 3)]
