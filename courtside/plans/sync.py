@@ -39,8 +39,11 @@ Api = Callable[[str, str, int, int | None], object]
 FIRST_RUN_UNTIL = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
 
 
-def fetch_changes(store: TableStore, api: Api, endpoint: str) -> tuple[int | None, DataFrame]:
-    """The cursor sent and the pages landed for it; raises if a page is bad or missing."""
+def fetch_changes(store: TableStore, api: Api, endpoint: str) -> tuple[int | None, DataFrame, DataFrame]:
+    """The cursor sent, the pages landed for it and their flags; raises if a page is bad or missing.
+
+    The flags are kept, so that the load and the log need not parse the pages again.
+    """
     landing = f"{store.root}/landed_pages"
     since = feeds.cursor_value(store.read("cursors"), endpoint)
     fetch_id = 1
@@ -48,9 +51,10 @@ def fetch_changes(store: TableStore, api: Api, endpoint: str) -> tuple[int | Non
         fetch_id += landed_pages(store.spark, landing).agg(F.max("fetch_id")).first()[0] or 0
     api(endpoint, landing, fetch_id, since)
     pages = landed_pages(store.spark, landing).where(F.col("fetch_id") == fetch_id)
-    if pages.isEmpty() or not pg.missing_pages(pages).isEmpty():
+    flags = pg.page_flags(pages).checkpoint(eager=True)
+    if flags.isEmpty() or not pg.missing_pages(pages, flags=flags).isEmpty():
         raise RuntimeError(f"fetch {fetch_id} of {endpoint} lacks a page or holds one that is not a JSON array")
-    return since, pages
+    return since, pages, flags
 
 
 def sync(store: TableStore, api: Api) -> DataFrame:
@@ -68,14 +72,15 @@ def sync(store: TableStore, api: Api) -> DataFrame:
         store.write("game_runs", upsert(store.read("game_runs"), loaded, "id"))
 
     load_endpoint(store, fetched["teams"][1], "teams", partial(check_team_records, rules=TEAM_MIRROR),
-                  merge_by_id(TEAMS.fieldNames()), team_checks)
+                  merge_by_id(TEAMS.fieldNames()), team_checks, flags=fetched["teams"][2])
     teams = store.read("teams")
     load_endpoint(store, fetched["games"][1], "games", partial(check_game_records, teams=teams, rules=GAME_MIRROR),
-                  merge_by_id(GAMES.fieldNames()), game_checks(teams), also=remember)
+                  merge_by_id(GAMES.fieldNames()), game_checks(teams), also=remember,
+                  flags=fetched["games"][2])
 
     done = store.read("sync_runs")
-    for endpoint, (since, pages) in fetched.items():
-        received = pg.concat_pages(pages).select(
+    for endpoint, (since, pages, flags) in fetched.items():
+        received = pg.concat_pages(pages, flags=flags).select(
             F.lit(run).alias("run"), F.lit(endpoint).alias("endpoint"),
             F.timestamp_micros(F.lit(since).cast("long")).alias("cursor_sent"), "records")
         log.info("run %d: asked for %s since %s, received %d", run, endpoint, since, received.first()["records"])

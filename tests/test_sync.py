@@ -10,6 +10,7 @@ import pytest
 from courtside.plans import sync as sync_jobs
 from courtside.plans.quality import stored_tables
 from courtside.schemas import GAMES, SCHEMAS, TEAMS
+from courtside.sources import pages as pg
 from courtside.sources.publish import land_changes
 from courtside.sources.store import TableStore
 from tests.compare import assert_same, duck_over
@@ -80,6 +81,16 @@ def test_a_stopped_run_is_made_good(spark, api, tmp_path, monkeypatch):
         assert state(store) == expected
 
 
+def test_a_run_parses_the_pages_of_a_fetch_once_for_their_flags(spark, api, tmp_path, monkeypatch):
+    parsed, classify = [], pg.classify
+    monkeypatch.setattr(pg, "classify", lambda pages: parsed.append(pages) or classify(pages))
+    store = TableStore(spark, str(tmp_path), schemas=SCHEMAS)
+    sync_jobs.sync(store, api)
+    assert len(parsed) == 2  # one fetch of teams, one of games
+    received = store.read("sync_runs").select("run", "endpoint", "cursor_sent", "records").collect()
+    assert sorted(map(tuple, received)) == [(1, "games", None, 3), (1, "teams", None, 3)]
+
+
 def test_nothing_loads_when_a_page_is_missing_or_bad(spark, api, tmp_path):
     def losing(endpoint, landing, fetch_id, since):
         if endpoint == "teams":
